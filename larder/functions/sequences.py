@@ -86,35 +86,28 @@ def previous_value(
     )
 
 
-def dense_positions(
-    df: DataFrame,
-    order: str,
-    tiebreak: str,
-    name: str,
-    rows_per_bucket: int = 1 << 20,
-    max_buckets: int = 1 << 14,
-) -> DataFrame:
-    """Add ``name`` = 1..n over the whole frame in (``order``, ``tiebreak``) order, without gaps.
+def global_positions(df: DataFrame, order: list, name: str, partitions: int | None = None) -> DataFrame:
+    """Add ``name`` = 1..n over the whole frame in ``order``, without gaps and without a one-task window.
 
-    A global ``row_number()`` runs in one task. Here rows are cut into at most
-    ``max_buckets`` ranges of the integral ``order`` column; bucket sizes are
-    counted, prefix-summed over the small bucket table (broadcast, bounded by
-    ``max_buckets`` rows), and each row adds its position inside its bucket.
+    ``order`` must be a total order (end it with a unique column). Rows are
+    range-partitioned and sorted on ``order``; each row's id encodes its
+    partition and its place inside it. Partition sizes (one row per partition)
+    are prefix-summed and broadcast back. Both branches read the same range
+    exchange, which Spark computes once.
     """
-    stats = df.agg(F.min(order).alias("lo"), F.max(order).alias("hi"), F.count(F.lit(1)).alias("n")).first()
-    lo, hi, n = stats["lo"], stats["hi"], stats["n"]
-    if not n:
-        return df.withColumn(name, F.lit(None).cast("bigint"))
-    buckets = max(1, min(max_buckets, -(-n // rows_per_bucket)))
-    span = int(hi) - int(lo) + 1
-    bucket = F.floor((F.col(order) - F.lit(lo)) * F.lit(buckets) / F.lit(span)).cast("bigint")
-    d = df.withColumn("_dp_bucket", bucket)
-    sizes = d.groupBy("_dp_bucket").agg(F.count(F.lit(1)).alias("_dp_size"))
-    every = Window.orderBy("_dp_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select("_dp_bucket", F.coalesce(F.sum("_dp_size").over(every), F.lit(0)).alias("_dp_offset"))
-    within = Window.partitionBy("_dp_bucket").orderBy(order, tiebreak)
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    low_bits = (1 << 33) - 1
+    s = (
+        df.repartitionByRange(n, *order)
+        .sortWithinPartitions(*order)
+        .withColumn("_gp_id", F.monotonically_increasing_id())
+        .withColumn("_gp_part", F.shiftright(F.col("_gp_id"), 33))
+    )
+    sizes = s.groupBy("_gp_part").agg(F.count(F.lit(1)).alias("_gp_size"))
+    every = Window.orderBy("_gp_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_gp_part", F.coalesce(F.sum("_gp_size").over(every), F.lit(0)).alias("_gp_offset"))
     return (
-        d.join(F.broadcast(offsets), "_dp_bucket")
-        .withColumn(name, F.col("_dp_offset") + F.row_number().over(within))
-        .drop("_dp_bucket", "_dp_offset")
+        s.join(F.broadcast(offsets), "_gp_part")
+        .withColumn(name, F.col("_gp_offset") + F.col("_gp_id").bitwiseAND(F.lit(low_bits)) + F.lit(1))
+        .drop("_gp_id", "_gp_part", "_gp_offset")
     )

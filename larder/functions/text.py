@@ -10,7 +10,7 @@ CURRENCY = "₹"
 
 def money_text(amount: Column) -> Column:
     """'₹' and the amount with exactly two decimals and no grouping; NULL shows as ₹0.00."""
-    return F.concat(F.lit(CURRENCY), F.format_string("%.2f", F.coalesce(amount, F.lit(0)).cast("decimal(22,2)")))
+    return F.concat(F.lit(CURRENCY), F.coalesce(amount, F.lit(0)).cast("decimal(22,2)").cast("string"))
 
 
 def short_time_text(ts: Column) -> Column:

@@ -19,7 +19,7 @@ def _pairs():
     for m in pkgutil.iter_modules(larder.plans.__path__):
         mod = importlib.import_module(f"larder.plans.{m.name}")
         for attr in dir(mod):
-            if attr.endswith("_SQL") and isinstance(getattr(mod, attr), str):
+            if not attr.startswith("_") and attr.endswith("_SQL") and isinstance(getattr(mod, attr), str):
                 job = attr[: -len("_SQL")].lower()
                 if hasattr(mod, job):
                     out.append(pytest.param(mod, job, attr, id=f"{m.name}.{job}"))
