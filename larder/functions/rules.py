@@ -57,13 +57,15 @@ def severity_rank(severity: Column) -> Column:
 
 
 def half_up_mean(total: Column, count: Column, scale: int = 2) -> Column:
-    """Exact mean of integers, rounded half up to ``scale`` decimals, as ``decimal(20, scale)``.
+    """Exact mean of integers rounded half away from zero to ``scale`` decimals, as ``decimal(20, scale)``.
 
-    Integer arithmetic only, floor((2 * total * 10^s + count) / (2 * count)) / 10^s,
-    for non-negative totals; NULL when count is 0.
+    Integer arithmetic only: floor((2 * |total| * 10^s + count) / (2 * count)),
+    signed and scaled back. NULL when count is 0.
     """
     m = 10**scale
-    num = F.lit(2 * m) * total.cast("bigint") + count
+    t = total.cast("bigint")
+    num = F.lit(2 * m) * F.abs(t) + count
     den = F.lit(2) * count
     floor_q = ((num - F.pmod(num, den)).cast("decimal(38,0)") / den).cast("decimal(38,0)")
-    return F.when(count > 0, (floor_q / F.lit(m)).cast(f"decimal(20,{scale})"))
+    signed = F.when(t < 0, -floor_q).otherwise(floor_q)
+    return F.when(count > 0, (signed / F.lit(m)).cast(f"decimal(20,{scale})"))

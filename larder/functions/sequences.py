@@ -111,3 +111,46 @@ def global_positions(df: DataFrame, order: list, name: str, partitions: int | No
         .withColumn(name, F.col("_gp_offset") + F.col("_gp_id").bitwiseAND(F.lit(low_bits)) + F.lit(1))
         .drop("_gp_id", "_gp_part", "_gp_offset")
     )
+
+
+def prior_max(
+    df: DataFrame,
+    key: str | list[str],
+    order: str,
+    value: str,
+    name: str,
+    width: int = DEFAULT_WIDTH,
+) -> DataFrame:
+    """Add ``name`` = max of ``value`` over rows of the same key with a smaller ``order`` (NULL for the first).
+
+    Chunked like ``running_total``: per-chunk maxima are carried forward over
+    the table of chunks, rows only see their own chunk.
+    """
+    keys = _keys(key)
+    d = df.withColumn("_pm_chunk", F.floor(F.col(order) / F.lit(width)))
+    tops = d.groupBy(*keys, "_pm_chunk").agg(F.max(value).alias("_pm_top"))
+    before = Window.partitionBy(*keys).orderBy("_pm_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    carry = tops.select(*keys, "_pm_chunk", F.max("_pm_top").over(before).alias("_pm_carry"))
+    within = Window.partitionBy(*keys, "_pm_chunk").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        d.join(carry, [*keys, "_pm_chunk"])
+        .withColumn(name, F.greatest(F.col("_pm_carry"), F.max(value).over(within)))
+        .drop("_pm_chunk", "_pm_carry")
+    )
+
+
+def match_by_rank(
+    demand: DataFrame, supply: DataFrame, key: str, demand_order: list, supply_order: list
+) -> DataFrame:
+    """Pair the k-th demand row of each key with the k-th supply row of that key (k = 1, 2, ...).
+
+    Supply (couriers per store) is small and ranked in full. Demand is ranked
+    with a literal cap equal to the largest supply of any key, so Spark
+    applies the rank limit inside each map task before the shuffle: a store
+    with a third of all orders still sends at most that many rows. Returns the
+    matched demand rows joined to their supply rows, with ``_rank``.
+    """
+    s = supply.withColumn("_rank", F.row_number().over(Window.partitionBy(key).orderBy(*supply_order)))
+    k = s.agg(F.max("_rank")).first()[0] or 0
+    d = demand.withColumn("_rank", F.row_number().over(Window.partitionBy(key).orderBy(*demand_order)))
+    return d.where(F.col("_rank") <= F.lit(k)).join(s, [key, "_rank"])
