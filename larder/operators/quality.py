@@ -12,6 +12,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from larder.functions.graph import connected_groups
 from larder.functions.status import ORDER_STATUSES, PAYMENT_STATUSES, folded
 from larder.sources.schemas import KEYS, TABLES
 
@@ -296,38 +297,16 @@ def admitted_couriers(courier: DataFrame, decisions: DataFrame) -> DataFrame:
     )
 
 
-def shopper_groups(shopper: DataFrame, checkpoint: Callable[[DataFrame], DataFrame], max_rounds: int = 64) -> DataFrame:
-    """Survivor per shopper: the smallest id of its group of shoppers linked by phone or email.
-
-    Phones and emails are hyper-edges. Labels start as the own id; each round
-    every key takes the smallest label among its members and every shopper
-    the smallest label among its keys. Rounds repeat until no label changes
-    (at most the group diameter); ``checkpoint`` cuts the lineage each round.
+def shopper_groups(shopper: DataFrame, checkpoint: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Survivor per shopper: the smallest id among shoppers linked, directly or through others,
+    by an equal trimmed phone or an equal trimmed, case-folded email (NULLs never link).
     Returns (customer_id, survivor_id) for every shopper.
     """
-    keys = (
-        shopper.select("customer_id", F.concat(F.lit("p:"), _phone_key()).alias("_key"))
-        .unionByName(shopper.select("customer_id", F.concat(F.lit("e:"), _email_key()).alias("_key")))
-        .where(F.col("_key").isNotNull())
+    keys = shopper.select("customer_id", F.concat(F.lit("p:"), _phone_key()).alias("_key")).unionByName(
+        shopper.select("customer_id", F.concat(F.lit("e:"), _email_key()).alias("_key"))
     )
-    keys = checkpoint(keys)
-    labels = checkpoint(shopper.select("customer_id", F.col("customer_id").alias("label")))
-    for _ in range(max_rounds):
-        key_min = keys.join(labels, "customer_id").groupBy("_key").agg(F.min("label").alias("_kl"))
-        proposed = keys.join(key_min, "_key").groupBy("customer_id").agg(F.min("_kl").alias("_new"))
-        nxt = labels.join(proposed, "customer_id", "left").select(
-            "customer_id", F.least(F.col("label"), F.coalesce(F.col("_new"), F.col("label"))).alias("label")
-        )
-        nxt = checkpoint(nxt)
-        changed = nxt.join(labels.withColumnRenamed("label", "_old"), "customer_id").where(
-            F.col("label") != F.col("_old")
-        )
-        labels = nxt
-        if changed.isEmpty():
-            break
-    else:
-        raise RuntimeError("shopper groups did not settle")
-    return labels.select("customer_id", F.col("label").alias("survivor_id"))
+    groups = connected_groups(keys, "customer_id", "_key", checkpoint)
+    return groups.select("customer_id", F.col("group").alias("survivor_id"))
 
 
 def merge_duplicate_shoppers(groups: DataFrame) -> DataFrame:
