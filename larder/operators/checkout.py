@@ -49,12 +49,23 @@ def checked_out_carts(events: DataFrame) -> DataFrame:
 
 
 def consolidate_carts(events: DataFrame) -> DataFrame:
-    """Final lines of every cart after replaying add / set / remove / clear in seq order.
+    """Final lines (quantity above 0) of every cart, numbered by when each line was created."""
+    lines = present_lines(events).where(F.col("quantity") > 0)
+    line_no = F.row_number().over(Window.partitionBy("cart_id").orderBy("created_seq", "batch_id"))
+    return lines.select(
+        "cart_id", line_no.cast("int").alias("line_no"), "batch_id", "product_id", "quantity", "price", "tax_rate"
+    )
+
+
+def present_lines(events: DataFrame) -> DataFrame:
+    """Lines present in every cart after replaying add / set / remove / clear in seq order.
 
     A line is (cart, lot). The last clear of the cart or remove of the line
     resets it; the first add after that creates it (its product, price and
     tax stick), a set replaces the quantity of an existing line, later adds
     add to it. Computed with three aggregations instead of a per-cart replay.
+    Lines whose quantity ended at or below 0 are still present (a later add
+    keeps their first price).
     """
     action = F.col("action")
     usable = (action.isin("clear", "checkout")) | (
@@ -92,20 +103,15 @@ def consolidate_carts(events: DataFrame) -> DataFrame:
         .groupBy("cart_id", "batch_id")
         .agg(F.sum("quantity").alias("_added"))
     )
-    lines = heads.join(added, ["cart_id", "batch_id"], "left").select(
+    return heads.join(added, ["cart_id", "batch_id"], "left").select(
         "cart_id",
         "batch_id",
-        F.col("_first.seq").alias("_created"),
+        F.col("_first.seq").alias("created_seq"),
         F.col("_first.product_id").alias("product_id"),
         (F.coalesce(F.col("_set_qty"), F.lit(0)) + F.coalesce(F.col("_added"), F.lit(0))).cast("int").alias("quantity"),
         F.col("_first.price").alias("price"),
         F.col("_first.tax_rate").alias("tax_rate"),
     )
-    lines = lines.where(F.col("quantity") > 0)
-    line_no = F.row_number().over(Window.partitionBy("cart_id").orderBy("_created", "batch_id"))
-    return lines.select(
-        "cart_id", line_no.cast("int").alias("line_no"), "batch_id", "product_id", "quantity", "price", "tax_rate"
-    )
 
 
 def checkout_lines(lines: DataFrame, carts: DataFrame) -> DataFrame:
@@ -248,18 +254,25 @@ def admit_carts(
     return decided
 
 
-def number_orders(accepted: DataFrame, orders: DataFrame) -> DataFrame:
+def order_base(orders: DataFrame) -> DataFrame:
+    """One row: the largest existing order id and the number of existing orders."""
+    return orders.agg(
+        F.coalesce(F.max("order_id"), F.lit(0)).alias("_max_id"), F.count_distinct("order_id").alias("_count")
+    )
+
+
+def number_orders(accepted: DataFrame, base: DataFrame) -> DataFrame:
     """New order ids and numbers for accepted carts, ranked by arrival; promised time = placement + 20 min.
 
-    order_id continues after the largest existing id; the number's counter
-    continues after the count of existing orders, padded to at least 5 digits.
+    ``base`` is ``order_base``: ids continue after the largest existing id and
+    the number's counter after the count of existing orders, padded to at
+    least 5 digits and never cut.
     """
-    base = orders.agg(F.max("order_id").alias("_max_id"), F.count_distinct("order_id").alias("_count"))
     ranked = global_positions(accepted, [F.asc("cart_seq"), F.asc("cart_id")], "_rank")
     placed = F.col("checkout_time")
     return ranked.crossJoin(base).select(
         "cart_id",
-        (F.coalesce(F.col("_max_id"), F.lit(0)) + F.col("_rank")).alias("order_id"),
+        (F.col("_max_id") + F.col("_rank")).alias("order_id"),
         F.concat(
             F.lit("ORD-"), F.year(placed).cast("string"), F.lit("-"),
             F.format_string("%05d", F.col("_count") + F.col("_rank")),

@@ -121,7 +121,7 @@ class Checkout:
 
     def new_orders(self) -> DataFrame:
         accepted = self.carts.join(self.decisions().where(F.col("accepted")).select("cart_id"), "cart_id")
-        return ops.number_orders(accepted, self.t.rows("order_header", "order_id")).join(
+        return ops.number_orders(accepted, ops.order_base(self.t.rows("order_header", "order_id"))).join(
             self.carts.select("cart_id", "warehouse_id", "customer_id"), "cart_id"
         )
 

@@ -7,8 +7,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+import datetime as dt
+
 from larder.plans import alerts, inventory, lifecycle
+from larder.plans.checkout import AS_OF as CHECKOUT_AS_OF
 from larder.sources.load import Tables
+from larder.streaming import checkout as stream_checkout_job
 from larder.streaming import jobs
 from larder.streaming.common import RunFolders, run_to_end, table_stream
 
@@ -83,3 +87,13 @@ def stream_expiry_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     run = RunFolders(spark, "expiry_alerts")
     run_to_end(jobs.start_expiry_alerts(_source(spark, data_dir, "stock_batch"), run.sink(), run.checkpoint()))
     return jobs.expiry_table(spark, run.sink())
+
+
+def stream_checkout(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    run = RunFolders(spark, "checkout")
+    job = stream_checkout_job.StreamCheckout(
+        spark, t, run.sink(), CHECKOUT_AS_OF, dt.datetime.combine(CHECKOUT_AS_OF, dt.time())
+    )
+    run_to_end(stream_checkout_job.start_checkout(_source(spark, data_dir, "cart_event"), job, run.checkpoint()))
+    return stream_checkout_job.results_table(spark, job)

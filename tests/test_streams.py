@@ -111,3 +111,32 @@ def test_stream_over_batches_and_restart(spark, root, tmp_path, job, dataset):
     q.awaitTermination()
     assert q.exception() is None
     assert_same_rows(read(sink), duck(data_dir), sql)
+
+
+def test_stream_checkout_equals_batch_checkout(spark, root, tmp_path):
+    import datetime as dt
+
+    from larder.plans import checkout as checkout_plans
+    from larder.streaming import checkout as sc
+
+    data_dir = os.path.join(root, "sf0.01")
+    staged = tmp_path / "staged"
+    staged.mkdir()
+    files = _split(data_dir, "cart_event", str(staged))
+    live = tmp_path / "live"
+    live.mkdir()
+    job = sc.StreamCheckout(spark, Tables(spark, data_dir), str(tmp_path / "run"), checkout_plans.AS_OF,
+                            dt.datetime(2026, 7, 1))
+    ck = str(tmp_path / "ck")
+    for f in files[:2]:
+        shutil.copy2(f, live)
+    q = sc.start_checkout(table_stream(spark, str(live), "cart_event"), job, ck)
+    q.awaitTermination()
+    assert q.exception() is None
+    shutil.copy2(files[2], live)
+    q = sc.start_checkout(table_stream(spark, str(live), "cart_event"), job, ck)
+    q.awaitTermination()
+    assert q.exception() is None
+    got = sorted(tuple(r) for r in sc.results_table(spark, job).collect())
+    want = sorted(tuple(r) for r in checkout_plans.checkout_orders(spark, data_dir).collect())
+    assert got == want
