@@ -6,6 +6,7 @@ what breaks them, each in one pass per table and without pairwise joins.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable
 from functools import reduce
 
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 
 from larder.functions.graph import connected_groups
 from larder.functions.status import ORDER_STATUSES, PAYMENT_STATUSES, folded
-from larder.sources.schemas import KEYS, TABLES
+from larder.sources.schemas import KEYS, TABLES, schema
 
 VEHICLE_TYPES = ("Bike", "Scooter", "Bicycle", "Car")
 AVAILABILITY = ("Available", "Busy", "Offline", "On Break")
@@ -100,6 +101,12 @@ def _union(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 
+def rule_columns(table: str) -> list[str]:
+    """The columns the value rules of ``table`` read, so the scan reads nothing else."""
+    text = " ".join(sql for _, sql in VALUE_RULES[table])
+    return [c for c in schema(table).names if re.search(rf"\b{c}\b", text)]
+
+
 def check_violations(rows: Rows) -> DataFrame:
     """One row per (table, row id, rule) whose rule is false; a NULL test passes. One scan per table."""
     out = []
@@ -107,7 +114,7 @@ def check_violations(rows: Rows) -> DataFrame:
         key = KEYS[table]
         failing = F.array_compact(F.array(*[F.when(~F.expr(sql), F.lit(name)) for name, sql in rules]))
         out.append(
-            rows(table)
+            rows(table, *rule_columns(table))
             .select(F.col(key).alias("row_id"), F.explode(failing).alias("rule"))
             .select(F.lit(table).alias("table_name"), "row_id", "rule")
         )

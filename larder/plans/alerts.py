@@ -11,6 +11,7 @@ from larder.operators.inventory import replay_movements
 from larder.sources.load import Tables
 
 NOW = dt.datetime(2026, 7, 1, 0, 0, 0)
+_REPLAY_COLS = ("batch_id", "seq", "status", "quantity_change")
 
 _CHANGES_BODY = """
 WITH m AS (SELECT DISTINCT * FROM stock_movement),
@@ -95,7 +96,7 @@ FROM (
 
 
 def _changes(t: Tables) -> DataFrame:
-    return ops.quantity_changes(replay_movements(t.rows("stock_movement"), t.rows("stock_batch")))
+    return ops.quantity_changes(replay_movements(t.rows("stock_movement", *_REPLAY_COLS), t.rows("stock_batch")))
 
 
 def stock_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -178,20 +178,23 @@ SELECT * FROM x WHERE prior_max_time > event_time
 """
 
 
-def _orders(t: Tables) -> DataFrame:
-    return t.rows("order_header", *_ORDER_COLS)
+def _orders(t: Tables, *cols: str) -> DataFrame:
+    """Distinct orders with just the columns a report reads, so the scan reads no more."""
+    return t.rows("order_header", *(cols or _ORDER_COLS))
 
 
 def dashboard_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     return ops.dashboard_kpis(
-        _orders(t), t.rows("inventory_alert", "is_resolved"), t.rows("shopper", "is_active"),
+        _orders(t, "order_status", "total_amount", "placed_at"), t.rows("inventory_alert", "is_resolved"), t.rows("shopper", "is_active"),
         t.rows("courier", "is_active", "availability_status"), REPORT_DAY,
     )
 
 
 def daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ops.daily_sales(_orders(Tables(spark, data_dir)), REPORT_DAY, SALES_DAYS)
+    return ops.daily_sales(
+        _orders(Tables(spark, data_dir), "order_status", "total_amount", "placed_at"), REPORT_DAY, SALES_DAYS
+    )
 
 
 def _lines(t: Tables) -> DataFrame:
@@ -231,12 +234,14 @@ def top_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def warehouse_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
-    return ops.warehouse_performance(t.rows("warehouse"), _orders(t))
+    return ops.warehouse_performance(
+        t.rows("warehouse"), _orders(t, "warehouse_id", "order_status", "actual_delivery_time_minutes", "total_amount")
+    )
 
 
 def warehouse_revenue_share(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
-    return ops.warehouse_revenue_share(t.rows("warehouse"), _orders(t))
+    return ops.warehouse_revenue_share(t.rows("warehouse"), _orders(t, "warehouse_id", "total_amount"))
 
 
 def product_revenue_share(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -245,7 +250,9 @@ def product_revenue_share(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def warehouse_delivered_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
-    return ops.warehouse_delivered_performance(t.rows("warehouse"), _orders(t))
+    return ops.warehouse_delivered_performance(
+        t.rows("warehouse"), _orders(t, "warehouse_id", "order_status", "actual_delivery_time_minutes", "total_amount")
+    )
 
 
 def partner_roster(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -255,21 +262,23 @@ def partner_roster(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def partner_delivery_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
-    return ops.partner_delivery_performance(t.rows("courier"), _orders(t))
+    return ops.partner_delivery_performance(
+        t.rows("courier"), _orders(t, "delivery_partner_id", "order_status", "actual_delivery_time_minutes")
+    )
 
 
 def customer_counter_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
-    return ops.customer_counter_drift(t.rows("shopper"), _orders(t))
+    return ops.customer_counter_drift(t.rows("shopper"), _orders(t, "customer_id", "order_status", "total_amount"))
 
 
 def approx_daily_shoppers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ops.approx_daily_shoppers(_orders(Tables(spark, data_dir)))
+    return ops.approx_daily_shoppers(_orders(Tables(spark, data_dir), "warehouse_id", "customer_id", "placed_at"))
 
 
 def delivery_time_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
-    return ops.delivery_time_percentiles(_orders(t), t.rows("warehouse"))
+    return ops.delivery_time_percentiles(_orders(t, "warehouse_id", "placed_at", "delivered_at"), t.rows("warehouse"))
 
 
 def late_status_events(spark: SparkSession, data_dir: str) -> DataFrame:

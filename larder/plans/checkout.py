@@ -100,7 +100,9 @@ class Checkout:
         self.t = Tables(spark, data_dir)
         self.as_of = as_of
         self.checkpoint = _checkpointer(spark)
-        events = self.t.rows("cart_event")
+        # Carts and lines branch many times off the distinct events; materialize them once so the
+        # scan and the de-duplicating shuffle are not repeated per branch.
+        events = self.checkpoint(self.t.rows("cart_event"))
         self.carts = ops.checked_out_carts(events)
         self.lines = ops.consolidate_carts(events)
 
@@ -120,10 +122,13 @@ class Checkout:
         return self._decisions
 
     def new_orders(self) -> DataFrame:
-        accepted = self.carts.join(self.decisions().where(F.col("accepted")).select("cart_id"), "cart_id")
-        return ops.number_orders(accepted, ops.order_base(self.t.rows("order_header", "order_id"))).join(
-            self.carts.select("cart_id", "warehouse_id", "customer_id"), "cart_id"
-        )
+        if not hasattr(self, "_new_orders"):
+            accepted = self.carts.join(self.decisions().where(F.col("accepted")).select("cart_id"), "cart_id")
+            numbered = ops.number_orders(accepted, ops.order_base(self.t.rows("order_header", "order_id")))
+            self._new_orders = self.checkpoint(
+                numbered.join(self.carts.select("cart_id", "warehouse_id", "customer_id"), "cart_id")
+            )
+        return self._new_orders
 
     def prices(self) -> DataFrame:
         return ops.price_carts(self.cart_lines())
@@ -132,7 +137,11 @@ class Checkout:
         return ops.record_payments(self.new_orders(), self.prices(), self.carts)
 
     def confirmations(self) -> DataFrame:
-        return ops.confirm_orders(self.new_orders().select("order_id", "warehouse_id"), self.t.rows("courier"))
+        if not hasattr(self, "_confirmations"):
+            self._confirmations = self.checkpoint(
+                ops.confirm_orders(self.new_orders().select("order_id", "warehouse_id"), self.t.rows("courier"))
+            )
+        return self._confirmations
 
     def results(self) -> DataFrame:
         """One row per checked-out cart with lines: decision, and for accepted carts the new order."""

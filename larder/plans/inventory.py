@@ -169,7 +169,10 @@ def sale_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def replenish_stock(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
-    return ops.replenish_stock(t.rows("stock_movement"), t.rows("stock_batch", "current_quantity"))
+    return ops.replenish_stock(
+        t.rows("stock_movement", "batch_id", "seq", "status", "transaction_type", "quantity_change", "event_time"),
+        t.rows("stock_batch", "current_quantity"),
+    )
 
 
 def opening_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -179,13 +182,18 @@ def opening_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
 def stock_ledger_view(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     return ops.stock_ledger_view(
-        t.rows("stock_movement"), t.rows("stock_batch"), t.rows("product"), t.rows("warehouse")
+        t.rows("stock_movement", "batch_id", "transaction_type", "quantity_change", "event_time", "status"),
+        t.rows("stock_batch"),
+        t.rows("product"),
+        t.rows("warehouse"),
     )
 
 
 def replay_movements(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
-    return ops.replay_movements(t.rows("stock_movement"), t.rows("stock_batch")).select(
+    return ops.replay_movements(
+        t.rows("stock_movement", "batch_id", "seq", "status", "quantity_change"), t.rows("stock_batch")
+    ).select(
         "movement_id", "batch_id", "seq", "status", "before_quantity", "after_quantity"
     )
 

@@ -117,17 +117,23 @@ def table_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.table_counts(Tables(spark, data_dir).raw)
 
 
-def _purge_plan(t: Tables) -> dict[str, DataFrame]:
-    return ops.purge_plan(t.rows("order_header"), t.rows("order_line"), t.rows("feedback"), PURGE_CUTOFF)
+def _purge_plan(t: Tables, whole_rows: bool) -> dict[str, DataFrame]:
+    if whole_rows:
+        orders, lines, feedback = t.rows("order_header"), t.rows("order_line"), t.rows("feedback")
+    else:  # counting needs ids only
+        orders = t.rows("order_header", "placed_at", "order_status")
+        lines, feedback = t.rows("order_line", "order_id"), t.rows("feedback", "order_id")
+    return ops.purge_plan(orders, lines, feedback, PURGE_CUTOFF)
 
 
 def purge_cancelled_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ops.purge_counts(_purge_plan(Tables(spark, data_dir)))
+    return ops.purge_counts(_purge_plan(Tables(spark, data_dir), whole_rows=False))
 
 
 def purge_cancelled_orders_into(spark: SparkSession, data_dir: str, target: str) -> str:
     """Write the purged order, line and feedback tables as one new snapshot; returns its version."""
-    return SnapshotStore(spark, target).commit(ops.purge_snapshots(_purge_plan(Tables(spark, data_dir))))
+    plan = _purge_plan(Tables(spark, data_dir), whole_rows=True)
+    return SnapshotStore(spark, target).commit(ops.purge_snapshots(plan))
 
 
 def _checkpointer(spark: SparkSession):

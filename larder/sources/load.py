@@ -46,10 +46,11 @@ class Tables:
     """The operational tables of one data directory, read lazily.
 
     ``raw(name)`` is the table as stored. ``rows(name, *cols)`` is its distinct
-    rows restricted to ``cols`` (the row id is always kept): tables that may
-    hold exact copies are de-duplicated on the row id, which is exact because
-    copies share it, and which lets Catalyst prune every other column at the
-    scan.
+    rows restricted to ``cols`` (the row id is always kept). Copies of a row
+    share every column, so a distinct over the projected columns, id included,
+    leaves one row per id: the scan reads only ``cols``, and because every
+    column is a grouping key, later filters are pushed below the distinct to
+    the Parquet reader.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str, paths: dict[str, str] | None = None):
@@ -75,5 +76,5 @@ class Tables:
             wanted = [key, *wanted]
         df = self.raw(name).select(*wanted)
         if name in COPY_PRONE:
-            df = df.dropDuplicates([key])
+            df = df.distinct()
         return df

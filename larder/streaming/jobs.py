@@ -27,6 +27,7 @@ from larder.operators import lifecycle
 from larder.streaming.common import batch_sink, latest_by, read_batches
 
 STAMPS = tuple(STAMP_FOR_STATUS.values())
+_STAMP_SLOT = {status: i for i, status in enumerate(STAMP_FOR_STATUS)}
 _TS = "timestamp_ntz"
 
 
@@ -34,6 +35,14 @@ def _none(v):
     return None if v is None or (not isinstance(v, str) and pd.isna(v)) else v
 
 
+def _sorted_rows(batches: Iterator[pd.DataFrame], cols: list[str]) -> list[tuple]:
+    """A key's rows of this micro-batch as tuples of ``cols``, in ascending seq."""
+    frames = list(batches)
+    pdf = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
+    pdf = pdf.sort_values("seq", kind="stable")
+    return list(zip(*(pdf[c].tolist() for c in cols)))
+
+
 # ---------------------------------------------------------------- order status
 
 ORDER_STATE = (
@@ -60,30 +69,32 @@ def _order_status_step(key, batches: Iterator[pd.DataFrame], state: GroupState)
     else:
         last_seq, status, flat = None, None, [None] * (2 * len(STAMPS))
     stamp_seq, stamp_at = list(flat[0::2]), list(flat[1::2])
-    rows = pd.concat(list(batches), ignore_index=True).sort_values("seq", kind="stable")
-    late = []
+    late_ids, late_seqs = [], []
     changed = False
-    for r in rows.itertuples(index=False):
-        seq, new = int(r.seq), _none(r.new_status)
+    for event_id, seq, new, at in _sorted_rows(batches, ["event_id", "seq", "new_status", "event_time"]):
         if last_seq is not None and seq <= last_seq:
-            late.append((int(r.event_id), seq))
+            late_ids.append(event_id)
+            late_seqs.append(seq)
         else:
-            last_seq, status, changed = seq, new, True
-        for i, st in enumerate(STAMP_FOR_STATUS):
-            if new == st and (stamp_seq[i] is None or seq > stamp_seq[i]):
-                stamp_seq[i], stamp_at[i], changed = seq, r.event_time, True
-    out = [
-        {"kind": "late", "order_id": order_id, "event_id": e, "seq": s, "order_status": None,
-         **{c: None for c in STAMPS}}
-        for e, s in late
-    ]
+            last_seq, status, changed = seq, _none(new), True
+        slot = _STAMP_SLOT.get(new)
+        if slot is not None and (stamp_seq[slot] is None or seq > stamp_seq[slot]):
+            stamp_seq[slot], stamp_at[slot], changed = seq, at, True
+    n_late = len(late_ids)
     if changed:
-        flat = [v for pair in zip(stamp_seq, stamp_at) for v in pair]
-        state.update((last_seq, status, *flat))
-        out.append({"kind": "state", "order_id": order_id, "event_id": None, "seq": last_seq,
-                    "order_status": status, **dict(zip(STAMPS, stamp_at))})
-    if out:
-        yield pd.DataFrame(out, columns=[c.split(" ")[0] for c in ORDER_OUT.split(", ")])
+        state.update((last_seq, status, *[v for pair in zip(stamp_seq, stamp_at) for v in pair]))
+    rows = n_late + (1 if changed else 0)
+    if rows:
+        out = {
+            "kind": ["late"] * n_late + (["state"] if changed else []),
+            "order_id": [order_id] * rows,
+            "event_id": late_ids + ([None] if changed else []),
+            "seq": late_seqs + ([last_seq] if changed else []),
+            "order_status": [None] * n_late + ([status] if changed else []),
+        }
+        for i, c in enumerate(STAMPS):
+            out[c] = pd.Series([None] * n_late + ([stamp_at[i]] if changed else []), dtype="datetime64[us]")
+        yield pd.DataFrame(out)
 
 
 def start_order_status(
@@ -136,28 +147,32 @@ LEDGER_OUT = "movement_id long, batch_id long, seq long, status string, before_q
 ALERT_OUT = "batch_id long, alert_type string, severity string, seq long, alert_message string"
 
 
+_LOT_COLS = ["movement_id", "seq", "status", "quantity_change", "initial_quantity", "reorder_level", "low_open",
+             "out_open"]
+
+
 def _lot_rows(key, batches, state: GroupState):
-    rows = pd.concat(list(batches), ignore_index=True).sort_values("seq", kind="stable")
+    rows = _sorted_rows(batches, _LOT_COLS)
     if state.exists:
         balance, last_seq, low_open, out_open = state.get
     else:
-        first = rows.iloc[0]
-        balance, last_seq = int(first.initial_quantity), None
-        low_open, out_open = bool(first.low_open), bool(first.out_open)
+        first = rows[0]
+        balance, last_seq = int(first[4]), None
+        low_open, out_open = bool(first[6]), bool(first[7])
     return rows, balance, last_seq, low_open, out_open
 
 
 def _ledger_step(key, batches, state: GroupState):
     rows, balance, last_seq, low_open, out_open = _lot_rows(key, batches, state)
     out = []
-    for r in rows.itertuples(index=False):
-        if last_seq is not None and r.seq <= last_seq:
+    for movement_id, seq, status, change, *_ in rows:
+        if last_seq is not None and seq <= last_seq:
             continue
         before = balance
-        if r.status == "COMMITTED":
-            balance += int(r.quantity_change)
-        last_seq = int(r.seq)
-        out.append((int(r.movement_id), int(key[0]), last_seq, r.status, before, balance))
+        if status == "COMMITTED":
+            balance += int(change)
+        last_seq = int(seq)
+        out.append((int(movement_id), int(key[0]), last_seq, status, before, balance))
     state.update((balance, last_seq, low_open, out_open))
     if out:
         yield pd.DataFrame(out, columns=["movement_id", "batch_id", "seq", "status", "before_quantity", "after_quantity"])
@@ -167,13 +182,13 @@ def _alert_step(key, batches, state: GroupState):
     rows, balance, last_seq, low_open, out_open = _lot_rows(key, batches, state)
     b = int(key[0])
     out = []
-    for r in rows.itertuples(index=False):
-        if last_seq is not None and r.seq <= last_seq:
+    for _, seq, status, change, _, reorder_level, *_ in rows:
+        if last_seq is not None and seq <= last_seq:
             continue
-        last_seq = int(r.seq)
-        if r.status != "COMMITTED":
+        last_seq = int(seq)
+        if status != "COMMITTED":
             continue
-        old, new, level = balance, balance + int(r.quantity_change), _none(r.reorder_level)
+        old, new, level = balance, balance + int(change), _none(reorder_level)
         balance = new
         if new == old:
             continue
@@ -278,22 +293,22 @@ def _delivery_step(key, batches, state: GroupState):
     has a seq already in it and is dropped. When the count moves, the
     difference is emitted, so totals stay exact whatever order events arrive in.
     """
-    rows = pd.concat(list(batches), ignore_index=True)
-    first = rows.iloc[0]
+    rows = _sorted_rows(batches, ["seq", "new_status", "stored_status", "customer_id", "delivery_partner_id",
+                                  "total_amount"])
     if state.exists:
         seqs, statuses, counted = state.get
         events = dict(zip(list(seqs), list(statuses)))
     else:
         events, counted = {}, 0
-    for r in rows.itertuples(index=False):
-        events.setdefault(int(r.seq), _none(r.new_status))
+    for seq, new, *_ in rows:
+        events.setdefault(int(seq), _none(new))
     ordered = sorted(events)
-    now = _changes_into_delivered(_none(first.stored_status), [events[q] for q in ordered])
+    _, _, stored, customer, partner, amount = rows[0]
+    now = _changes_into_delivered(_none(stored), [events[q] for q in ordered])
     state.update((ordered, [events[q] for q in ordered], now))
     if now != counted:
         yield pd.DataFrame(
-            [(int(key[0]), _none(first.customer_id), _none(first.delivery_partner_id), _none(first.total_amount),
-              now - counted)],
+            [(int(key[0]), _none(customer), _none(partner), _none(amount), now - counted)],
             columns=["order_id", "customer_id", "delivery_partner_id", "total_amount", "changes"],
         )
 
