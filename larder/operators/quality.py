@@ -340,3 +340,177 @@ def merged_snapshots(
         "cart_event": repoint_customers(cart_event, merged),
         "feedback": repoint_customers(feedback, merged),
     }
+
+
+# What deleting a parent row does to each referencing column.
+DELETE_RULES: dict[tuple[str, str], str] = {
+    ("shopper", "preferred_warehouse_id"): "set_null",
+    ("courier", "assigned_warehouse_id"): "set_null",
+    ("stock_batch", "warehouse_id"): "restrict",
+    ("order_header", "warehouse_id"): "restrict",
+    ("cart_event", "warehouse_id"): "restrict",
+    ("inventory_alert", "warehouse_id"): "cascade",
+    ("stock_batch", "product_id"): "restrict",
+    ("order_line", "product_id"): "restrict",
+    ("cart_event", "product_id"): "restrict",
+    ("feedback", "product_id"): "cascade",
+    ("inventory_alert", "product_id"): "cascade",
+    ("order_header", "customer_id"): "restrict",
+    ("cart_event", "customer_id"): "restrict",
+    ("order_header", "delivery_partner_id"): "set_null",
+    ("feedback", "delivery_partner_id"): "cascade",
+    ("order_line", "batch_id"): "restrict",
+    ("stock_movement", "batch_id"): "restrict",
+    ("cart_event", "batch_id"): "restrict",
+    ("inventory_alert", "batch_id"): "cascade",
+    ("order_line", "order_id"): "cascade",
+    ("status_event", "order_id"): "cascade",
+    ("feedback", "order_id"): "cascade",
+}
+
+
+def _children(parent: str) -> list[tuple[str, str, str]]:
+    return [(c, col, DELETE_RULES[(c, col)]) for c, col, p in FOREIGN_KEYS if p == parent]
+
+
+def _blocked(rows: Rows, table: str, ids: DataFrame) -> DataFrame:
+    """Ids of ``table`` (one column ``id``) that a restricting row blocks, directly or through a cascade."""
+    found = []
+    for child, col, rule in _children(table):
+        refs = rows(child, col).where(F.col(col).isNotNull()).join(ids, F.col(col) == F.col("id"), "left_semi")
+        if rule == "restrict":
+            found.append(refs.select(F.col(col).alias("id")))
+        elif rule == "cascade" and _children(child):
+            child_ids = refs.select(F.col(KEYS[child]).alias("id"))
+            stuck = _blocked(rows, child, child_ids)
+            found.append(
+                refs.join(stuck, F.col(KEYS[child]) == F.col("id"), "left_semi").select(F.col(col).alias("id"))
+            )
+    if not found:
+        return ids.limit(0)
+    return _union(found).distinct()
+
+
+def delete_rows(rows: Rows, table: str, ids: DataFrame) -> dict[str, dict[str, DataFrame]]:
+    """Plan a bulk delete of ``table`` rows whose row id is in ``ids`` (column ``id``).
+
+    A row referenced by a restricting row (also through cascades) is blocked
+    and changes nothing; the others are deleted, cascading along cascade
+    keys and setting set-NULL references to NULL. Returns per table the
+    ``deleted`` ids and ``nulled`` (row id, column) pairs, plus ``blocked``
+    ids of the root table.
+    """
+    blocked = _blocked(rows, table, ids)
+    deleted = ids.join(blocked, "id", "left_anti")
+    plan: dict[str, dict[str, DataFrame]] = {table: {"deleted": deleted, "blocked": blocked}}
+
+    def follow(parent: str, gone: DataFrame) -> None:
+        for child, col, rule in _children(parent):
+            if rule == "restrict":
+                continue
+            refs = rows(child, col).join(gone, F.col(col) == F.col("id"), "left_semi")
+            entry = plan.setdefault(child, {})
+            if rule == "cascade":
+                child_gone = refs.select(F.col(KEYS[child]).alias("id"))
+                entry["deleted"] = child_gone if "deleted" not in entry else entry["deleted"].unionByName(child_gone)
+                follow(child, child_gone)
+            elif rule == "set_null":
+                pairs = refs.select(F.col(KEYS[child]).alias("id"), F.lit(col).alias("column_name"))
+                entry["nulled"] = pairs if "nulled" not in entry else entry["nulled"].unionByName(pairs)
+
+    follow(table, deleted)
+    return plan
+
+
+def delete_report(plan: dict[str, dict[str, DataFrame]]) -> DataFrame:
+    """Per table: distinct rows deleted, rows with a reference set to NULL, and blocked root rows."""
+    out = []
+    spark = next(iter(plan.values()))["deleted"].sparkSession
+    for name, parts in plan.items():
+        def n(part: str, alias: str) -> DataFrame:
+            if part not in parts:
+                return spark.createDataFrame([(0,)], f"{alias} bigint")
+            return parts[part].select("id").distinct().agg(F.count(F.lit(1)).alias(alias))
+
+        out.append(
+            n("deleted", "rows_deleted")
+            .crossJoin(n("nulled", "rows_set_null"))
+            .crossJoin(n("blocked", "rows_blocked"))
+            .select(F.lit(name).alias("table_name"), "rows_deleted", "rows_set_null", "rows_blocked")
+        )
+    return _union(out)
+
+
+def apply_delete(rows: Rows, plan: dict[str, dict[str, DataFrame]]) -> dict[str, DataFrame]:
+    """New versions of every table the delete touches."""
+    out = {}
+    for name, parts in plan.items():
+        key = KEYS[name]
+        df = rows(name)
+        if "deleted" in parts:
+            df = df.join(parts["deleted"].select(F.col("id").alias(key)).distinct(), key, "left_anti")
+        for col in {c for c, r in [(col, r) for (t, col), r in DELETE_RULES.items() if t == name] if r == "set_null"}:
+            if "nulled" in parts:
+                hit = parts["nulled"].where(F.col("column_name") == col).select(F.col("id").alias(key), F.lit(True).alias("_n"))
+                df = df.join(hit.distinct(), key, "left").withColumn(
+                    col, F.when(F.col("_n"), F.lit(None).cast(df.schema[col].dataType)).otherwise(F.col(col))
+                ).drop("_n")
+        out[name] = df
+    return out
+
+
+def remap_keys(rows: Rows, parent: str, mapping: DataFrame) -> dict[str, DataFrame]:
+    """Every referencing column of ``parent`` moved from ``old_id`` to ``new_id``; mapped parents removed.
+
+    ``mapping`` has columns (old_id, new_id). Returns new versions of the
+    parent and of each child table, with a ``_remapped_<column>`` flag per
+    changed column for reporting (drop it before writing).
+    """
+    key = KEYS[parent]
+    out = {parent: rows(parent).join(mapping.select(F.col("old_id").alias(key)), key, "left_anti")}
+    for child, col, p in FOREIGN_KEYS:
+        if p != parent:
+            continue
+        df = out.get(child, rows(child))
+        m = mapping.select(F.col("old_id").alias(col), F.col("new_id").alias("_new"))
+        out[child] = (
+            df.join(m, col, "left")
+            .withColumn(f"_remapped_{col}", F.col("_new").isNotNull())
+            .withColumn(col, F.coalesce(F.col("_new"), F.col(col)))
+            .drop("_new")
+        )
+    return out
+
+
+def remap_report(parent: str, before_parent: DataFrame, remapped: dict[str, DataFrame]) -> DataFrame:
+    """Rows changed per (table, column): removed parents, and references moved per child column."""
+    key = KEYS[parent]
+    out = [
+        before_parent.agg(F.count(F.lit(1)).alias("n"))
+        .crossJoin(remapped[parent].agg(F.count(F.lit(1)).alias("m")))
+        .select(F.lit(parent).alias("table_name"), F.lit(key).alias("column_name"), (F.col("n") - F.col("m")).alias("rows_changed"))
+    ]
+    for name, df in remapped.items():
+        for flag in [c for c in df.columns if c.startswith("_remapped_")]:
+            out.append(
+                df.agg(F.count_if(F.col(flag)).alias("rows_changed")).select(
+                    F.lit(name).alias("table_name"), F.lit(flag.removeprefix("_remapped_")).alias("column_name"),
+                    "rows_changed",
+                )
+            )
+    return _union(out)
+
+
+def product_duplicates(product: DataFrame) -> DataFrame:
+    """(old_id, new_id) for products sharing a name and brand (ignoring case and accents) with a smaller id."""
+    k = product.select(
+        "product_id",
+        unique_key(F.col("name")).alias("_n"),
+        unique_key(F.coalesce(F.col("brand"), F.lit(""))).alias("_b"),
+    )
+    first = k.groupBy("_n", "_b").agg(F.min("product_id").alias("new_id"))
+    return (
+        k.join(first, ["_n", "_b"])
+        .where(F.col("product_id") != F.col("new_id"))
+        .select(F.col("product_id").alias("old_id"), "new_id")
+    )

@@ -9,6 +9,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from larder.operators import quality as ops
 from larder.session import checkpoint_dir
@@ -183,3 +184,72 @@ def onboard_couriers_into(spark: SparkSession, data_dir: str, target: str) -> st
     return SnapshotStore(spark, target).commit(
         {"courier": ops.admitted_couriers(t.rows("courier"), decisions), "courier_registration": decisions}
     )
+
+
+RETIRE_CLOSED_WAREHOUSES_SQL = """
+WITH closed AS (SELECT warehouse_id AS id FROM warehouse WHERE is_operational = false),
+blocked AS (
+  SELECT id FROM closed WHERE EXISTS (SELECT 1 FROM stock_batch b WHERE b.warehouse_id = closed.id)
+     OR EXISTS (SELECT 1 FROM order_header o WHERE o.warehouse_id = closed.id)
+     OR EXISTS (SELECT 1 FROM cart_event c WHERE c.warehouse_id = closed.id)),
+gone AS (SELECT id FROM closed WHERE id NOT IN (SELECT id FROM blocked))
+SELECT 'warehouse' AS table_name, (SELECT COUNT(*) FROM gone) AS rows_deleted, 0 AS rows_set_null,
+       (SELECT COUNT(*) FROM blocked) AS rows_blocked
+UNION ALL
+SELECT 'shopper', 0, (SELECT COUNT(DISTINCT customer_id) FROM shopper WHERE preferred_warehouse_id IN (SELECT id FROM gone)), 0
+UNION ALL
+SELECT 'courier', 0, (SELECT COUNT(DISTINCT partner_id) FROM courier WHERE assigned_warehouse_id IN (SELECT id FROM gone)), 0
+UNION ALL
+SELECT 'inventory_alert', (SELECT COUNT(DISTINCT alert_id) FROM inventory_alert
+                           WHERE warehouse_id IN (SELECT id FROM gone)), 0, 0
+"""
+
+MERGE_DUPLICATE_PRODUCTS_SQL = """
+WITH k AS (SELECT product_id, lower(strip_accents(name)) AS n, lower(strip_accents(COALESCE(brand, ''))) AS b
+           FROM product),
+m AS (SELECT k.product_id AS old_id, f.new_id FROM k
+      JOIN (SELECT n, b, MIN(product_id) AS new_id FROM k GROUP BY n, b) f ON f.n = k.n AND f.b = k.b
+      WHERE k.product_id <> f.new_id)
+SELECT 'product' AS table_name, 'product_id' AS column_name, (SELECT COUNT(*) FROM m) AS rows_changed
+UNION ALL SELECT 'stock_batch', 'product_id', (SELECT COUNT(*) FROM stock_batch WHERE product_id IN (SELECT old_id FROM m))
+UNION ALL SELECT 'order_line', 'product_id', (SELECT COUNT(*) FROM (SELECT DISTINCT * FROM order_line)
+                                              WHERE product_id IN (SELECT old_id FROM m))
+UNION ALL SELECT 'cart_event', 'product_id', (SELECT COUNT(*) FROM (SELECT DISTINCT * FROM cart_event)
+                                              WHERE product_id IN (SELECT old_id FROM m))
+UNION ALL SELECT 'feedback', 'product_id', (SELECT COUNT(*) FROM (SELECT DISTINCT * FROM feedback)
+                                            WHERE product_id IN (SELECT old_id FROM m))
+UNION ALL SELECT 'inventory_alert', 'product_id', (SELECT COUNT(*) FROM inventory_alert
+                                                   WHERE product_id IN (SELECT old_id FROM m))
+"""
+
+
+def _closed_store_delete(t: Tables) -> dict:
+    closed = t.rows("warehouse", "is_operational").where(F.col("is_operational") == F.lit(False))
+    return ops.delete_rows(t.rows, "warehouse", closed.select(F.col("warehouse_id").alias("id")))
+
+
+def retire_closed_warehouses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delete closed stores along the foreign keys: lots, orders and carts block a store; shoppers'
+    and couriers' store references become NULL; the store's alerts go with it. Reports per table."""
+    return ops.delete_report(_closed_store_delete(Tables(spark, data_dir)))
+
+
+def retire_closed_warehouses_into(spark: SparkSession, data_dir: str, target: str) -> str:
+    t = Tables(spark, data_dir)
+    return SnapshotStore(spark, target).commit(ops.apply_delete(t.rows, _closed_store_delete(t)))
+
+
+def merge_duplicate_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fold products that share a name and brand into the smallest id; report rows changed per column."""
+    t = Tables(spark, data_dir)
+    mapping = ops.product_duplicates(t.rows("product", "name", "brand"))
+    remapped = ops.remap_keys(t.rows, "product", mapping)
+    return ops.remap_report("product", t.rows("product", "product_id"), remapped)
+
+
+def merge_duplicate_products_into(spark: SparkSession, data_dir: str, target: str) -> str:
+    t = Tables(spark, data_dir)
+    remapped = ops.remap_keys(t.rows, "product", ops.product_duplicates(t.rows("product", "name", "brand")))
+    return SnapshotStore(spark, target).commit(
+        {name: df.drop(*[c for c in df.columns if c.startswith("_remapped_")]) for name, df in remapped.items()}
+    )

@@ -11,10 +11,10 @@ import pyarrow.parquet as pq
 import pytest
 
 from larder.plans import checkout as plan
-from larder.sources.schemas import TABLES, schema
 from larder.sources.snapshots import SnapshotStore
 from tests.sequential_checkout import checkout as model_checkout
 from tests.sequential_checkout import replay_carts
+from tests.tables import write_tables
 
 AS_OF = dt.date(2026, 7, 1)
 
@@ -56,8 +56,7 @@ def test_consolidated_lines_match_replay(spark, root, name):
 
 
 def _write_tables(spark, d: str, rows: dict[str, list[tuple]]):
-    for t in TABLES:
-        spark.createDataFrame(rows.get(t, []), schema(t)).coalesce(1).write.parquet(f"{d}/{t}.parquet")
+    write_tables(spark, d, rows)
 
 
 def _lot(batch_id, qty, product=1, store=1, expiry=dt.date(2026, 8, 1), level=2):
