@@ -20,6 +20,12 @@ def _keys(key: str | list[str]) -> list[str]:
     return [key] if isinstance(key, str) else list(key)
 
 
+def _chunk(order: str, width: int):
+    # Never NULL, so the optimizer infers no extra filter for it: both branches that read the
+    # rows stay identical and Spark computes their shared scan and shuffle once.
+    return F.coalesce(F.floor(F.col(order) / F.lit(width)), F.lit(0))
+
+
 def running_total(
     df: DataFrame,
     key: str | list[str],
@@ -36,7 +42,7 @@ def running_total(
     """
     keys = _keys(key)
     val = F.col(value) if isinstance(value, str) else value
-    d = df.withColumn("_rt_chunk", F.floor(F.col(order) / F.lit(width))).withColumn("_rt_v", val.cast("bigint"))
+    d = df.withColumn("_rt_chunk", _chunk(order, width)).withColumn("_rt_v", val.cast("bigint"))
     totals = d.groupBy(*keys, "_rt_chunk").agg(F.sum("_rt_v").alias("_rt_chunk_total"))
     before = Window.partitionBy(*keys).orderBy("_rt_chunk").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(
@@ -65,7 +71,7 @@ def previous_value(
     so that a NULL previous value and "no previous row" stay distinguishable.
     """
     keys = _keys(key)
-    d = df.withColumn("_pv_chunk", F.floor(F.col(order) / F.lit(width)))
+    d = df.withColumn("_pv_chunk", _chunk(order, width))
     last = d.groupBy(*keys, "_pv_chunk").agg(
         F.max(F.struct(F.col(order).alias("o"), F.col(value).alias("v"))).alias("_pv_last")
     )
@@ -127,7 +133,7 @@ def prior_max(
     the table of chunks, rows only see their own chunk.
     """
     keys = _keys(key)
-    d = df.withColumn("_pm_chunk", F.floor(F.col(order) / F.lit(width)))
+    d = df.withColumn("_pm_chunk", _chunk(order, width))
     tops = d.groupBy(*keys, "_pm_chunk").agg(F.max(value).alias("_pm_top"))
     before = Window.partitionBy(*keys).orderBy("_pm_chunk").rowsBetween(Window.unboundedPreceding, -1)
     carry = tops.select(*keys, "_pm_chunk", F.max("_pm_top").over(before).alias("_pm_carry"))
