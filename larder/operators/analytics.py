@@ -316,11 +316,27 @@ def customer_counter_drift(shopper: DataFrame, orders: DataFrame) -> DataFrame:
     )
 
 
-def approx_daily_shoppers(orders: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per store and day: exact order count and a HyperLogLog++ estimate of distinct shoppers."""
-    return orders.groupBy("warehouse_id", F.to_date("placed_at").alias("order_date")).agg(
-        F.count(F.lit(1)).alias("order_count"),
-        F.approx_count_distinct("customer_id", rsd).cast("double").alias("approx_shoppers"),
+def approx_daily_shoppers(orders: DataFrame, sketch_rsd: float | None = None) -> DataFrame:
+    """Per store and day: the number of orders and of distinct ordering shoppers.
+
+    By default the shopper count is exact, from a two-level aggregation:
+    (store, day, shopper) triples are combined map-side and then counted per
+    (store, day). At this grain that is the same shuffle the order count needs
+    anyway, and it is cheaper than a HyperLogLog sketch per group (about 12 KB
+    of registers per group and task at 1% error), whose linear-counting range
+    also misses small groups by more than 5% on a single register collision.
+    ``sketch_rsd`` switches to ``approx_count_distinct`` for groupings with
+    very many distinct shoppers per group.
+    """
+    day = F.to_date("placed_at").alias("order_date")
+    if sketch_rsd is not None:
+        return orders.groupBy("warehouse_id", day).agg(
+            F.count(F.lit(1)).alias("order_count"),
+            F.approx_count_distinct("customer_id", sketch_rsd).cast("double").alias("approx_shoppers"),
+        )
+    per_shopper = orders.groupBy("warehouse_id", day, "customer_id").agg(F.count(F.lit(1)).alias("_n"))
+    return per_shopper.groupBy("warehouse_id", "order_date").agg(
+        F.sum("_n").alias("order_count"), F.count(F.lit(1)).cast("double").alias("approx_shoppers")
     )
 
 
