@@ -12,11 +12,31 @@ from larder.sources.schemas import TABLES
 from larder.sources.snapshots import SnapshotStore
 
 
+# Time column each curated table is clustered on inside its files, so that Parquet row-group
+# statistics let date-range filters skip most of a file.
+CLUSTER_BY = {
+    "order_header": "placed_at",
+    "order_line": "created_at",
+    "status_event": "event_time",
+    "stock_movement": "event_time",
+    "cart_event": "event_time",
+    "feedback": "created_at",
+    "inventory_alert": "created_at",
+    "stock_batch": "expiry_date",
+}
+
+
 def curate(name: str, raw: DataFrame) -> DataFrame:
-    """Distinct rows of a raw table, all columns unchanged; order lines also get their pre-tax subtotal."""
+    """Distinct rows of a raw table, all columns unchanged; order lines also get their pre-tax subtotal.
+
+    Rows are sorted by the table's time column within each output file (no
+    extra shuffle: the sort follows the de-duplicating one).
+    """
     df = raw.distinct()
     if name == "order_line":
         df = df.withColumn("line_subtotal", (F.col("quantity") * F.col("price_at_time")).cast("decimal(12,2)"))
+    if name in CLUSTER_BY:
+        df = df.sortWithinPartitions(CLUSTER_BY[name])
     return df
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DataType, StructType
 
 from larder.sources.schemas import COPY_PRONE, KEYS, TABLES, schema
+from larder.sources.snapshots import SnapshotStore
 
 
 class SchemaMismatch(ValueError):
@@ -53,11 +54,28 @@ class Tables:
     the Parquet reader.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str, paths: dict[str, str] | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        data_dir: str,
+        paths: dict[str, str] | None = None,
+        deduplicated: bool = False,
+    ):
         self.spark = spark
         self.data_dir = data_dir
         self._paths = paths or {}
         self._cache: dict[str, DataFrame] = {}
+        self.deduplicated = deduplicated
+
+    @classmethod
+    def from_snapshot(cls, spark: SparkSession, root: str) -> Tables:
+        """The latest committed curated tables under ``root`` (see ``sources.ingest``).
+
+        Curated tables hold no copies, so reads skip the de-duplicating shuffle.
+        """
+        store = SnapshotStore(spark, root)
+        paths = {t: store.table_path(t, store.latest(t)) for t in TABLES}
+        return cls(spark, root, paths=paths, deduplicated=True)
 
     def path(self, name: str) -> str:
         return self._paths.get(name) or table_path(self.data_dir, name)
@@ -66,7 +84,10 @@ class Tables:
         if name not in TABLES:
             raise KeyError(name)
         if name not in self._cache:
-            self._cache[name] = read_table(self.spark, self.path(name), name)
+            df = self.spark.read.parquet(self.path(name))
+            extra = [c for c in df.columns if c not in schema(name).names]  # e.g. curated line subtotals
+            check_schema(name, df.drop(*extra).schema)
+            self._cache[name] = df.drop(*extra)
         return self._cache[name]
 
     def rows(self, name: str, *cols: str) -> DataFrame:
@@ -75,6 +96,6 @@ class Tables:
         if key not in wanted:
             wanted = [key, *wanted]
         df = self.raw(name).select(*wanted)
-        if name in COPY_PRONE:
+        if name in COPY_PRONE and not self.deduplicated:
             df = df.distinct()
         return df

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import shutil
 
@@ -60,3 +61,22 @@ def test_conform_rebuilds_declared_schema_from_database_columns(spark, root):
     back = conform(flat, "order_header")
     assert back.schema.simpleString() == orders.schema.simpleString()
     assert back.exceptAll(orders).count() == 0 and orders.exceptAll(back).count() == 0
+
+
+def test_reports_read_curated_snapshot_without_copies(spark, root, tmp_path):
+    from larder.operators import analytics as ops
+
+    raw = os.path.join(root, "odd")
+    target = str(tmp_path / "curated")
+    ingest_plan.ingest_raw_tables_into(spark, raw, target)
+    curated = Tables.from_snapshot(spark, target)
+    plain = Tables(spark, raw)
+    cols = ("order_status", "total_amount", "placed_at")
+    a = ops.dashboard_kpis(curated.rows("order_header", *cols), curated.rows("inventory_alert", "is_resolved"),
+                           curated.rows("shopper", "is_active"), curated.rows("courier", "is_active", "availability_status"),
+                           dt.date(2026, 6, 30)).collect()
+    b = ops.dashboard_kpis(plain.rows("order_header", *cols), plain.rows("inventory_alert", "is_resolved"),
+                           plain.rows("shopper", "is_active"), plain.rows("courier", "is_active", "availability_status"),
+                           dt.date(2026, 6, 30)).collect()
+    assert a == b
+    assert curated.rows("order_line", "quantity").count() == plain.rows("order_line", "quantity").count()
