@@ -160,3 +160,16 @@ def match_by_rank(
     k = s.agg(F.max("_rank")).first()[0] or 0
     d = demand.withColumn("_rank", F.row_number().over(Window.partitionBy(key).orderBy(*demand_order)))
     return d.where(F.col("_rank") <= F.lit(k)).join(s, [key, "_rank"])
+
+
+def append_with_ids(existing: DataFrame, new_rows: DataFrame, key: str, order: list) -> DataFrame:
+    """``new_rows`` numbered after the largest ``key`` of ``existing``, in ``order``, without gaps.
+
+    Returns only the new rows, with ``key`` filled in; union them with
+    ``existing`` to append. Numbering uses ``global_positions``, so no single
+    task orders all new rows.
+    """
+    base = existing.agg(F.coalesce(F.max(key), F.lit(0)).alias("_base"))
+    numbered = global_positions(new_rows, order, "_pos").crossJoin(base)
+    cols = [c for c in new_rows.columns if c != key]
+    return numbered.select((F.col("_base") + F.col("_pos")).alias(key), *cols)

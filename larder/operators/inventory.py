@@ -171,11 +171,11 @@ def apply_receipts(stock_batch: DataFrame, receipts: DataFrame, stock_movement:
     ``new_quantity``; ledger rows carry the receipt time and who received it.
     """
     ok = receipts.where(F.col("accepted"))
-    closing = ok.groupBy("batch_id").agg(F.max(F.struct("new_quantity")).alias("_last"), F.count("*").alias("_n"))
+    received = ok.groupBy("batch_id").agg(F.sum(F.col("new_quantity") - F.col("previous_quantity")).alias("_in"))
     lots = (
-        stock_batch.join(closing.select("batch_id", F.col("_last.new_quantity").alias("_new")), "batch_id", "left")
-        .withColumn("current_quantity", F.coalesce(F.col("_new").cast("int"), F.col("current_quantity")))
-        .drop("_new")
+        stock_batch.join(received, "batch_id", "left")
+        .withColumn("current_quantity", (F.col("current_quantity") + F.coalesce(F.col("_in"), F.lit(0))).cast("int"))
+        .drop("_in")
     )
     ledger = ok.join(stock_movement.select("movement_id", "event_time", "performed_by"), "movement_id").select(
         "batch_id",
@@ -283,3 +283,27 @@ def reconcile_stock(stock_batch: DataFrame, stock_movement: DataFrame, lines: Da
             (F.col("current_quantity") - expected).alias("discrepancy"),
         )
     )
+
+
+def deduct_stock(stock_batch: DataFrame, lines: DataFrame) -> DataFrame:
+    """Lots after subtracting sold quantities (summed per lot first, so a hot lot is one row)."""
+    sold = lines.where(F.col("batch_id").isNotNull()).groupBy("batch_id").agg(F.sum("quantity").alias("_sold"))
+    return (
+        stock_batch.join(sold, "batch_id", "left")
+        .withColumn("current_quantity", (F.col("current_quantity") - F.coalesce(F.col("_sold"), F.lit(0))).cast("int"))
+        .drop("_sold")
+    )
+
+
+def deduct_inventory(inventory: DataFrame, lines: DataFrame, stock_batch: DataFrame) -> DataFrame:
+    """The per-(store, product) aggregate after a sale: each line counts at its lot's store and its own product."""
+    sold = (
+        lines.where(F.col("batch_id").isNotNull())
+        .join(stock_batch.select("batch_id", "warehouse_id"), "batch_id")
+        .groupBy("warehouse_id", "product_id")
+        .agg(F.sum("quantity").alias("_sold"))
+    )
+    out = inventory.join(sold, PAIR, "left")
+    for c in ("total_quantity", "available_quantity"):
+        out = out.withColumn(c, F.col(c) - F.coalesce(F.col("_sold"), F.lit(0)))
+    return out.drop("_sold")

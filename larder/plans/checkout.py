@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 
 from larder.operators import alerts as alert_ops
 from larder.operators import checkout as ops
+from larder.operators import inventory as inventory_ops
 from larder.session import checkpoint_dir
-from larder.functions.sequences import global_positions
+from larder.functions.sequences import append_with_ids
 from larder.sources.load import Tables
 from larder.sources.snapshots import SnapshotStore
 
@@ -176,28 +177,27 @@ class Checkout:
                 for c in orders_in.columns
             ]
         )
-        accepted_lines = self.cart_lines().join(
-            new.select("cart_id", "order_id", "placed_at"), "cart_id"
-        )
-        line_base = t.rows("order_line", "order_item_id").agg(F.max("order_item_id").alias("_base"))
-        numbered = global_positions(accepted_lines, [F.asc("order_id"), F.asc("line_no")], "_pos").crossJoin(line_base)
-        new_lines = numbered.select(
-            (F.coalesce(F.col("_base"), F.lit(0)) + F.col("_pos")).alias("order_item_id"),
-            "order_id",
-            "product_id",
-            "batch_id",
-            "quantity",
-            F.col("price").alias("price_at_time"),
-            F.col("tax_rate").cast("decimal(6,2)").alias("tax_at_time"),
-            F.lit(0).cast("decimal(12,2)").alias("discount_at_time"),
-            F.col("placed_at").alias("created_at"),
-        )
+        accepted_lines = self.cart_lines().join(new.select("cart_id", "order_id", "placed_at"), "cart_id")
+        new_lines = append_with_ids(
+            t.rows("order_line", "order_item_id"),
+            accepted_lines.select(
+                F.lit(None).cast("bigint").alias("order_item_id"),
+                "order_id",
+                "product_id",
+                "batch_id",
+                "quantity",
+                F.col("price").alias("price_at_time"),
+                F.col("tax_rate").cast("decimal(6,2)").alias("tax_at_time"),
+                F.lit(0).cast("decimal(12,2)").alias("discount_at_time"),
+                F.col("placed_at").alias("created_at"),
+                "line_no",
+            ),
+            "order_item_id",
+            [F.asc("order_id"), F.asc("line_no")],
+        ).drop("line_no")
         new_lines = self.checkpoint(new_lines)
         lots_in = t.rows("stock_batch")
-        sold = new_lines.groupBy("batch_id").agg(F.sum("quantity").alias("_sold"))
-        lots = lots_in.join(sold, "batch_id", "left").withColumn(
-            "current_quantity", (F.col("current_quantity") - F.coalesce(F.col("_sold"), F.lit(0))).cast("int")
-        ).drop("_sold")
+        lots = inventory_ops.deduct_stock(lots_in, new_lines)
         sales = ops.sale_changes(new_lines, lots_in)
         ledger = sales.select(
             "batch_id",
@@ -220,11 +220,12 @@ class Checkout:
         )
         alerts_in = t.rows("inventory_alert")
         raised = alert_ops.new_alert_rows(alert_ops.stock_alerts(changes, alerts_in), lots_in, now)
-        alert_base = alerts_in.agg(F.max("alert_id").alias("_base"))
-        raised = global_positions(raised, [F.asc("batch_id"), F.asc("alert_type")], "_pos").crossJoin(alert_base)
-        raised = raised.select(
-            (F.coalesce(F.col("_base"), F.lit(0)) + F.col("_pos")).alias("alert_id"), *alerts_in.columns[1:]
-        )
+        raised = append_with_ids(
+            alerts_in.select("alert_id"),
+            raised.select(F.lit(None).cast("bigint").alias("alert_id"), *raised.columns),
+            "alert_id",
+            [F.asc("batch_id"), F.asc("alert_type")],
+        ).select(*alerts_in.columns)
         couriers = _mark_busy(t.rows("courier"), new.where(F.col("delivery_partner_id").isNotNull()))
         return {
             "order_header": orders_in.unionByName(header_rows),

@@ -6,8 +6,10 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from larder.operators import catalog as catalog_ops
 from larder.operators import inventory as ops
 from larder.sources.load import Tables
+from larder.sources.snapshots import SnapshotStore
 
 AS_OF = dt.date(2026, 7, 1)
 NOW = dt.datetime(2026, 7, 1, 0, 0, 0)
@@ -205,3 +207,14 @@ def reconcile_stock(spark: SparkSession, data_dir: str) -> DataFrame:
         t.rows("stock_movement", "batch_id", "status", "quantity_change"),
         t.rows("order_line", "batch_id", "quantity"),
     )
+
+
+def replenish_stock_into(spark: SparkSession, data_dir: str, target: str) -> str:
+    """Apply committed supplier receipts and publish lots, Stock In ledger rows, the rebuilt
+    per-(store, product) inventory with its last restock time, and rejected receipts as one snapshot."""
+    t = Tables(spark, data_dir)
+    movements = t.rows("stock_movement")
+    receipts = ops.replenish_stock(movements, t.rows("stock_batch", "current_quantity"))
+    changed = ops.apply_receipts(t.rows("stock_batch"), receipts, movements)
+    changed["inventory"] = catalog_ops.rebuild_inventory(changed["stock_batch"], movements)
+    return SnapshotStore(spark, target).commit(changed)

@@ -80,3 +80,22 @@ def test_reports_read_curated_snapshot_without_copies(spark, root, tmp_path):
                            dt.date(2026, 6, 30)).collect()
     assert a == b
     assert curated.rows("order_line", "quantity").count() == plain.rows("order_line", "quantity").count()
+
+
+def test_replenish_snapshot_moves_lots_by_accepted_receipts(spark, root, tmp_path):
+    from larder.plans import inventory as inventory_plan
+
+    d = os.path.join(root, "sf0.01")
+    target = str(tmp_path / "snap")
+    inventory_plan.replenish_stock_into(spark, d, target)
+    store = SnapshotStore(spark, target)
+    receipts = inventory_plan.replenish_stock(spark, d).where("accepted")
+    moved = receipts.groupBy("batch_id").agg(F.sum(F.col("new_quantity") - F.col("previous_quantity")).alias("m"))
+    before = spark.read.parquet(f"{d}/stock_batch.parquet").select("batch_id", F.col("current_quantity").alias("b"))
+    after = store.read("stock_batch").select("batch_id", F.col("current_quantity").alias("a"))
+    check = before.join(after, "batch_id").join(moved, "batch_id", "left").where(
+        F.col("a") != F.col("b") + F.coalesce(F.col("m"), F.lit(0))
+    )
+    assert check.count() == 0
+    assert store.read("stock_ledger").count() == receipts.count()
+    assert store.read("inventory").count() > 0
