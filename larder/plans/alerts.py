@@ -5,10 +5,13 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from larder.operators import alerts as ops
 from larder.operators.inventory import replay_movements
+from larder.functions.sequences import append_with_ids
 from larder.sources.load import Tables
+from larder.sources.snapshots import SnapshotStore
 
 NOW = dt.datetime(2026, 7, 1, 0, 0, 0)
 _REPLAY_COLS = ("batch_id", "seq", "status", "quantity_change")
@@ -127,3 +130,30 @@ def resolve_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.resolve_alerts(
         t.rows("inventory_alert"), t.rows("stock_movement", "batch_id", "status", "transaction_type", "event_time"), NOW
     )
+
+
+def stock_alerts_into(spark: SparkSession, data_dir: str, target: str) -> str:
+    """Append the raised alerts to the alert table, unresolved, with the lot's store and product."""
+    t = Tables(spark, data_dir)
+    alerts_in = t.rows("inventory_alert")
+    raised = ops.new_alert_rows(ops.stock_alerts(_changes(t), alerts_in), t.rows("stock_batch"), NOW)
+    raised = append_with_ids(
+        alerts_in.select("alert_id"),
+        raised.select(F.lit(None).cast("bigint").alias("alert_id"), *raised.columns),
+        "alert_id",
+        [F.asc("batch_id"), F.asc("alert_type")],
+    ).select(*alerts_in.columns)
+    return SnapshotStore(spark, target).commit({"inventory_alert": alerts_in.unionByName(raised)})
+
+
+def resolve_alerts_into(spark: SparkSession, data_dir: str, target: str) -> str:
+    """Publish the alert table with restocked lots' open alerts resolved."""
+    t = Tables(spark, data_dir)
+    alerts_in = t.rows("inventory_alert")
+    resolved = resolve_alerts(spark, data_dir).select(
+        "alert_id", F.col("is_resolved").alias("_r"), F.col("resolved_at").alias("_at")
+    )
+    out = alerts_in.join(resolved, "alert_id").withColumn("is_resolved", F.col("_r")).withColumn(
+        "resolved_at", F.col("_at")
+    )
+    return SnapshotStore(spark, target).commit({"inventory_alert": out.select(*alerts_in.columns)})

@@ -218,3 +218,20 @@ def replenish_stock_into(spark: SparkSession, data_dir: str, target: str) -> str
     changed = ops.apply_receipts(t.rows("stock_batch"), receipts, movements)
     changed["inventory"] = catalog_ops.rebuild_inventory(changed["stock_batch"], movements)
     return SnapshotStore(spark, target).commit(changed)
+
+
+def sale_ledger_into(spark: SparkSession, data_dir: str, target: str) -> str:
+    """Publish the Sale ledger rows as the stock ledger table."""
+    return SnapshotStore(spark, target).commit({"stock_ledger": sale_ledger(spark, data_dir)})
+
+
+def replay_movements_into(spark: SparkSession, data_dir: str, target: str) -> str:
+    """Publish the audit trail and the closing balance of every lot."""
+    t = Tables(spark, data_dir)
+    movements = t.rows("stock_movement", "batch_id", "seq", "status", "quantity_change")
+    return SnapshotStore(spark, target).commit(
+        {
+            "movement_audit": replay_movements(spark, data_dir),
+            "lot_balance": ops.closing_balances(movements, t.rows("stock_batch", "initial_quantity")),
+        }
+    )

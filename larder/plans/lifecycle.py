@@ -5,10 +5,12 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from larder.functions.status import ALLOWED_TRANSITIONS, ORDER_STATUSES
 from larder.operators import lifecycle as ops
 from larder.sources.load import Tables
+from larder.sources.snapshots import SnapshotStore
 
 NOW = dt.datetime(2026, 7, 1, 0, 0, 0)
 
@@ -196,3 +198,65 @@ def backfill_delivery_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
 def order_state_after_events(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     return ops.order_state_after_events(_orders(t), t.rows("status_event"), _changes(t))
+
+
+def apply_status_events_into(spark: SparkSession, data_dir: str, target: str) -> str:
+    """Publish the order table brought up to date by the status events."""
+    t = Tables(spark, data_dir)
+    return SnapshotStore(spark, target).commit(
+        {"order_header": ops.apply_status_events(t.rows("order_header"), t.rows("status_event"))}
+    )
+
+
+def order_state_after_events_into(spark: SparkSession, data_dir: str, target: str) -> str:
+    """Nightly refresh: orders, courier availability, shopper and courier counters, all in one snapshot."""
+    t = Tables(spark, data_dir)
+    orders, events = t.rows("order_header"), t.rows("status_event")
+    changes = ops.delivered_changes(ops.transitions(events, orders))
+    refreshed = ops.apply_status_events(orders, events)
+    refreshed = refreshed.withColumn(
+        "actual_delivery_time_minutes",
+        F.coalesce(ops.delivery_minutes(), F.col("actual_delivery_time_minutes")),
+    )
+    courier = t.rows("courier")
+    released = ops.release_partners(events, orders, courier)
+    counters = ops.update_partner_stats(courier, orders, changes)
+    couriers = (
+        courier.drop("availability_status", "total_deliveries", "successful_deliveries")
+        .join(released, "partner_id")
+        .join(counters, "partner_id")
+        .select(*courier.columns)
+    )
+    shopper = t.rows("shopper")
+    shoppers = (
+        shopper.drop("total_orders", "total_spent")
+        .join(ops.update_customer_stats(shopper, orders, changes), "customer_id")
+        .select(*shopper.columns)
+    )
+    return SnapshotStore(spark, target).commit(
+        {"order_header": refreshed.select(*orders.columns), "courier": couriers, "shopper": shoppers}
+    )
+
+
+def allocate_partners_into(spark: SparkSession, data_dir: str, target: str) -> str:
+    """Publish orders with their allocated couriers and the couriers now Busy."""
+    t = Tables(spark, data_dir)
+    orders, courier = t.rows("order_header"), t.rows("courier")
+    alloc = ops.allocate_partners(orders, courier, NOW).where(F.col("delivery_partner_id").isNotNull())
+    a = alloc.select(
+        "order_id",
+        F.col("delivery_partner_id").alias("_p"),
+        F.col("order_status").alias("_s"),
+        F.col("confirmed_at").alias("_c"),
+    )
+    new_orders = orders.join(a, "order_id", "left").select(
+        *[
+            F.coalesce(F.col("_p"), F.col(c)).alias(c) if c == "delivery_partner_id"
+            else F.coalesce(F.col("_s"), F.col(c)).alias(c) if c == "order_status"
+            else F.coalesce(F.col("_c"), F.col(c)).alias(c) if c == "confirmed_at"
+            else F.col(c)
+            for c in orders.columns
+        ]
+    )
+    busy = ops.mark_busy(courier, alloc.select(F.col("delivery_partner_id").alias("partner_id")))
+    return SnapshotStore(spark, target).commit({"order_header": new_orders, "courier": busy})
