@@ -33,11 +33,12 @@ def connected_groups(
         proposed = m.join(key_min, key).groupBy(node).agg(F.min("_kl").alias("_new"))
         nxt = checkpoint(
             labels.join(proposed, node, "left").select(
-                node, F.least(F.col("_label"), F.coalesce(F.col("_new"), F.col("_label"))).alias("_label")
+                node,
+                F.least(F.col("_label"), F.coalesce(F.col("_new"), F.col("_label"))).alias("_label"),
+                F.coalesce(F.col("_new") < F.col("_label"), F.lit(False)).alias("_moved"),
             )
         )
-        moved = nxt.join(labels.withColumnRenamed("_label", "_old"), node).where(F.col("_label") != F.col("_old"))
-        labels = nxt
-        if moved.isEmpty():
+        labels = nxt.select(node, "_label")
+        if nxt.where(F.col("_moved")).isEmpty():
             return labels.withColumnRenamed("_label", "group")
     raise RuntimeError("connected groups did not settle")

@@ -1,4 +1,4 @@
-"""A plain, one-cart-at-a-time model of the checkout, used as the reference in tests."""
+"""A plain, one-cart-at-a-time model of the checkout, giving the expected results in tests."""
 
 from __future__ import annotations
 
