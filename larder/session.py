@@ -41,3 +41,21 @@ def checkpoint_dir(spark: SparkSession) -> str:
         raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
     spark.sparkContext.setCheckpointDir(d)
     return d
+
+
+def sized_conf(input_bytes: int, total_cores: int, target_partition_bytes: int = 256 << 20) -> dict[str, str]:
+    """Settings sized to the data: shuffle partitions of about ``target_partition_bytes`` each.
+
+    The count is at least three per core, so every core has work after AQE
+    coalesces small partitions; AQE then merges partitions that came out
+    small and splits skewed join partitions above five times the median.
+    Example: 100 TB on 8,000 cores gives about 400,000 partitions of 256 MB.
+    """
+    partitions = max(3 * total_cores, -(-input_bytes // target_partition_bytes))
+    return {
+        **RECOMMENDED_CONF,
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes),
+        "spark.sql.files.maxPartitionBytes": str(target_partition_bytes),
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "5",
+    }
