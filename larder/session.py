@@ -49,7 +49,7 @@ def sized_conf(input_bytes: int, total_cores: int, target_partition_bytes: int =
     The count is at least three per core, so every core has work after AQE
     coalesces small partitions; AQE then merges partitions that came out
     small and splits skewed join partitions above five times the median.
-    Example: 100 TB on 8,000 cores gives about 400,000 partitions of 256 MB.
+    Example: 100 TB on 8,000 cores gives about 373,000 partitions of 256 MB.
     """
     partitions = max(3 * total_cores, -(-input_bytes // target_partition_bytes))
     return {
