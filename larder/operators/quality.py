@@ -442,19 +442,26 @@ def delete_report(plan: dict[str, dict[str, DataFrame]]) -> DataFrame:
 
 
 def apply_delete(rows: Rows, plan: dict[str, dict[str, DataFrame]]) -> dict[str, DataFrame]:
-    """New versions of every table the delete touches."""
+    """New versions of every table the delete touches: deleted rows gone, set-NULL references cleared."""
     out = {}
     for name, parts in plan.items():
         key = KEYS[name]
         df = rows(name)
         if "deleted" in parts:
             df = df.join(parts["deleted"].select(F.col("id").alias(key)).distinct(), key, "left_anti")
-        for col in {c for c, r in [(col, r) for (t, col), r in DELETE_RULES.items() if t == name] if r == "set_null"}:
-            if "nulled" in parts:
-                hit = parts["nulled"].where(F.col("column_name") == col).select(F.col("id").alias(key), F.lit(True).alias("_n"))
-                df = df.join(hit.distinct(), key, "left").withColumn(
-                    col, F.when(F.col("_n"), F.lit(None).cast(df.schema[col].dataType)).otherwise(F.col(col))
-                ).drop("_n")
+        if "nulled" in parts:
+            for col in sorted({c for (t, c), rule in DELETE_RULES.items() if t == name and rule == "set_null"}):
+                hit = (
+                    parts["nulled"]
+                    .where(F.col("column_name") == col)
+                    .select(F.col("id").alias(key), F.lit(True).alias("_hit"))
+                    .distinct()
+                )
+                df = (
+                    df.join(hit, key, "left")
+                    .withColumn(col, F.when(F.col("_hit"), F.lit(None).cast(df.schema[col].dataType)).otherwise(F.col(col)))
+                    .drop("_hit")
+                )
         out[name] = df
     return out
 
