@@ -144,44 +144,51 @@ _ORDER_COLS = (
 )
 
 
-def _orders(t: Tables) -> DataFrame:
-    return t.rows("order_header", *_ORDER_COLS)
+def _orders(t: Tables, *cols: str) -> DataFrame:
+    """Distinct orders with only the columns a job reads, so its scan and de-duplication carry no more."""
+    return t.rows("order_header", *(cols or _ORDER_COLS))
 
 
-def _changes(t: Tables) -> DataFrame:
-    return ops.delivered_changes(ops.transitions(t.rows("status_event"), _orders(t)))
+def _changes(t: Tables, orders: DataFrame) -> DataFrame:
+    """Changes into Delivered, judged against ``orders`` (which must carry order_status)."""
+    return ops.delivered_changes(ops.transitions(t.rows("status_event"), orders))
 
 
 def allocate_partners(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
-    return ops.allocate_partners(_orders(t), t.rows("courier"), NOW)
+    orders = _orders(t, "warehouse_id", "delivery_partner_id", "order_status", "placed_at", "confirmed_at")
+    return ops.allocate_partners(orders, t.rows("courier"), NOW)
 
 
 def validate_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
-    return ops.validate_transitions(ops.transitions(t.rows("status_event"), _orders(t)))
+    return ops.validate_transitions(ops.transitions(t.rows("status_event"), _orders(t, "order_status")))
 
 
 def apply_status_events(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
-    return ops.apply_status_events(_orders(t), t.rows("status_event")).select(
+    return ops.apply_status_events(_orders(t, "order_status", *ops.STAMPS), t.rows("status_event")).select(
         "order_id", "order_status", *ops.STAMPS
     )
 
 
 def release_partners(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
-    return ops.release_partners(t.rows("status_event", "order_id", "new_status"), _orders(t), t.rows("courier"))
+    return ops.release_partners(
+        t.rows("status_event", "order_id", "new_status"), _orders(t, "delivery_partner_id"), t.rows("courier")
+    )
 
 
 def update_customer_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
-    return ops.update_customer_stats(t.rows("shopper"), _orders(t), _changes(t))
+    orders = _orders(t, "order_status", "customer_id", "total_amount")
+    return ops.update_customer_stats(t.rows("shopper"), orders, _changes(t, orders))
 
 
 def update_partner_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
-    return ops.update_partner_stats(t.rows("courier"), _orders(t), _changes(t))
+    orders = _orders(t, "order_status", "delivery_partner_id")
+    return ops.update_partner_stats(t.rows("courier"), orders, _changes(t, orders))
 
 
 def update_partner_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -192,12 +199,15 @@ def update_partner_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def backfill_delivery_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ops.backfill_delivery_minutes(_orders(Tables(spark, data_dir)))
+    return ops.backfill_delivery_minutes(
+        _orders(Tables(spark, data_dir), "order_status", "placed_at", "delivered_at", "actual_delivery_time_minutes")
+    )
 
 
 def order_state_after_events(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
-    return ops.order_state_after_events(_orders(t), t.rows("status_event"), _changes(t))
+    orders = _orders(t, "order_status", "placed_at", "actual_delivery_time_minutes", *ops.STAMPS)
+    return ops.order_state_after_events(orders, t.rows("status_event"), _changes(t, orders))
 
 
 def apply_status_events_into(spark: SparkSession, data_dir: str, target: str) -> str:
