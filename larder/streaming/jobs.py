@@ -27,7 +27,6 @@ from larder.operators import lifecycle
 from larder.streaming.common import batch_sink, latest_by, read_batches
 
 STAMPS = tuple(STAMP_FOR_STATUS.values())
-_STAMP_SLOT = {status: i for i, status in enumerate(STAMP_FOR_STATUS)}
 _TS = "timestamp_ntz"
 
 
@@ -45,9 +44,14 @@ def _sorted_rows(batches: Iterator[pd.DataFrame], cols: list[str]) -> list[tuple
 
 # ---------------------------------------------------------------- order status
 
-ORDER_STATE = (
-    "last_seq long, order_status string, "
-    + ", ".join(f"{s}_seq long, {s} {_TS}" for s in STAMPS)
+# State is kept per range of ID_RANGE consecutive order ids: ids are unique, so one state row never
+# holds more than ID_RANGE orders, and each Python call handles a whole range with vectorized
+# pandas instead of one call per order.
+ID_RANGE = 1024
+
+_STATUS_COLS = ["last_seq", "order_status"] + [c for s in STAMPS for c in (f"{s}_seq", f"{s}_us")]
+ORDER_STATE = "order_id array<long>, last_seq array<long>, order_status array<string>, " + ", ".join(
+    f"{s}_seq array<long>, {s}_us array<long>" for s in STAMPS
 )
 ORDER_OUT = (
     "kind string, order_id long, event_id long, seq long, order_status string, "
@@ -55,45 +59,82 @@ ORDER_OUT = (
 )
 
 
+def _nullable(values) -> list:
+    return [None if v is None or (not isinstance(v, str) and pd.isna(v)) else v for v in values]
+
+
+def _longs(values) -> list:
+    """Integers or None: state arrays with NULLs come back as floats and must be saved as longs."""
+    return [None if v is None or pd.isna(v) else int(v) for v in values]
+
+
+def _state_values(st: pd.DataFrame, cols: list[str], strings: set[str]) -> list[list]:
+    return [_nullable(st[c].tolist()) if c in strings else _longs(st[c].tolist()) for c in cols]
+
+
 def _order_status_step(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Merge events into (latest status by seq, latest stamp by seq per lifecycle status).
+    """Merge a range of orders' events into (latest status by seq, latest stamp by seq per status).
 
     Every field is a "value at the largest seq", so the result does not
     depend on how events are cut into micro-batches or in which order they
-    arrive. An event at or below the order's last seq cannot change the
+    arrive. An event at or below its order's last seq cannot change the
     status and is reported as late.
     """
-    order_id = key[0]
+    frames = list(batches)
+    ev = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
+    # naive timestamps as microseconds, so the state holds plain integers
+    ev = ev.assign(event_us=ev["event_time"].astype("datetime64[us]").astype("int64"))
     if state.exists:
-        last_seq, status, *flat = state.get
+        st = pd.DataFrame(dict(zip(["order_id", *_STATUS_COLS], state.get)))
     else:
-        last_seq, status, flat = None, None, [None] * (2 * len(STAMPS))
-    stamp_seq, stamp_at = list(flat[0::2]), list(flat[1::2])
-    late_ids, late_seqs = [], []
-    changed = False
-    for event_id, seq, new, at in _sorted_rows(batches, ["event_id", "seq", "new_status", "event_time"]):
-        if last_seq is not None and seq <= last_seq:
-            late_ids.append(event_id)
-            late_seqs.append(seq)
-        else:
-            last_seq, status, changed = seq, _none(new), True
-        slot = _STAMP_SLOT.get(new)
-        if slot is not None and (stamp_seq[slot] is None or seq > stamp_seq[slot]):
-            stamp_seq[slot], stamp_at[slot], changed = seq, at, True
-    n_late = len(late_ids)
+        st = pd.DataFrame({c: pd.Series(dtype="object") for c in ["order_id", *_STATUS_COLS]})
+    st = st.set_index("order_id").astype("object")
+    prior = pd.to_numeric(ev["order_id"].map(st["last_seq"]), errors="coerce") if len(st) else None
+    is_late = (prior.notna() & (ev["seq"] <= prior)) if prior is not None else pd.Series(False, index=ev.index)
+    late, fresh = ev[is_late], ev[~is_late]
+    changed: set = set()
+    if len(fresh):
+        top = fresh.sort_values("seq").drop_duplicates("order_id", keep="last").set_index("order_id")
+        st = st.reindex(st.index.union(top.index))
+        st.loc[top.index, "last_seq"] = top["seq"].astype("object")
+        st.loc[top.index, "order_status"] = top["new_status"].astype("object")
+        changed.update(top.index)
+    for status, stamp in STAMP_FOR_STATUS.items():
+        hits = ev[ev["new_status"] == status]
+        if not len(hits):
+            continue
+        best = hits.sort_values("seq").drop_duplicates("order_id", keep="last").set_index("order_id")
+        st = st.reindex(st.index.union(best.index))
+        cur = pd.to_numeric(st.loc[best.index, f"{stamp}_seq"], errors="coerce")
+        better = (cur.isna() | (best["seq"] > cur)).to_numpy()
+        idx = best.index[better]
+        st.loc[idx, f"{stamp}_seq"] = best["seq"][better].astype("object")
+        st.loc[idx, f"{stamp}_us"] = best["event_us"][better].astype("object")
+        changed.update(idx)
+    if changed:
+        st = st.sort_index()
+        state.update(([int(i) for i in st.index], *_state_values(st, _STATUS_COLS, {"order_status"})))
+    rows = {
+        "kind": ["late"] * len(late),
+        "order_id": late["order_id"].tolist(),
+        "event_id": late["event_id"].tolist(),
+        "seq": late["seq"].tolist(),
+        "order_status": [None] * len(late),
+        **{s: [None] * len(late) for s in STAMPS},
+    }
     if changed:
-        state.update((last_seq, status, *[v for pair in zip(stamp_seq, stamp_at) for v in pair]))
-    rows = n_late + (1 if changed else 0)
-    if rows:
-        out = {
-            "kind": ["late"] * n_late + (["state"] if changed else []),
-            "order_id": [order_id] * rows,
-            "event_id": late_ids + ([None] if changed else []),
-            "seq": late_seqs + ([last_seq] if changed else []),
-            "order_status": [None] * n_late + ([status] if changed else []),
-        }
-        for i, c in enumerate(STAMPS):
-            out[c] = pd.Series([None] * n_late + ([stamp_at[i]] if changed else []), dtype="datetime64[us]")
+        ch = st.loc[sorted(changed)]
+        rows["kind"] += ["state"] * len(ch)
+        rows["order_id"] += [int(i) for i in ch.index]
+        rows["event_id"] += [None] * len(ch)
+        rows["seq"] += _longs(ch["last_seq"].tolist())
+        rows["order_status"] += _nullable(ch["order_status"].tolist())
+        for s in STAMPS:
+            rows[s] += _longs(ch[f"{s}_us"].tolist())
+    if rows["kind"]:
+        out = {k: pd.Series(v, dtype="object") for k, v in rows.items() if k not in STAMPS}
+        for s in STAMPS:
+            out[s] = pd.to_datetime(pd.Series(rows[s], dtype="Int64"), unit="us").astype("datetime64[us]")
         yield pd.DataFrame(out)
 
 
@@ -106,10 +147,12 @@ def start_order_status(
     to ``sink``; ``order_status_table`` merges them with the starting snapshot.
     """
     known = orders.select("order_id")
-    ev = events.select("event_id", "order_id", "seq", "event_time", canonical_status("new_status").alias("new_status"))
+    ev = events.select(
+        "event_id", "order_id", "seq", "event_time", canonical_status("new_status").alias("new_status")
+    ).withColumn("id_range", F.floor(F.col("order_id") / F.lit(ID_RANGE)))
     states = (
         ev.join(known, "order_id")
-        .groupBy("order_id")
+        .groupBy("id_range")
         .applyInPandasWithState(_order_status_step, ORDER_OUT, ORDER_STATE, "update", GroupStateTimeout.NoTimeout)
     )
     return (
