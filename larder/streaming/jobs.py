@@ -314,46 +314,62 @@ def alerts_table(spark: SparkSession, sink: str) -> DataFrame:
 
 # ---------------------------------------------------------------- delivery counters
 
-DELIVERY_STATE = "seqs array<long>, statuses array<string>, counted long"
+DELIVERY_STATE = (
+    "order_id array<long>, counted array<long>, event_order array<long>, event_seq array<long>, "
+    "event_status array<string>"
+)
 CHANGE_OUT = (
     "order_id long, customer_id long, delivery_partner_id long, total_amount decimal(12,2), changes long"
 )
 
 
-def _changes_into_delivered(stored: str | None, statuses: list) -> int:
-    n, old = 0, stored
-    for new in statuses:
-        if new == "Delivered" and old != "Delivered":
-            n += 1
-        old = new
-    return n
-
-
 def _delivery_step(key, batches, state: GroupState):
-    """Count an order's changes into Delivered over all its distinct events in seq order.
+    """Count each order's changes into Delivered over all its distinct events in seq order.
 
-    The state is the order's (seq, status) list, a handful of rows; a repeat
-    has a seq already in it and is dropped. When the count moves, the
+    The state of a range of order ids is every order's (seq, status) list,
+    a handful of rows per order, and the count emitted so far. A repeated
+    event has a seq already in the list and is dropped. Orders that received
+    events are recounted with vectorized pandas; when a count moves, the
     difference is emitted, so totals stay exact whatever order events arrive in.
     """
-    rows = _sorted_rows(batches, ["seq", "new_status", "stored_status", "customer_id", "delivery_partner_id",
-                                  "total_amount"])
+    frames = list(batches)
+    ev = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
     if state.exists:
-        seqs, statuses, counted = state.get
-        events = dict(zip(list(seqs), list(statuses)))
+        ids, counted, e_order, e_seq, e_status = state.get
+        counts = pd.Series(_longs(counted), index=_longs(ids), dtype="int64")
+        old = pd.DataFrame({"order_id": _longs(e_order), "seq": _longs(e_seq), "new_status": list(e_status)})
     else:
-        events, counted = {}, 0
-    for seq, new, *_ in rows:
-        events.setdefault(int(seq), _none(new))
-    ordered = sorted(events)
-    _, _, stored, customer, partner, amount = rows[0]
-    now = _changes_into_delivered(_none(stored), [events[q] for q in ordered])
-    state.update((ordered, [events[q] for q in ordered], now))
-    if now != counted:
-        yield pd.DataFrame(
-            [(int(key[0]), _none(customer), _none(partner), _none(amount), now - counted)],
-            columns=["order_id", "customer_id", "delivery_partner_id", "total_amount", "changes"],
-        )
+        counts = pd.Series(dtype="int64")
+        old = pd.DataFrame({"order_id": pd.Series(dtype="int64"), "seq": pd.Series(dtype="int64"),
+                            "new_status": pd.Series(dtype="object")})
+    new = ev[["order_id", "seq", "new_status"]].astype({"order_id": "int64", "seq": "int64"})
+    every = pd.concat([old, new], ignore_index=True).drop_duplicates(["order_id", "seq"], keep="first")
+    info = ev.drop_duplicates("order_id").set_index("order_id")
+    touched = every[every["order_id"].isin(info.index)].sort_values(["order_id", "seq"], kind="stable")
+    first = touched["order_id"].ne(touched["order_id"].shift(1))
+    prev = touched["new_status"].shift(1).where(~first, touched["order_id"].map(info["stored_status"]))
+    change = (touched["new_status"] == "Delivered") & prev.ne("Delivered")
+    now = change.groupby(touched["order_id"]).sum().astype("int64")
+    delta = now - counts.reindex(now.index).fillna(0).astype("int64")
+    counts = pd.concat([counts.drop(now.index, errors="ignore"), now]).sort_index()
+    every = every.sort_values(["order_id", "seq"], kind="stable")
+    state.update((
+        [int(i) for i in counts.index],
+        [int(v) for v in counts.tolist()],
+        _longs(every["order_id"].tolist()),
+        _longs(every["seq"].tolist()),
+        _nullable(every["new_status"].tolist()),
+    ))
+    moved = delta[delta != 0]
+    if len(moved):
+        sel = info.loc[moved.index]
+        yield pd.DataFrame({
+            "order_id": [int(i) for i in moved.index],
+            "customer_id": _longs(sel["customer_id"].tolist()),
+            "delivery_partner_id": _longs(sel["delivery_partner_id"].tolist()),
+            "total_amount": _nullable(sel["total_amount"].tolist()),
+            "changes": [int(v) for v in moved.tolist()],
+        })
 
 
 def start_delivery_stats(
@@ -361,8 +377,9 @@ def start_delivery_stats(
 ) -> StreamingQuery:
     """Changes into Delivered per order, counted once per change, from the status event stream.
 
-    A repeated event carries its original's ``seq``, so keying the per-order
-    state by ``seq`` drops repeated event ids across micro-batches.
+    A repeated event carries its original's ``seq``, so keying each order's
+    event list by ``seq`` drops repeated event ids across micro-batches.
+    State is kept per range of ``ID_RANGE`` order ids, like the order status.
     """
     static = orders.select(
         "order_id", "customer_id", "delivery_partner_id", "total_amount",
@@ -371,7 +388,8 @@ def start_delivery_stats(
     ev = events.select("order_id", "seq", canonical_status("new_status").alias("new_status"))
     changes = (
         ev.join(static, "order_id")
-        .groupBy("order_id")
+        .withColumn("id_range", F.floor(F.col("order_id") / F.lit(ID_RANGE)))
+        .groupBy("id_range")
         .applyInPandasWithState(_delivery_step, CHANGE_OUT, DELIVERY_STATE, "append", GroupStateTimeout.NoTimeout)
     )
     return (
