@@ -3,8 +3,9 @@
 Each job reads a table as a stream of files, keeps per-key state in the
 checkpoint, writes every micro-batch through an idempotent sink, and has a
 reader that turns the sink into the same table its batch twin computes.
-Per-key logic uses ``applyInPandasWithState`` with one small state row per
-lot or order; events of a key are sorted by ``seq`` inside each micro-batch.
+Per-key logic uses ``applyInPandasWithState``, with the state of a range of
+ids (``ID_RANGE`` lots or orders) in one row and each range processed with
+vectorized pandas; events of a key are sorted by ``seq`` inside each micro-batch.
 Lot balances and alerts apply movements in arrival order and skip anything at
 or below the lot's last applied ``seq`` (repeats, late arrivals). Order status
 and delivery counters merge by ``seq`` instead, so their result is the same
@@ -34,19 +35,11 @@ def _none(v):
     return None if v is None or (not isinstance(v, str) and pd.isna(v)) else v
 
 
-def _sorted_rows(batches: Iterator[pd.DataFrame], cols: list[str]) -> list[tuple]:
-    """A key's rows of this micro-batch as tuples of ``cols``, in ascending seq."""
-    frames = list(batches)
-    pdf = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
-    pdf = pdf.sort_values("seq", kind="stable")
-    return list(zip(*(pdf[c].tolist() for c in cols)))
-
-
 # ---------------------------------------------------------------- order status
 
-# State is kept per range of ID_RANGE consecutive order ids: ids are unique, so one state row never
-# holds more than ID_RANGE orders, and each Python call handles a whole range with vectorized
-# pandas instead of one call per order.
+# Keyed state is kept per range of ID_RANGE consecutive ids (orders, lots): ids are unique, so one
+# state row never holds more than ID_RANGE keys, and each Python call handles a whole range with
+# vectorized pandas instead of one call per key.
 ID_RANGE = 1024
 
 _STATUS_COLS = ["last_seq", "order_status"] + [c for s in STAMPS for c in (f"{s}_seq", f"{s}_us")]
@@ -185,67 +178,97 @@ def late_events(spark: SparkSession, sink: str) -> DataFrame:
 
 # ---------------------------------------------------------------- lot balances and alerts
 
-LOT_STATE = "balance long, last_seq long, low_open boolean, out_open boolean"
+LOT_STATE = "batch_id array<long>, balance array<long>, last_seq array<long>, low_open array<boolean>, " \
+    "out_open array<boolean>"
 LEDGER_OUT = "movement_id long, batch_id long, seq long, status string, before_quantity long, after_quantity long"
 ALERT_OUT = "batch_id long, alert_type string, severity string, seq long, alert_message string"
 
 
-_LOT_COLS = ["movement_id", "seq", "status", "quantity_change", "initial_quantity", "reorder_level", "low_open",
-             "out_open"]
+def _lot_replay(batches, state: GroupState) -> tuple[pd.DataFrame, pd.DataFrame]:
+    """New movements of a range of lots replayed from their balances, and the lots' new state.
 
-
-def _lot_rows(key, batches, state: GroupState):
-    rows = _sorted_rows(batches, _LOT_COLS)
+    Each lot starts from its initial quantity (or its saved balance), takes
+    its movements in seq order, skips any at or below its last applied seq,
+    and moves only on COMMITTED ones. Returns (movements with before/after,
+    state indexed by lot).
+    """
+    frames = list(batches)
+    ev = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
     if state.exists:
-        balance, last_seq, low_open, out_open = state.get
+        ids, balance, last_seq, low_open, out_open = state.get
+        st = pd.DataFrame(
+            {"balance": _longs(balance), "last_seq": _longs(last_seq),
+             "low_open": [bool(v) for v in low_open], "out_open": [bool(v) for v in out_open]},
+            index=_longs(ids),
+        )
     else:
-        first = rows[0]
-        balance, last_seq = int(first[4]), None
-        low_open, out_open = bool(first[6]), bool(first[7])
-    return rows, balance, last_seq, low_open, out_open
+        st = pd.DataFrame({"balance": [], "last_seq": [], "low_open": [], "out_open": []}, dtype="object")
+    init = ev.drop_duplicates("batch_id").set_index("batch_id")
+    fresh = init.index.difference(st.index)
+    if len(fresh):
+        st = pd.concat([st, pd.DataFrame({
+            "balance": init.loc[fresh, "initial_quantity"].astype("int64").tolist(),
+            "last_seq": [None] * len(fresh),
+            "low_open": init.loc[fresh, "low_open"].astype(bool).tolist(),
+            "out_open": init.loc[fresh, "out_open"].astype(bool).tolist(),
+        }, index=fresh)])
+    ev = ev.sort_values(["batch_id", "seq"], kind="stable").drop_duplicates(["batch_id", "seq"], keep="first")
+    last = pd.to_numeric(ev["batch_id"].map(st["last_seq"]), errors="coerce")
+    ev = ev[last.isna() | (ev["seq"] > last)].copy()
+    moved = ev["quantity_change"].where(ev["status"] == "COMMITTED", 0).astype("int64")
+    base = pd.to_numeric(ev["batch_id"].map(st["balance"])).astype("int64")
+    ev["after_quantity"] = base + moved.groupby(ev["batch_id"]).cumsum()
+    ev["before_quantity"] = ev["after_quantity"] - moved
+    if len(ev):
+        ends = ev.groupby("batch_id").agg(balance=("after_quantity", "last"), last_seq=("seq", "max"))
+        st.loc[ends.index, "balance"] = ends["balance"].astype("object")
+        st.loc[ends.index, "last_seq"] = ends["last_seq"].astype("object")
+    return ev, st
+
+
+def _save_lots(state: GroupState, st: pd.DataFrame) -> None:
+    st = st.sort_index()
+    state.update((
+        [int(i) for i in st.index],
+        _longs(st["balance"].tolist()),
+        _longs(st["last_seq"].tolist()),
+        [bool(v) for v in st["low_open"].tolist()],
+        [bool(v) for v in st["out_open"].tolist()],
+    ))
 
 
 def _ledger_step(key, batches, state: GroupState):
-    rows, balance, last_seq, low_open, out_open = _lot_rows(key, batches, state)
-    out = []
-    for movement_id, seq, status, change, *_ in rows:
-        if last_seq is not None and seq <= last_seq:
-            continue
-        before = balance
-        if status == "COMMITTED":
-            balance += int(change)
-        last_seq = int(seq)
-        out.append((int(movement_id), int(key[0]), last_seq, status, before, balance))
-    state.update((balance, last_seq, low_open, out_open))
-    if out:
-        yield pd.DataFrame(out, columns=["movement_id", "batch_id", "seq", "status", "before_quantity", "after_quantity"])
+    ev, st = _lot_replay(batches, state)
+    _save_lots(state, st)
+    if len(ev):
+        yield ev[["movement_id", "batch_id", "seq", "status", "before_quantity", "after_quantity"]].astype(
+            {"movement_id": "int64", "batch_id": "int64", "seq": "int64"}
+        )
 
 
 def _alert_step(key, batches, state: GroupState):
-    rows, balance, last_seq, low_open, out_open = _lot_rows(key, batches, state)
-    b = int(key[0])
-    out = []
-    for _, seq, status, change, _, reorder_level, *_ in rows:
-        if last_seq is not None and seq <= last_seq:
-            continue
-        last_seq = int(seq)
-        if status != "COMMITTED":
-            continue
-        old, new, level = balance, balance + int(change), _none(reorder_level)
-        balance = new
-        if new == old:
-            continue
-        if new == 0 and old > 0:
-            if not out_open:
-                out_open = True
-                out.append((b, "Out of Stock", "Critical", last_seq, f"CRITICAL: Batch {b} is completely out of stock."))
-        elif level is not None and 0 < new <= level < old and not low_open:
-            low_open = True
-            out.append((b, "Low Stock", "High", last_seq,
-                        f"LOW STOCK: Batch {b} — Current: {new}, Reorder Level: {level}"))
-    state.update((balance, last_seq, low_open, out_open))
-    if out:
-        yield pd.DataFrame(out, columns=["batch_id", "alert_type", "severity", "seq", "alert_message"])
+    ev, st = _lot_replay(batches, state)
+    c = ev[(ev["status"] == "COMMITTED") & (ev["after_quantity"] != ev["before_quantity"])]
+    old, new = c["before_quantity"], c["after_quantity"]
+    level = pd.to_numeric(c["reorder_level"], errors="coerce")
+    out_rows = (new == 0) & (old > 0)
+    low_rows = ~out_rows & level.notna() & (new > 0) & (new <= level) & (old > level)
+    alerts = []
+    for kind, rows, flag in (("Out of Stock", out_rows, "out_open"), ("Low Stock", low_rows, "low_open")):
+        hit = c[rows.to_numpy()]
+        hit = hit[~hit["batch_id"].map(st[flag]).astype(bool).to_numpy()]
+        first = hit.drop_duplicates("batch_id", keep="first")
+        st.loc[first["batch_id"].tolist(), flag] = True
+        for r in first.itertuples(index=False):
+            b = int(r.batch_id)
+            if kind == "Out of Stock":
+                alerts.append((b, kind, "Critical", int(r.seq), f"CRITICAL: Batch {b} is completely out of stock."))
+            else:
+                alerts.append((b, kind, "High", int(r.seq),
+                               f"LOW STOCK: Batch {b} — Current: {int(r.after_quantity)}, Reorder Level: {int(r.reorder_level)}"))
+    _save_lots(state, st)
+    if alerts:
+        yield pd.DataFrame(alerts, columns=["batch_id", "alert_type", "severity", "seq", "alert_message"])
 
 
 def _lot_events(movements: DataFrame, stock_batch: DataFrame, inventory_alert: DataFrame | None) -> DataFrame:
@@ -269,7 +292,8 @@ def start_stock_ledger(
     """Ledger rows with before and after quantity for every new movement on a known lot."""
     ledger = (
         _lot_events(movements, stock_batch, None)
-        .groupBy("batch_id")
+        .withColumn("id_range", F.floor(F.col("batch_id") / F.lit(ID_RANGE)))
+        .groupBy("id_range")
         .applyInPandasWithState(_ledger_step, LEDGER_OUT, LOT_STATE, "append", GroupStateTimeout.NoTimeout)
     )
     return (
@@ -296,7 +320,8 @@ def start_stock_alerts(
     """Low-stock and out-of-stock alerts on the movement stream, quiet while one of the type is open."""
     alerts = (
         _lot_events(movements, stock_batch, inventory_alert)
-        .groupBy("batch_id")
+        .withColumn("id_range", F.floor(F.col("batch_id") / F.lit(ID_RANGE)))
+        .groupBy("id_range")
         .applyInPandasWithState(_alert_step, ALERT_OUT, LOT_STATE, "append", GroupStateTimeout.NoTimeout)
     )
     return (
