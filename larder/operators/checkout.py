@@ -236,14 +236,17 @@ def admit_carts(
         .select("batch_id", "stock")
     )
     tight = checkpoint(valid.join(contended, "batch_id").select("cart_id", "cart_seq", "batch_id", "quantity", "stock"))
-    groups = connected_groups(tight.select("cart_id", "batch_id"), "cart_id", "batch_id", checkpoint)
-    folded = (
-        tight.join(groups, "cart_id")
-        .repartition("group")
-        .sortWithinPartitions("group", "cart_seq", "cart_id", "batch_id")
-        .select("group", "cart_id", "batch_id", "quantity", "stock")
-        .mapInPandas(_fold_in_order, FOLD_SCHEMA)
-    )
+    if tight.isEmpty():  # nothing is contended: every valid cart is accepted
+        folded = tight.sparkSession.createDataFrame([], FOLD_SCHEMA)
+    else:
+        groups = connected_groups(tight.select("cart_id", "batch_id"), "cart_id", "batch_id", checkpoint)
+        folded = (
+            tight.join(groups, "cart_id")
+            .repartition("group")
+            .sortWithinPartitions("group", "cart_seq", "cart_id", "batch_id")
+            .select("group", "cart_id", "batch_id", "quantity", "stock")
+            .mapInPandas(_fold_in_order, FOLD_SCHEMA)
+        )
     decided = validation.join(folded, "cart_id", "left").select(
         "cart_id",
         (F.col("valid") & F.coalesce(F.col("accepted"), F.lit(True))).alias("accepted"),
