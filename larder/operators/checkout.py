@@ -49,7 +49,11 @@ def checked_out_carts(events: DataFrame) -> DataFrame:
 
 
 def consolidate_carts(events: DataFrame) -> DataFrame:
-    """Final lines (quantity above 0) of every cart, numbered by when each line was created."""
+    """Final lines (quantity above 0) of every cart, numbered by when each line was created.
+
+    Numbering is a window per cart over its final lines, at most one per lot
+    of the cart's store; all event-level work before it is aggregation.
+    """
     lines = present_lines(events).where(F.col("quantity") > 0)
     line_no = F.row_number().over(Window.partitionBy("cart_id").orderBy("created_seq", "batch_id"))
     return lines.select(

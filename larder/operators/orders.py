@@ -137,6 +137,9 @@ def order_details(
     Lines need a known product; the lot is optional. Items are sorted by line
     id; an order without such lines has an empty array. The payment's own
     status is ``payment_record_status``, beside the order's ``payment_status``.
+    Nesting is the point of this report, so each order's lines are collected
+    into its row; lines are grouped by order id (a few per order), never by
+    product or store, so no hot product ends up in one array.
     """
     products = product.select("product_id", F.col("name").alias("product_name"))
     lots = stock_batch.select("batch_id", "batch_number", "expiry_date")
