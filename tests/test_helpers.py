@@ -1,14 +1,20 @@
-"""Ordered helpers against brute force, with tiny chunk widths so that carries across chunks are exercised."""
+"""Shared helpers against brute force: ordered helpers with tiny chunk widths (so carries across chunks
+are exercised), connected groups against union-find, and the radius search against a full distance check."""
 
 from __future__ import annotations
 
+import datetime as dt
+import math
 import random
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
 from larder.functions.graph import connected_groups
 from larder.functions.sequences import global_positions, match_by_rank, previous_value, prior_max, running_total
+from larder.operators.catalog import serviceable_warehouses
+from larder.sources.schemas import schema
 
 
 def _rows(seed: int, n: int = 120, keys: int = 4):
@@ -100,3 +106,48 @@ def test_connected_groups_match_union_find(spark):
         groups.setdefault(find(node), []).append(node)
     want = {n: min(members) for members in groups.values() for n in members}
     assert got == want
+
+
+def test_radius_search_matches_brute_force_worldwide(spark):
+    rnd = random.Random(21)
+    t0 = dt.datetime(2026, 1, 1)
+
+    def coord(lat, lon):
+        return Decimal(f"{lat:.8f}"), Decimal(f"{lon:.8f}")
+
+    # Made-up stores and shoppers spread over the globe, with some near the poles and the antimeridian.
+    centers = [(rnd.uniform(-80, 80), rnd.uniform(-180, 180)) for _ in range(12)] + [
+        (89.9, 10.0), (-89.5, -170.0), (10.0, 179.95), (-20.0, -179.9), (0.0, 0.0)
+    ]
+    stores = []
+    for i, (lat, lon) in enumerate(centers):
+        la, lo = coord(lat, lon)
+        radius = Decimal(f"{rnd.choice([1, 5, 50, 400, 2500]) + rnd.random():.2f}")
+        stores.append((i, f"S{i}", "x", "y", 1, la, lo, radius, True, "06:00:00", "23:59:59", None, None, t0, None))
+    points = []
+    for j in range(600):
+        lat, lon = centers[j % len(centers)]
+        lat = max(-90.0, min(90.0, lat + rnd.gauss(0, 4)))
+        lon = ((lon + rnd.gauss(0, 6) + 180) % 360) - 180
+        la, lo = coord(lat, lon)
+        points.append((1000 + j, f"P{j}", "p", "e", "a", la, lo, None, True, None, 0, Decimal("0.00"), t0, None))
+    got = {(r.customer_id, r.warehouse_id) for r in serviceable_warehouses(
+        spark.createDataFrame(points, schema("shopper")), spark.createDataFrame(stores, schema("warehouse"))
+    ).collect()}
+
+    def dist(a, b):
+        p1, p2 = math.radians(a[0]), math.radians(b[0])
+        c = math.cos(p1) * math.cos(p2) * math.cos(math.radians(b[1]) - math.radians(a[1])) + math.sin(p1) * math.sin(p2)
+        return 6371 * math.acos(max(-1.0, min(1.0, c)))
+
+    want, near_edge = set(), set()
+    for p in points:
+        for s in stores:
+            d = dist((float(p[5]), float(p[6])), (float(s[5]), float(s[6])))
+            if abs(d - float(s[7])) < 1e-6:
+                near_edge.add((p[0], s[0]))
+            elif d <= float(s[7]):
+                want.add((p[0], s[0]))
+    assert want - got == set()
+    assert got - want <= near_edge
+    assert len(want) > 100
