@@ -1,0 +1 @@
+"""Shared column rules, status handling, text, geometry, ordered helpers and connected groups."""

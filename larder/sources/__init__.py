@@ -1,0 +1 @@
+"""Declared schemas, checked reads, committed snapshots, raw ingest and JDBC reads."""

@@ -1,0 +1 @@
+"""Structured Streaming versions of the order, stock, rating and checkout jobs."""
