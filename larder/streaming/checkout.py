@@ -9,7 +9,8 @@ ever decided twice. State is kept small:
 - open carts as their consolidated lines (a line replays exactly like one
   ``add`` at its creation seq with its current quantity) and last seq;
 - remaining stock per lot, busy couriers, and order / line / alert counters;
-- ids of decided carts and of alerts raised, to stay quiet on repeats.
+- ids of decided carts and of alerts raised, to stay quiet on repeats, kept as
+  append-only logs with one part per micro-batch.
 
 Each batch decides its checked-out carts with the batch operators: validate
 against the starting lot snapshot, admit in arrival order against the
@@ -74,6 +75,20 @@ class StreamCheckout:
             return initial()
         return self.spark.read.schema(ddl).parquet(self.state_path(name, version))
 
+    def log_path(self, name: str) -> str:
+        return f"{self.root}/state/{name}"
+
+    def _read_log(self, name: str, before: int, ddl: str) -> DataFrame:
+        """Rows appended by micro-batches before ``before``; each batch writes only its own part."""
+        if before <= 0:
+            return self.spark.createDataFrame([], ddl)
+        return (
+            self.spark.read.schema(f"{ddl}, micro_batch long")
+            .parquet(self.log_path(name))
+            .where(F.col("micro_batch") < F.lit(before))
+            .drop("micro_batch")
+        )
+
     def _checkpoint(self, df: DataFrame) -> DataFrame:
         return df.checkpoint(eager=True)
 
@@ -87,8 +102,10 @@ class StreamCheckout:
 
         open_lines = self._read("open_lines", prev, LINE_DDL, empty(LINE_DDL))
         open_carts = self._read("open_carts", prev, "cart_id long, last_seq long", empty("cart_id long, last_seq long"))
-        decided = self._read("decided", prev, "cart_id long", empty("cart_id long"))
-        raised = self._read("raised", prev, "batch_id long, alert_type string", empty("batch_id long, alert_type string"))
+        # Decided carts and raised alerts only grow: each batch appends its own part instead of
+        # rewriting the whole set.
+        decided = self._read_log("decided", n, "cart_id long")
+        raised = self._read_log("raised", n, "batch_id long, alert_type string")
         busy = self._read("busy", prev, "partner_id long", empty("partner_id long"))
         stock = self._read(
             "stock", prev, "batch_id long, current_quantity int",
@@ -186,8 +203,6 @@ class StreamCheckout:
             "open_carts": open_carts.unionByName(events.groupBy("cart_id").agg(F.max("seq").alias("last_seq")))
             .groupBy("cart_id").agg(F.max("last_seq").alias("last_seq"))
             .join(closing, "cart_id", "left_anti"),
-            "decided": decided.unionByName(closing).distinct(),
-            "raised": raised.unionByName(alerts.select("batch_id", "alert_type")),
             "busy": busy.unionByName(
                 confirmed.where(F.col("delivery_partner_id").isNotNull()).select(
                     F.col("delivery_partner_id").alias("partner_id")
@@ -205,6 +220,10 @@ class StreamCheckout:
         }
         for name, df in state.items():
             df.write.mode("overwrite").parquet(self.state_path(name, n))
+        closing.write.mode("overwrite").parquet(f"{self.log_path('decided')}/micro_batch={n}")
+        alerts.select("batch_id", "alert_type").write.mode("overwrite").parquet(
+            f"{self.log_path('raised')}/micro_batch={n}"
+        )
 
 
 def start_checkout(
