@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from larder.llm.near_text import near_duplicates
 from larder.llm.packing import pack, token_lengths
 from larder.llm.token_files import read_token_files, write_token_files
 
@@ -30,3 +31,8 @@ def document_token_files(spark: SparkSession, folder: str) -> DataFrame:
     """Write all documents as token files and list them as read back: doc_id, start, n_tokens, ids_crc32."""
     files = write_token_files(_table(spark, folder, "documents"), _tokenizer(BYTE_LEVEL_BPE))
     return read_token_files(files).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Component and shingle count of every document: see ``near_text.near_duplicates``."""
+    return near_duplicates(_table(spark, folder, "documents"))

@@ -1,23 +1,12 @@
-"""Byte-pair encoding inside tasks: every distinct word of a task is encoded once and looked up after that."""
+"""Byte-level byte-pair encoding inside tasks."""
 
 from __future__ import annotations
 
 import json
-import re
 
 import numpy as np
 
-# A space after white space that no word follows: only there may the split pattern of a
-# byte-level BPE keep both sides of a space together.
-_JOINED_SPACE = re.compile(r"\s (?!\S)")
-
-
-class _Codes(dict):
-    """Numbers words in the order they are first seen."""
-
-    def __missing__(self, word):
-        self[word] = n = len(self)
-        return n
+SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 
 def read_tokenizer(path: str) -> str:
@@ -26,87 +15,38 @@ def read_tokenizer(path: str) -> str:
         return f.read()
 
 
+def byte_letters() -> dict[str, int]:
+    """The letter that byte-level files write for each byte: printable Latin-1 as it is, the rest from U+0100 on."""
+    plain = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    other = [b for b in range(256) if b not in plain]
+    return {chr(b): b for b in plain} | {chr(0x100 + i): b for i, b in enumerate(other)}
+
+
 class ByteLevelEncoder:
-    """Encodes texts as the tokenizers library does with a byte-level BPE file.
+    """Encodes texts with a byte-level BPE file of the tokenizers library.
 
-    A byte-level BPE never merges across the pieces its split pattern cuts a
-    text into, and that pattern cuts before every space that a word follows.
-    So the ids of a text are those of its words, each with the space before it.
-    Words repeat a lot: each goes through the tokenizers library when it is
-    first seen. The table of words starts afresh beyond ``max_words``.
+    The ids are those that library gives without special tokens added, names of
+    special tokens in a text included. The merges run in tiktoken, which takes
+    a fifth of the time for the same ids.
     """
 
-    def __init__(self, tokenizer_json: str, max_words: int = 500_000):
-        from tokenizers import Tokenizer
+    def __init__(self, tokenizer_json: str):
+        import tiktoken
 
         spec = json.loads(tokenizer_json)
         split = spec["pre_tokenizer"] or {}
         if spec["normalizer"] or split.get("type") != "ByteLevel" or split["add_prefix_space"] or not split["use_regex"]:
             raise ValueError("not a plain byte-level BPE file")
-        self._tokenizer = Tokenizer.from_str(tokenizer_json)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        added = [re.escape(t["content"]) for t in spec["added_tokens"]]
-        self._whole = re.compile("|".join([_JOINED_SPACE.pattern, *added])).search
-        self.n_ids = self._tokenizer.get_vocab_size(with_added_tokens=True)
-        self._spaced = np.zeros(self.n_ids, bool)
-        for piece, i in self._tokenizer.get_vocab(with_added_tokens=False).items():
-            self._spaced[i] = piece[0] == "\u0120"  # how these files write a space
-        self._max = max_words
-        self._reset()
-
-    def _reset(self) -> None:
-        self._codes = _Codes()
-        self._ids = np.zeros(0, np.int32)
-        self._first = np.zeros(0, np.int64)
-        self._length = np.zeros(0, np.int64)
-
-    def _learn(self) -> None:
-        """Encode the words met since the last call; word n has ``_length[n]`` ids from ``_first[n]`` on."""
-        known = len(self._first)
-        if len(self._codes) == known:
-            return
-        # A text's first word has no space before it and is told apart by one behind it.
-        words = [w[:-1] if w[-1:] == " " else " " + w for w in list(self._codes)[known:]]
-        # Words that start with a space and don't end in white space can go as one text:
-        # only their first ids stand for a piece with a space in front.
-        plain = [i for i, w in enumerate(words) if w[:1] == " " and not w[-1].isspace()]
-        other = sorted(set(range(len(words))).difference(plain))
-        runs = ["".join([words[i] for i in plain[k : k + 2048]]) for k in range(0, len(plain), 2048)]
-        together = self._tokenizer.encode_batch_fast(runs, add_special_tokens=False)
-        alone = [e.ids for e in self._tokenizer.encode_batch_fast([words[i] for i in other], add_special_tokens=False)]
-        ids = np.concatenate([np.array(x, np.int32) for x in [*(e.ids for e in together), *alone]])
-        spaced = np.flatnonzero(self._spaced[ids[: len(ids) - sum(map(len, alone))]])
-        alone_length = np.fromiter(map(len, alone), np.int64, len(alone))
-        first, length = np.zeros((2, len(words)), np.int64)
-        first[plain] = spaced
-        length[plain] = np.diff(spaced, append=len(ids) - alone_length.sum())
-        first[other] = len(ids) - alone_length[::-1].cumsum()[::-1]
-        length[other] = alone_length
-        self._first = np.concatenate([self._first, first + len(self._ids)])
-        self._length = np.concatenate([self._length, length])
-        self._ids = np.concatenate([self._ids, ids])
+        vocabulary, letters = spec["model"]["vocab"], byte_letters()
+        merged = ("".join(m if isinstance(m, list) else m.split(" ")) for m in spec["model"]["merges"])
+        # Merges go by rank, which is the place in this list; an id may be any number.
+        pieces = list(dict.fromkeys([*letters, *merged]))
+        ranks = {bytes(letters[c] for c in piece): rank for rank, piece in enumerate(pieces)}
+        special = {t["content"]: len(pieces) + i for i, t in enumerate(spec["added_tokens"])}
+        self._ids = np.array([vocabulary[p] for p in pieces] + [t["id"] for t in spec["added_tokens"]], np.int32)
+        self._encode = tiktoken.Encoding("file", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special).encode_to_numpy
+        self.n_ids = int(self._ids.max()) + 1
 
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
         """One int32 array of ids per text; a null text has none."""
-        if len(self._codes) > self._max:
-            self._reset()
-        look_up = self._codes.__getitem__
-        coded: list[np.ndarray | None] = []
-        for text in texts:
-            if text and self._whole(text):
-                coded.append(None)
-                continue
-            words = (text or "").split(" ")
-            words[0] += " "
-            coded.append(np.fromiter(map(look_up, words), np.int64, len(words)))
-        self._learn()
-        out = []
-        for text, codes in zip(texts, coded):
-            if codes is None:
-                out.append(np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, np.int32))
-                continue
-            first, lengths = self._first[codes], self._length[codes]
-            ends = np.cumsum(lengths)
-            out.append(self._ids[np.arange(ends[-1]) + np.repeat(first - ends + lengths, lengths)])
-        return out
+        return [self._ids[self._encode(text or "", allowed_special="all")] for text in texts]
