@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from larder.llm.near_text import near_duplicates
 from larder.llm.packing import pack, token_lengths
+from larder.llm.quality_rules import judge, measure
 from larder.llm.token_files import read_token_files, write_token_files
 
 BYTE_LEVEL_BPE = "byte_bpe_50k.json"
@@ -36,3 +37,9 @@ def document_token_files(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Component and shingle count of every document: see ``near_text.near_duplicates``."""
     return near_duplicates(_table(spark, folder, "documents"))
+
+
+def judge_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts and verdict of the quality rules for every document: see ``quality_rules.judge``."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text", "lang", "source")
+    return judge(measure(docs).drop("text"))
