@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from larder.llm.near_text import near_duplicates
 from larder.llm.packing import pack, token_lengths
+from larder.llm.quality_model import fit, held_out, score
 from larder.llm.quality_rules import judge, measure
 from larder.llm.token_files import read_token_files, write_token_files
 
@@ -43,3 +44,10 @@ def judge_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Counts and verdict of the quality rules for every document: see ``quality_rules.judge``."""
     docs = _table(spark, folder, "documents").select("doc_id", "text", "lang", "source")
     return judge(measure(docs).drop("text"))
+
+
+def score_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Learned quality of every document: doc_id, held_out, score and predicted (1 from a score of 0.5 on)."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    scored = score(docs, fit(docs, _table(spark, folder, "labels")))
+    return scored.select("doc_id", held_out("doc_id").alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
