@@ -10,12 +10,12 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from larder.functions.graph import connected_groups
+from larder.llm.candidates import block_count, candidate_groups, facing_blocks, joined_components, lowest_reached
 from larder.sources.staging import staged
 
 SLICE = 512  # documents hashed at a time
 MAX_WORDS = 500_000  # word hashes a task remembers
-BLOCK_DOCS = 1024  # documents of a group that one task compares with as many others
+BLOCK_DOCS = 512  # documents of a group that one task compares with as many others
 BLOCK_SHINGLES = 2_000_000
 COLUMNS = 2048  # shingles compared in one matrix product
 _MIX = np.uint64(0x9E3779B97F4A7C17)
@@ -165,17 +165,9 @@ def _compare(percent: int):
         one, other = rows["one"][0], rows["other"][0]
         left, right = np.flatnonzero(block == one), np.flatnonzero(block == other)
         if not len(left) or not len(right):
-            return pa.table({"id": pa.array([], pa.int64()), "to": pa.array([], pa.int64())})
+            return pa.table({"id": ids[:0], "to": ids[:0]})
         i, j = _links(sets, left, right, percent)
-        i, j = left[i], right[j]
-        lowest = ids.copy()
-        while True:
-            new = lowest.copy()
-            np.minimum.at(new, i, lowest[j])
-            np.minimum.at(new, j, lowest[i])
-            if (new == lowest).all():
-                break
-            lowest = new
+        lowest = lowest_reached(ids, left[i], right[j])
         moved = lowest < ids
         return pa.table({"id": ids[moved], "to": lowest[moved]})
 
@@ -211,28 +203,12 @@ def near_duplicates(
         "classes",
     )
     keys = classes.select("id", F.explode("keys").alias("key"))
-    shared = keys.groupBy("key").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select("key")
-
-    def keep(df: DataFrame) -> DataFrame:
-        return staged(df, "near-text")
-
-    groups = connected_groups(keys.join(shared, "key"), "id", "key", keep)
+    groups = candidate_groups(keys, "text-groups")
     sized = groups.join(classes.select("id", "n_shingles"), "id")
-    blocks = sized.groupBy("group").agg(
-        F.greatest(F.ceil(F.count(F.lit(1)) / BLOCK_DOCS), F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES)).cast("int").alias("blocks")
-    )
-    members = groups.join(blocks, "group")
-    full = _full_sets(rows.join(members, "id").select("id", "text", "group", "blocks"), width)
-    block = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
-    # Each block meets every other and itself: (block, k) and (k, block) are the same comparison.
-    faced = full.withColumn("block", block).withColumn("_k", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    pairs = faced.select(
-        "id", "group", "block", "shingles", F.least("block", "_k").alias("one"), F.greatest("block", "_k").alias("other")
-    )
-    links = pairs.groupBy("group", "one", "other").applyInArrow(_compare(percent), "id bigint, to bigint")
-    links = keep(links)
-    edges = links.unionByName(links.select(F.col("to").alias("id"), "to"))
-    linked = connected_groups(edges, "id", "to", keep)
+    blocks = block_count(sized, F.count(F.lit(1)) / BLOCK_DOCS, F.sum("n_shingles") / BLOCK_SHINGLES)
+    full = _full_sets(rows.join(groups.join(blocks, "group"), "id").select("id", "text", "group", "blocks"), width)
+    found = facing_blocks(full).groupBy("group", "one", "other").applyInArrow(_compare(percent), "id bigint, to bigint")
+    linked = joined_components(staged(found, "text-links"), "text-components")
     known = classes.join(linked, "id", "left").where("copies > 1 or group is not null")
     found = known.select(F.col("set_a").alias("_a"), F.col("set_b").alias("_b"), F.coalesce("group", "id").alias("_component"))
     component = F.when(F.col("id").isNotNull(), F.coalesce("_component", "id"))

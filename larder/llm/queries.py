@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.llm.near_text import near_duplicates
+from larder.llm.near_vectors import near_vectors
 from larder.llm.packing import pack, token_lengths
 from larder.llm.quality_model import fit, held_out, score
 from larder.llm.quality_rules import judge, measure
@@ -51,3 +52,8 @@ def score_documents(spark: SparkSession, folder: str) -> DataFrame:
     docs = _table(spark, folder, "documents").select("doc_id", "text")
     scored = score(docs, fit(docs, _table(spark, folder, "labels")))
     return scored.select("doc_id", held_out("doc_id").alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Link count and component of every vector: see ``near_vectors.near_vectors``."""
+    return near_vectors(_table(spark, folder, "embeddings"))
