@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from larder.llm.candidates import block_count, candidate_groups, facing_blocks, joined_components, lowest_reached
 from larder.sources.staging import staged
 
-BLOCK = 1024  # vectors of a group that one task compares with as many others
+BLOCK = 512  # vectors of a group that one task compares with as many others
 SLICE = 1024  # vectors hashed at a time
 
 # At a cosine of 0.98 two unit vectors lie 0.2 apart and share a cell of width 2 under one random

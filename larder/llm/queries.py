@@ -12,9 +12,11 @@ from larder.llm.near_vectors import near_vectors
 from larder.llm.packing import pack, token_lengths
 from larder.llm.quality_model import fit, held_out, score
 from larder.llm.quality_rules import judge, measure
+from larder.llm.sharding import assign_shards, build_directory
 from larder.llm.token_files import read_token_files, write_token_files
 
 BYTE_LEVEL_BPE = "byte_bpe_50k.json"
+SHARD_BYTES = 32 << 20
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -57,3 +59,10 @@ def score_documents(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """Link count and component of every vector: see ``near_vectors.near_vectors``."""
     return near_vectors(_table(spark, folder, "embeddings"))
+
+
+def shard_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The shard of every document, none over 32 MiB of text: see ``sharding.build_directory``."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    sized = docs.select("*", F.octet_length("text").alias("n_bytes"))
+    return assign_shards(sized, build_directory(docs, SHARD_BYTES)).drop("text")
