@@ -27,8 +27,9 @@ def connected_groups(
     are aggregations and equi-joins, so a key shared by a third of all nodes is
     still combined map-side. Returns (node, group).
     """
-    m = checkpoint(members.select(node, key).where(F.col(key).isNotNull()).distinct())
-    labels = members.select(node).distinct().withColumn("_label", F.col(node))
+    every = checkpoint(members.select(node, key).distinct())
+    m = every.where(F.col(key).isNotNull())
+    labels = every.select(node).distinct().withColumn("_label", F.col(node))
     while True:
         key_min = m.join(labels, node).groupBy(key).agg(F.min("_label").alias("_key_label"))
         found = m.join(key_min, key).groupBy(node).agg(F.min("_key_label").alias("_found"))
