@@ -86,11 +86,11 @@ class Matcher:
             norm = math.sqrt(sum(w * w for w in weights.values()))
             weights = {term: w / norm for term, w in weights.items()}
             self._templates.append((name, weights))
-            # A text that has only the lightest terms can't reach the cosine: it needs one of the others.
-            light = 0.0
-            for term in sorted(weights, key=lambda t: (weights[t], t)):
-                light += weights[term] ** 2
-                if light >= least**2:
+            # The shortest terms, which other texts hold too, can't reach the cosine alone: a match needs one of the rest.
+            reached = 0.0
+            for term in sorted(weights, key=lambda t: (len(t), t)):
+                reached += weights[term] ** 2
+                if reached >= least**2:
                     needed.add(term)
         self._needed = re.compile(rf"(?<![^\W_])(?:{'|'.join(sorted(needed, key=len, reverse=True))})(?![^\W_])").search
 
