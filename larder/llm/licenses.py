@@ -61,6 +61,7 @@ TEMPLATES: dict[str, list[str]] = {
 
 LICENSE_FILE = r"(?i)^(licen[cs]e|copying|unlicense|notice)([.\-_].*)?$"
 
+_EVERYDAY = set("a all and any are as at by do either except file for free from in is it may not of or person that the this to under use with work you".split())
 _TERMS = re.compile(r"[^\W_]+")
 _SENTENCES = re.compile(r"(?<=[.;!?])\s+|\n")
 _PARAGRAPHS = re.compile(r"\n\s*\n")
@@ -86,9 +87,9 @@ class Matcher:
             norm = math.sqrt(sum(w * w for w in weights.values()))
             weights = {term: w / norm for term, w in weights.items()}
             self._templates.append((name, weights))
-            # The shortest terms, which other texts hold too, can't reach the cosine alone: a match needs one of the rest.
+            # Everyday and short words can't reach the cosine alone: a match needs one of the other terms.
             reached = 0.0
-            for term in sorted(weights, key=lambda t: (len(t), t)):
+            for term in sorted(weights, key=lambda t: (t not in _EVERYDAY, len(t), t)):
                 reached += weights[term] ** 2
                 if reached >= least**2:
                     needed.add(term)
