@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from larder.llm.main_text import extract_main_text
 from larder.llm.near_text import near_duplicates
 from larder.llm.near_vectors import near_vectors
 from larder.llm.packing import pack, token_lengths
@@ -66,3 +67,9 @@ def shard_documents(spark: SparkSession, folder: str) -> DataFrame:
     docs = _table(spark, folder, "documents").select("doc_id", "text")
     sized = docs.select("*", F.octet_length("text").alias("n_bytes"))
     return assign_shards(sized, build_directory(docs, SHARD_BYTES)).drop("text")
+
+
+def main_text_of_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page: page_id, url, text and n_chars; see ``main_text.extract_main_text``."""
+    pages = _table(spark, folder, "pages").select("page_id", "url", "html")
+    return extract_main_text(pages).select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"))
