@@ -15,8 +15,10 @@ from larder.llm.quality_model import fit, held_out, score
 from larder.llm.quality_rules import judge, measure
 from larder.llm.sharding import assign_shards, build_directory
 from larder.llm.token_files import read_token_files, write_token_files
+from larder.llm.word_table import decode, encode_documents
 
 BYTE_LEVEL_BPE = "byte_bpe_50k.json"
+WORD_BPE = "word_bpe_49k.json"
 SHARD_BYTES = 32 << 20
 
 
@@ -24,18 +26,19 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
-def _tokenizer(name: str) -> str:
+def tokenizer_path(name: str) -> str:
+    """A public tokenizer's file in the folder that TOKENIZER_DIR names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def pack_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's place in length-bucketed training batches: see ``packing.pack``."""
-    return pack(token_lengths(_table(spark, folder, "documents"), _tokenizer(BYTE_LEVEL_BPE)))
+    return pack(token_lengths(_table(spark, folder, "documents"), tokenizer_path(BYTE_LEVEL_BPE)))
 
 
 def document_token_files(spark: SparkSession, folder: str) -> DataFrame:
     """Write all documents as token files and list them as read back: doc_id, start, n_tokens, ids_crc32."""
-    files = write_token_files(_table(spark, folder, "documents"), _tokenizer(BYTE_LEVEL_BPE))
+    files = write_token_files(_table(spark, folder, "documents"), tokenizer_path(BYTE_LEVEL_BPE))
     return read_token_files(files).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
@@ -73,3 +76,15 @@ def main_text_of_pages(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every page: page_id, url, text and n_chars; see ``main_text.extract_main_text``."""
     pages = _table(spark, folder, "pages").select("page_id", "url", "html")
     return extract_main_text(pages).select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"))
+
+
+def document_round_trips(spark: SparkSession, folder: str) -> DataFrame:
+    """Encode all documents by their distinct words and decode them again: token counts and digests of ids and text."""
+    tokenizer = tokenizer_path(WORD_BPE)
+    encoded = encode_documents(_table(spark, folder, "documents"), tokenizer)
+    return encoded.select(
+        "doc_id",
+        F.size("tokens").cast("bigint").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("tokens").cast("array<string>"), " ").cast("binary"), 256).alias("ids_sha256"),
+        F.sha2(decode(F.col("tokens"), tokenizer).cast("binary"), 256).alias("decoded_sha256"),
+    )
