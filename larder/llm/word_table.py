@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import json
 import re
+import unicodedata
 import zlib
 from collections.abc import Iterator
 
@@ -31,8 +32,9 @@ KNOWN_WORDS = 1_000_000  # encoded words that a task remembers
 RUN = 2048  # words encoded in one call
 PARTS = 4096  # at most so many tasks encode words
 
-# Signs beyond the basic plane are still being added, and not every library knows the same ones as letters.
-_LATE = re.compile("[\U00010000-\U0010ffff]")
+# Outside these old blocks new letters are still being added, and not every library knows the same ones.
+_LATE = re.compile("[^\0-\u052f\u1e00-\u2bff\u3000-\u9fff]")
+_NORMALIZER = [("NFC", None), ("Replace", " "), ("Lowercase", None)]
 
 _ROW = "stretch bigint, part int, ids array<bigint>, counts array<int>, numbers binary, words binary"
 
@@ -61,6 +63,7 @@ class WordSplitter:
             or steps[1]["add_prefix_space"]
             or steps[1]["use_regex"]
             or not spec["model"]["end_of_word_suffix"]
+            or [(s["type"], s.get("content")) for s in spec["normalizer"]["normalizers"]] != _NORMALIZER
         ):
             raise ValueError("not a word-level BPE file")
         tokenizer = Tokenizer.from_str(tokenizer_json)
@@ -70,10 +73,11 @@ class WordSplitter:
         self._special = re.compile(f"({'|'.join(special)})") if special else None
 
     def _words(self, text: str) -> list[str]:
-        text = self._normalize(text)
-        if _LATE.search(text):
+        if not text.isascii() and _LATE.search(text):
+            text = self._normalize(text)
             return [text[a:b] for _, (a, b) in self._cut(text)]
-        return self._find(text)
+        # The file's normaliser lowers sign by sign, without the special form of a sigma that ends a word.
+        return self._find(unicodedata.normalize("NFC", text).replace("\u03a3", "\u03c3").lower())
 
     def words(self, text: str | None) -> list[str]:
         """The words of a text in order. Names of special tokens are cut out first and start with a space."""
@@ -133,8 +137,13 @@ def _split(spec, parts: int):
         table, ids, numbers = _Numbers(), [], []
 
         def rows() -> pa.RecordBatch:
-            out = [{"stretch": stretch, "ids": ids, "counts": list(map(len, numbers)), "numbers": _pack(np.concatenate(numbers))}]
+            places = np.concatenate(numbers)
+            often = np.argsort(-np.bincount(places, minlength=len(table)), kind="stable")  # small numbers for frequent words
+            number = np.zeros(len(table), np.uint32)
+            number[often] = np.arange(len(table))
+            out = [{"stretch": stretch, "ids": ids, "counts": list(map(len, numbers)), "numbers": _pack(number[places])}]
             words = list(table)
+            words = [words[i] for i in often]
             part = np.fromiter((zlib.crc32(w.encode()) % parts for w in words), np.int64, len(words))
             order = np.argsort(part, kind="stable")
             for at in np.split(order, np.flatnonzero(np.diff(part[order])) + 1):
