@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from larder.sources.staging import staged
+
 DEFAULT_WIDTH = 1 << 16
 
 
@@ -21,8 +23,7 @@ def _keys(key: str | list[str]) -> list[str]:
 
 
 def _chunk(order: str, width: int):
-    # Never NULL, so the optimizer infers no extra filter for it: both branches that read the
-    # rows stay identical and Spark computes their shared scan and shuffle once.
+    # Never NULL: a row without an ordering value still belongs to a chunk of its key.
     return F.coalesce(F.floor(F.col(order) / F.lit(width)), F.lit(0))
 
 
@@ -33,12 +34,15 @@ def running_total(
     value: Column | str,
     name: str,
     width: int = DEFAULT_WIDTH,
+    per_key: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``name`` = sum of ``value`` over rows of the same key with ``order`` <= this row's.
 
     ``order`` must be an integral column, unique within a key. The result is
     exact; only the per-chunk totals (one row per key and chunk) are windowed
-    per key.
+    per key. ``per_key`` holds one row per key: its other columns are added, and
+    rows of keys that it lacks are left out. It meets the chunk totals, not the
+    rows, so a hot key's rows are never brought together for it.
     """
     keys = _keys(key)
     val = F.col(value) if isinstance(value, str) else value
@@ -48,6 +52,8 @@ def running_total(
     offsets = totals.select(
         *keys, "_rt_chunk", F.coalesce(F.sum("_rt_chunk_total").over(before), F.lit(0)).alias("_rt_before")
     )
+    if per_key is not None:
+        offsets = offsets.join(per_key, keys)
     within = Window.partitionBy(*keys, "_rt_chunk").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
     return (
         d.join(offsets, [*keys, "_rt_chunk"])
@@ -97,9 +103,10 @@ def global_positions(df: DataFrame, order: list, name: str, partitions: int | No
 
     ``order`` must be a total order (end it with a unique column). Rows are
     range-partitioned and sorted on ``order``; each row's id encodes its
-    partition and its place inside it. Partition sizes (one row per partition)
-    are prefix-summed and broadcast back. Both branches read the same range
-    exchange, which Spark computes once.
+    partition and its place inside it. The rows are written with their ids
+    before they are counted, because a second pass over the range exchange may
+    draw other bounds. Partition sizes (one row per partition) are prefix-summed
+    and broadcast back.
     """
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     low_bits = (1 << 33) - 1
@@ -109,6 +116,9 @@ def global_positions(df: DataFrame, order: list, name: str, partitions: int | No
         .withColumn("_gp_id", F.monotonically_increasing_id())
         .withColumn("_gp_part", F.shiftright(F.col("_gp_id"), 33))
     )
+    if n == 1:
+        return s.withColumn(name, F.col("_gp_id") + 1).drop("_gp_id", "_gp_part")
+    s = staged(s, "positions")
     sizes = s.groupBy("_gp_part").agg(F.count(F.lit(1)).alias("_gp_size"))
     every = Window.orderBy("_gp_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_gp_part", F.coalesce(F.sum("_gp_size").over(every), F.lit(0)).alias("_gp_offset"))

@@ -335,8 +335,8 @@ def confirm_orders(new_orders: DataFrame, courier: DataFrame) -> DataFrame:
 
 def sale_changes(new_lines: DataFrame, stock_batch: DataFrame) -> DataFrame:
     """Sale ledger rows for newly written lines, per lot in line order from its current quantity."""
-    l = new_lines.join(stock_batch.select("batch_id", "current_quantity", "reorder_level"), "batch_id")
-    l = running_total(l, "batch_id", "order_item_id", "quantity", "_sold")
+    lots = stock_batch.select("batch_id", "current_quantity", "reorder_level")
+    l = running_total(new_lines, "batch_id", "order_item_id", "quantity", "_sold", per_key=lots)
     after = F.col("current_quantity").cast("bigint") - F.col("_sold")
     return l.select(
         "order_item_id",

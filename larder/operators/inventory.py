@@ -60,12 +60,20 @@ def stock_status_counts(summary: DataFrame) -> DataFrame:
 
 
 def batch_details(
-    stock_batch: DataFrame, product: DataFrame, warehouse: DataFrame, as_of: dt.date, include_expired: bool = True
+    stock_batch: DataFrame,
+    product: DataFrame,
+    warehouse: DataFrame,
+    as_of: dt.date,
+    include_expired: bool = True,
+    warehouse_id: int | None = None,
 ) -> DataFrame:
     """Every known lot with names and Expired / Expiring Soon / Out of Stock / Low Stock / OK, by expiry.
 
     ``include_expired=False`` is the expiry timeline: lots expiring on or after ``as_of``.
+    ``warehouse_id`` narrows the list to one store.
     """
+    if warehouse_id is not None:
+        stock_batch = stock_batch.where(F.col("warehouse_id") == warehouse_id)
     lots = stock_batch if include_expired else stock_batch.where(F.col("expiry_date") >= F.lit(as_of))
     return (
         _names(lots, product, warehouse)
@@ -116,10 +124,9 @@ def sale_ledger(lines: DataFrame, stock_batch: DataFrame) -> DataFrame:
     Lines of a lot are taken by ascending line id; quantities are used as
     stored, so each row starts where the previous one ended.
     """
-    l = lines.select("order_item_id", "order_id", "batch_id", "quantity", "created_at").join(
-        stock_batch.select("batch_id", "initial_quantity"), "batch_id"
-    )
-    l = running_total(l, "batch_id", "order_item_id", "quantity", "_sold_through")
+    l = lines.select("order_item_id", "order_id", "batch_id", "quantity", "created_at")
+    lots = stock_batch.select("batch_id", "initial_quantity")
+    l = running_total(l, "batch_id", "order_item_id", "quantity", "_sold_through", per_key=lots)
     new_q = F.col("initial_quantity").cast("bigint") - F.col("_sold_through")
     return l.select(
         "order_item_id",
@@ -144,8 +151,7 @@ def replenish_stock(stock_movement: DataFrame, stock_batch: DataFrame) -> DataFr
         (F.col("status") == "COMMITTED") & (F.col("transaction_type") == "Stock In")
     ).select("movement_id", "batch_id", "seq", "quantity_change", "event_time")
     lots = stock_batch.select("batch_id", "current_quantity")
-    known = receipts.join(lots, "batch_id")
-    known = running_total(known, "batch_id", "seq", "quantity_change", "_in_through")
+    known = running_total(receipts, "batch_id", "seq", "quantity_change", "_in_through", per_key=lots)
     new_q = F.col("current_quantity").cast("bigint") + F.col("_in_through")
     accepted = known.select(
         "movement_id",
@@ -207,9 +213,16 @@ def opening_ledger(stock_batch: DataFrame, now: dt.datetime) -> DataFrame:
 
 
 def stock_ledger_view(
-    stock_movement: DataFrame, stock_batch: DataFrame, product: DataFrame, warehouse: DataFrame, n: int = 100
+    stock_movement: DataFrame,
+    stock_batch: DataFrame,
+    product: DataFrame,
+    warehouse: DataFrame,
+    n: int = 100,
+    batch_id: int | None = None,
 ) -> DataFrame:
-    """The ``n`` newest movements on known lots with names and the signed change as text."""
+    """The ``n`` newest movements on known lots, or on one lot, with names and the signed change as text."""
+    if batch_id is not None:
+        stock_movement = stock_movement.where(F.col("batch_id") == batch_id)
     lots = stock_batch.select("batch_id", "product_id", "warehouse_id")
     m = _names(stock_movement.join(lots, "batch_id"), product, warehouse)
     top = m.orderBy(F.desc("event_time"), F.desc("movement_id")).limit(n)
@@ -229,11 +242,10 @@ def stock_ledger_view(
 
 def replay_movements(stock_movement: DataFrame, stock_batch: DataFrame) -> DataFrame:
     """Audit trail per lot from its initial quantity: COMMITTED moves the balance, others log before = after."""
-    m = stock_movement.select("movement_id", "batch_id", "seq", "status", "quantity_change").join(
-        stock_batch.select("batch_id", "initial_quantity", "reorder_level"), "batch_id"
-    )
+    m = stock_movement.select("movement_id", "batch_id", "seq", "status", "quantity_change")
+    lots = stock_batch.select("batch_id", "initial_quantity", "reorder_level")
     moved = F.when(F.col("status") == "COMMITTED", F.col("quantity_change")).otherwise(F.lit(0))
-    m = running_total(m.withColumn("_moved", moved), "batch_id", "seq", "_moved", "_through")
+    m = running_total(m.withColumn("_moved", moved), "batch_id", "seq", "_moved", "_through", per_key=lots)
     after = F.col("initial_quantity").cast("bigint") + F.col("_through")
     return m.select(
         "movement_id",

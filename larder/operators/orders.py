@@ -24,8 +24,13 @@ def _with_courier(orders: DataFrame, courier: DataFrame) -> DataFrame:
     return orders.join(couriers, "delivery_partner_id", "left")
 
 
-def order_history(orders: DataFrame, shopper: DataFrame, warehouse: DataFrame, courier: DataFrame) -> DataFrame:
-    """Orders with statuses, amount, times, shopper, store and courier names and payment method; newest first."""
+def order_history(
+    orders: DataFrame, shopper: DataFrame, warehouse: DataFrame, courier: DataFrame, customer_id: int | None = None
+) -> DataFrame:
+    """Orders, of all shoppers or of one, with statuses, amount, times, shopper, store and courier names and
+    payment method; newest first."""
+    if customer_id is not None:
+        orders = orders.where(F.col("customer_id") == customer_id)
     o = _with_courier(_named_orders(orders, shopper, warehouse), courier)
     return o.select(
         "order_id",

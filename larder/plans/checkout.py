@@ -13,8 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.operators import alerts as alert_ops
+from larder.operators import catalog as catalog_ops
 from larder.operators import checkout as ops
 from larder.operators import inventory as inventory_ops
+from larder.operators import lifecycle as lifecycle_ops
 from larder.session import checkpoint_dir
 from larder.functions.sequences import append_with_ids
 from larder.sources.load import Tables
@@ -89,6 +91,9 @@ FROM j GROUP BY cart_id
 """
 
 
+APPENDED = ("payment", "stock_ledger")
+
+
 def _checkpointer(spark: SparkSession):
     checkpoint_dir(spark)
     return lambda df: df.checkpoint(eager=True)
@@ -164,7 +169,7 @@ class Checkout:
         )
 
     def changed_tables(self, now: dt.datetime) -> dict[str, DataFrame]:
-        """Every table the checkout changes, as full new versions (appends included)."""
+        """Every table the checkout changes: full new versions, but for ``APPENDED`` tables the new rows alone."""
         t = self.t
         orders_in = t.rows("order_header")
         new = self.new_orders().join(self.prices(), "cart_id").join(
@@ -198,6 +203,7 @@ class Checkout:
         new_lines = self.checkpoint(new_lines)
         lots_in = t.rows("stock_batch")
         lots = inventory_ops.deduct_stock(lots_in, new_lines)
+        stock = catalog_ops.rebuild_inventory(lots_in, t.rows("stock_movement"))
         sales = ops.sale_changes(new_lines, lots_in)
         ledger = sales.select(
             "batch_id",
@@ -226,12 +232,13 @@ class Checkout:
             "alert_id",
             [F.asc("batch_id"), F.asc("alert_type")],
         ).select(*alerts_in.columns)
-        couriers = _mark_busy(t.rows("courier"), new.where(F.col("delivery_partner_id").isNotNull()))
+        couriers = lifecycle_ops.mark_busy(t.rows("courier"), new.select(F.col("delivery_partner_id").alias("partner_id")))
         return {
             "order_header": orders_in.unionByName(header_rows),
             "order_line": t.rows("order_line").unionByName(new_lines),
             "payment": pay,
             "stock_batch": lots,
+            "inventory": inventory_ops.deduct_inventory(stock, new_lines, lots_in),
             "stock_ledger": ledger,
             "inventory_alert": alerts_in.unionByName(raised),
             "courier": couriers,
@@ -270,14 +277,6 @@ def _order_column(name: str, dtype: str):
     return F.lit(None).cast(dtype).alias(name)
 
 
-def _mark_busy(courier: DataFrame, assigned: DataFrame) -> DataFrame:
-    busy = assigned.select(F.col("delivery_partner_id").alias("partner_id")).distinct().withColumn("_busy", F.lit(True))
-    return courier.join(busy, "partner_id", "left").withColumn(
-        "availability_status",
-        F.when(F.col("_busy"), F.lit("Busy")).otherwise(F.col("availability_status")),
-    ).drop("_busy")
-
-
 def consolidate_carts(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.consolidate_carts(Tables(spark, data_dir).rows("cart_event"))
 
@@ -315,4 +314,6 @@ def checkout_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 def checkout_orders_into(spark: SparkSession, data_dir: str, target: str, now: dt.datetime | None = None) -> str:
     """Run the whole checkout and publish all changed tables as one snapshot; returns its version."""
     c = Checkout(spark, data_dir)
-    return SnapshotStore(spark, target).commit(c.changed_tables(now or dt.datetime.combine(AS_OF, dt.time())))
+    return SnapshotStore(spark, target).commit(
+        c.changed_tables(now or dt.datetime.combine(AS_OF, dt.time())), appended=APPENDED
+    )

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from larder.operators import catalog as catalog_ops
 from larder.operators import inventory as ops
@@ -217,12 +218,13 @@ def replenish_stock_into(spark: SparkSession, data_dir: str, target: str) -> str
     receipts = ops.replenish_stock(movements, t.rows("stock_batch", "current_quantity"))
     changed = ops.apply_receipts(t.rows("stock_batch"), receipts, movements)
     changed["inventory"] = catalog_ops.rebuild_inventory(changed["stock_batch"], movements)
-    return SnapshotStore(spark, target).commit(changed)
+    return SnapshotStore(spark, target).commit(changed, appended=("stock_ledger", "rejected_receipts"))
 
 
 def sale_ledger_into(spark: SparkSession, data_dir: str, target: str) -> str:
-    """Publish the Sale ledger rows as the stock ledger table."""
-    return SnapshotStore(spark, target).commit({"stock_ledger": sale_ledger(spark, data_dir)})
+    """Append the Sale ledger rows to the stock ledger table."""
+    rows = sale_ledger(spark, data_dir).drop("order_item_id").withColumn("performed_by", F.lit(None).cast("string"))
+    return SnapshotStore(spark, target).commit({"stock_ledger": rows}, appended=("stock_ledger",))
 
 
 def replay_movements_into(spark: SparkSession, data_dir: str, target: str) -> str:

@@ -151,3 +151,30 @@ def test_radius_search_matches_brute_force_worldwide(spark):
     assert want - got == set()
     assert got - want <= near_edge
     assert len(want) > 100
+
+
+def test_global_positions_stay_exact_beyond_the_range_sample(spark):
+    n = 200_000
+    df = spark.range(0, n, numPartitions=7).select(
+        F.xxhash64("id").alias("k"), "id", F.concat(F.lit("payload"), F.col("id").cast("string")).alias("text")
+    )
+    got = global_positions(df, [F.asc("k"), F.asc("id")], "pos", 8)
+    assert got.agg(F.min("pos"), F.max("pos"), F.count_distinct("pos")).first()[:] == (1, n, n)
+    want = {r.id: i for i, r in enumerate(df.select("k", "id").orderBy("k", "id").collect(), 1)}
+    assert all(want[r.id] == r.pos for r in got.select("id", "pos").collect())
+
+
+def test_connected_groups_merge_a_long_chain(spark):
+    n = 1000
+    order = [(i * 617) % n for i in range(n)]  # neighbours in the chain have distant ids
+    links = [(order[i], i) for i in range(n)] + [(order[i + 1], i) for i in range(n - 1)]
+    rounds = []
+
+    def checkpoint(df):
+        rounds.append(1)
+        return df.checkpoint()
+
+    df = spark.createDataFrame([*links, (n, None)], "node long, key long")
+    got = {r.node: r.group for r in connected_groups(df, "node", "key", checkpoint).collect()}
+    assert got == {**dict.fromkeys(range(n), 0), n: n}
+    assert len(rounds) <= 60

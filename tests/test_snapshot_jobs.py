@@ -8,8 +8,13 @@ import os
 import pkgutil
 
 import pytest
+from pyspark.sql import functions as F
 
 import larder.plans
+from larder.operators import inventory as inventory_ops
+from larder.operators import orders as order_ops
+from larder.plans import catalog, checkout, inventory
+from larder.sources.load import Tables
 from larder.sources.snapshots import SnapshotStore
 
 
@@ -31,3 +36,44 @@ def test_job_publishes_a_committed_snapshot(spark, root, tmp_path, job):
     (row,) = store.versions().collect()
     for table in row.tables:
         store.read(table, row.version).count()
+
+
+def test_ledger_and_payments_keep_the_rows_of_earlier_jobs(spark, root, tmp_path):
+    data, target = os.path.join(root, "sf0.01"), str(tmp_path / "snap")
+    store = SnapshotStore(spark, target)
+    checkout.checkout_orders_into(spark, data, target)
+    sold = store.read("stock_ledger").count()
+    payments = store.read("payment").count()
+    first = store.latest("stock_ledger")
+    inventory.replenish_stock_into(spark, data, target)
+    kinds = {r.transaction_type: r["count"] for r in store.read("stock_ledger").groupBy("transaction_type").count().collect()}
+    assert sold > 0 and kinds == {"Sale": sold, "Stock In": inventory.replenish_stock(spark, data).where("accepted").count()}
+    assert store.read("payment").count() == payments > 0
+    assert store.read("stock_ledger", first).count() == sold
+
+
+def test_checkout_writes_unique_ids_and_lowers_store_stock(spark, root, tmp_path):
+    data, target = os.path.join(root, "sf0.1"), str(tmp_path / "snap")
+    store = SnapshotStore(spark, target)
+    checkout.checkout_orders_into(spark, data, target)
+    for table, key in (("order_header", "order_id"), ("order_line", "order_item_id"), ("inventory_alert", "alert_id")):
+        rows = store.read(table)
+        assert rows.count() == rows.select(key).distinct().count()
+    before = catalog.rebuild_inventory(spark, data).agg(F.sum("total_quantity")).first()[0]
+    after = store.read("inventory").agg(F.sum("total_quantity")).first()[0]
+    assert before - after == -store.read("stock_ledger").agg(F.sum("quantity_change")).first()[0] > 0
+
+
+def test_listings_of_one_shopper_lot_and_store(spark, root):
+    t = Tables(spark, os.path.join(root, "sf0.01"))
+    orders, movements, lots = t.rows("order_header"), t.rows("stock_movement"), t.rows("stock_batch")
+    names = [t.rows("product"), t.rows("warehouse")]
+    one = orders.groupBy("customer_id").count().orderBy(F.desc("count"), "customer_id").first()
+    history = order_ops.order_history(orders, t.rows("shopper"), names[1], t.rows("courier"), customer_id=one.customer_id)
+    assert history.count() == one["count"]
+    lot = movements.join(lots, "batch_id").groupBy("batch_id").count().orderBy("count", "batch_id").first()
+    ledger = inventory_ops.stock_ledger_view(movements, lots, *names, batch_id=lot.batch_id)
+    assert {r.batch_id for r in ledger.collect()} == {lot.batch_id} and ledger.count() == lot["count"]
+    store = lots.first().warehouse_id
+    details = inventory_ops.batch_details(lots, *names, inventory.AS_OF, warehouse_id=store)
+    assert details.count() == lots.where(F.col("warehouse_id") == store).count()

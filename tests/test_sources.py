@@ -21,7 +21,7 @@ from larder.sources.snapshots import SnapshotStore
 def _copy_tables(src: str, dest: str):
     os.makedirs(dest)
     for t in TABLES:
-        shutil.copy2(f"{src}/{t}.parquet", f"{dest}/{t}.parquet")
+        shutil.copyfile(f"{src}/{t}.parquet", f"{dest}/{t}.parquet")
 
 
 def test_schema_mismatch_fails_before_writing(spark, root, tmp_path):
