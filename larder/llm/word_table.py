@@ -28,7 +28,7 @@ from larder.llm.tokens import read_tokenizer
 from larder.sources.staging import staged
 
 STRETCH_WORDS = 3_000_000  # words of the documents that are put together at a time
-KNOWN_WORDS = 1_000_000  # encoded words that a task remembers
+KNOWN_WORDS = 500_000  # encoded words that a task remembers
 RUN = 2048  # words encoded in one call
 PARTS = 4096  # at most so many tasks encode words
 
