@@ -34,15 +34,22 @@ class SnapshotStore:
         return f"{self.root}/{name}/v={version}"
 
     def commit(
-        self, tables: dict[str, DataFrame], version: str | None = None, appended: tuple[str, ...] = ()
+        self,
+        tables: dict[str, DataFrame],
+        version: str | None = None,
+        appended: tuple[str, ...] = (),
+        partition_by: dict[str, str] | None = None,
     ) -> str:
         """Write all ``tables`` as one new version, then publish it with a commit record.
 
         Tables named in ``appended`` keep the rows of their earlier versions.
+        ``partition_by`` names the column whose values get a folder each in a table.
         """
         version = version or new_version()
         for name, df in tables.items():
-            df.write.mode("errorifexists").parquet(self.table_path(name, version))
+            column = (partition_by or {}).get(name)
+            out = df.repartition(column).write.partitionBy(column) if column else df.write
+            out.mode("errorifexists").parquet(self.table_path(name, version))
         added = [name for name in sorted(tables) if name in appended]
         record = self.spark.createDataFrame([(version, sorted(tables), added)], _RECORD)
         record.coalesce(1).write.mode("errorifexists").json(f"{self.root}/_commits/v={version}")
