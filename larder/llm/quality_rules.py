@@ -17,7 +17,7 @@ MAX_REPEATED_PERCENT = 30
 SHARES = {
     "symbols": ("n_symbols / word_chars", 0.05),
     "duplicate_lines": ("n_dup_lines / _lines", 0.35),
-    "repeated_words": ("n_repeat_words / n_words", 0.25),
+    "repeated_words": ("n_repeat_words / n_words", 0.3),
     "word_length": ("word_chars / n_words", 4.0),
     "shouting": ("_capitals / word_chars", 0.3),
 }
