@@ -27,39 +27,51 @@ def _chunk(order: str, width: int):
     return F.coalesce(F.floor(F.col(order) / F.lit(width)), F.lit(0))
 
 
-def running_total(
+def running_totals(
     df: DataFrame,
     key: str | list[str],
     order: str,
-    value: Column | str,
-    name: str,
+    values: dict[str, Column | str],
     width: int = DEFAULT_WIDTH,
     per_key: DataFrame | None = None,
 ) -> DataFrame:
-    """Add ``name`` = sum of ``value`` over rows of the same key with ``order`` <= this row's.
-
-    ``order`` must be an integral column, unique within a key. The result is
-    exact; only the per-chunk totals (one row per key and chunk) are windowed
-    per key. ``per_key`` holds one row per key: its other columns are added, and
-    rows of keys that it lacks are left out. It meets the chunk totals, not the
-    rows, so a hot key's rows are never brought together for it.
+    """Add, for each name in ``values``, its value's sum over rows of the same key with ``order`` <= this row's.
+
+    ``order`` must be an integral column, unique within a key; NULL values add
+    nothing. The result is exact; only the per-chunk totals (one row per key and
+    chunk) are windowed per key. ``per_key`` holds one row per key: its other
+    columns are added, and rows of keys that it lacks are left out. It meets the
+    chunk totals, not the rows, so a hot key's rows are never brought together
+    for it.
     """
     keys = _keys(key)
-    val = F.col(value) if isinstance(value, str) else value
-    d = df.withColumn("_rt_chunk", _chunk(order, width)).withColumn("_rt_v", val.cast("bigint"))
-    totals = d.groupBy(*keys, "_rt_chunk").agg(F.sum("_rt_v").alias("_rt_chunk_total"))
+    d = df.withColumn("_rt_chunk", _chunk(order, width)).withColumns(
+        {f"_rt_v_{n}": (F.col(v) if isinstance(v, str) else v).cast("bigint") for n, v in values.items()}
+    )
+    totals = d.groupBy(*keys, "_rt_chunk").agg(*[F.sum(f"_rt_v_{n}").alias(f"_rt_t_{n}") for n in values])
     before = Window.partitionBy(*keys).orderBy("_rt_chunk").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(
-        *keys, "_rt_chunk", F.coalesce(F.sum("_rt_chunk_total").over(before), F.lit(0)).alias("_rt_before")
+        *keys, "_rt_chunk", *[F.coalesce(F.sum(f"_rt_t_{n}").over(before), F.lit(0)).alias(f"_rt_b_{n}") for n in values]
     )
     if per_key is not None:
         offsets = offsets.join(per_key, keys)
     within = Window.partitionBy(*keys, "_rt_chunk").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
-    return (
-        d.join(offsets, [*keys, "_rt_chunk"])
-        .withColumn(name, F.col("_rt_before") + F.coalesce(F.sum("_rt_v").over(within), F.lit(0)))
-        .drop("_rt_chunk", "_rt_v", "_rt_before")
-    )
+    sums = {n: F.col(f"_rt_b_{n}") + F.coalesce(F.sum(f"_rt_v_{n}").over(within), F.lit(0)) for n in values}
+    helpers = [f"_rt_{part}_{n}" for part in "vb" for n in values]
+    return d.join(offsets, [*keys, "_rt_chunk"]).withColumns(sums).drop("_rt_chunk", *helpers)
+
+
+def running_total(
+    df: DataFrame,
+    key: str | list[str],
+    order: str,
+    value: Column | str,
+    name: str,
+    width: int = DEFAULT_WIDTH,
+    per_key: DataFrame | None = None,
+) -> DataFrame:
+    """``running_totals`` of one value."""
+    return running_totals(df, key, order, {name: value}, width, per_key)
 
 
 def previous_value(

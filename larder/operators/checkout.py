@@ -2,12 +2,11 @@
 numbered, paid and dispatched, as whole tables.
 
 Admission is the only order-dependent step: carts compete for lots in
-arrival order and a refused cart gives nothing back. Everything that can be
-decided without that order is decided with aggregates first (a cart whose
-lots are all uncontended is always accepted), and only lines on contended
-lots go through a sequential fold. That fold runs per connected group of
-carts sharing contended lots, streamed in arrival order with one small
-dictionary of remaining stock, never holding a group in memory.
+arrival order and a refused cart takes nothing. A cart whose lots are all
+uncontended is always accepted. The others are decided in rounds of running
+totals per lot, which stay parallel inside a busy store. Only carts that the
+rounds leave open go through a sequential fold, per connected group of carts
+sharing lots, streamed in arrival order and never holding a group in memory.
 """
 
 from __future__ import annotations
@@ -20,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from larder.functions.graph import connected_groups
-from larder.functions.sequences import global_positions, match_by_rank, running_total
+from larder.functions.sequences import global_positions, match_by_rank, running_total, running_totals
 
 PROMISE_MINUTES = 20  # promised delivery time after placement
 
@@ -175,27 +174,27 @@ FOLD_SCHEMA = "cart_id long, accepted boolean"
 
 
 def _fold_in_order(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Sequential admission over rows sorted by (group, cart_seq, cart_id).
+    """Sequential admission over rows sorted by (group, place), a cart's rows together.
 
-    Keeps the remaining stock of the current group's lots only. A cart's rows
-    may straddle Arrow batches, so the last cart of each batch waits for the next.
+    Keeps what the current group's carts took of each lot. A cart's rows may
+    straddle Arrow batches, so the last cart of each batch waits for the next.
     """
-    remaining: dict[int, int] = {}
+    taken: dict[int, int] = {}
     group = None
     carry = None
 
     def decide(rows: pd.DataFrame) -> pd.DataFrame:
-        nonlocal group, remaining
+        nonlocal group, taken
         out_ids, out_ok = [], []
         for cart_id, lines in rows.groupby("cart_id", sort=False):
             g = lines["group"].iat[0]
             if g != group:
-                group, remaining = g, {}
-            need = list(zip(lines["batch_id"].tolist(), lines["quantity"].tolist(), lines["stock"].tolist()))
-            ok = all(remaining.setdefault(b, s) >= q for b, q, s in need)
+                group, taken = g, {}
+            need = list(zip(lines["batch_id"].tolist(), lines["quantity"].tolist(), lines["left"].tolist()))
+            ok = all(taken.get(b, 0) + q <= left for b, q, left in need)
             if ok:
                 for b, q, _ in need:
-                    remaining[b] -= q
+                    taken[b] = taken.get(b, 0) + q
             out_ids.append(cart_id)
             out_ok.append(ok)
         return pd.DataFrame({"cart_id": pd.Series(out_ids, dtype="int64"), "accepted": pd.Series(out_ok, dtype="bool")})
@@ -215,6 +214,48 @@ def _fold_in_order(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield decide(carry)
 
 
+def _open_lines(lines: DataFrame) -> DataFrame:
+    """Lines of undecided carts, with what carts accepted in the round before took of their lots off ``left``.
+
+    ``_fits`` says whether the lot has enough even when every earlier undecided cart is accepted.
+    """
+    totals = running_totals(
+        lines, "batch_id", "place", {"_most": "quantity", "_taken": F.when(F.col("accepted"), F.col("quantity"))}
+    )
+    return totals.where(F.col("accepted").isNull()).select(
+        "cart_id", "place", "batch_id", "quantity", (F.col("left") - F.col("_taken")).alias("left"),
+        (F.col("_most") <= F.col("left")).alias("_fits"),
+    )
+
+
+def _fold_groups(lines: DataFrame, checkpoint: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """(cart_id, accepted) by admitting each connected group of undecided carts one after the other."""
+    lines = checkpoint(lines)
+    groups = connected_groups(lines.select("cart_id", "batch_id"), "cart_id", "batch_id", checkpoint)
+    return (
+        lines.join(groups, "cart_id")
+        .repartition("group")
+        .sortWithinPartitions("group", "place")
+        .select("group", "cart_id", "batch_id", "quantity", "left")
+        .mapInPandas(_fold_in_order, FOLD_SCHEMA)
+    )
+
+
+def _admit_round(lines: DataFrame) -> DataFrame:
+    """One round over ``lines`` (cart_id, place, batch_id, quantity, left, accepted), NULL for undecided carts.
+
+    An undecided cart is accepted if it fits even when every earlier undecided
+    cart is accepted too, and refused if a lot lacks its quantity already.
+    """
+    rest = _open_lines(lines)
+    verdict = rest.groupBy("cart_id").agg(
+        F.when(F.bool_and("_fits"), F.lit(True))
+        .when(F.bool_or(F.col("quantity") > F.col("left")), F.lit(False))
+        .alias("accepted")
+    )
+    return rest.drop("_fits").join(verdict, "cart_id")
+
+
 def admit_carts(
     cart_lines: DataFrame,
     validation: DataFrame,
@@ -225,40 +266,41 @@ def admit_carts(
 
     1. Lots whose total demand from valid carts fits their stock never refuse
        anyone; a cart with only such lots is accepted outright.
-    2. The other carts are grouped by connected contended lots (label
-       propagation), so independent groups fold in parallel.
-    3. Each group folds in cart order: accept when every contended lot still
-       has the cart's quantity, then subtract.
+    2. The other carts are decided in rounds (see ``_admit_round``), each over
+       what the one before left open, while a round settles a quarter of it.
+    3. What is left then is grouped by connected lots, and each group folds in
+       cart order: accept when every lot still has the cart's quantity.
     """
     valid = cart_lines.join(validation.where(F.col("valid")).select("cart_id"), "cart_id", "left_semi")
-    stock = stock_batch.select("batch_id", F.col("current_quantity").alias("stock"))
+    stock = stock_batch.select("batch_id", F.col("current_quantity").cast("bigint").alias("left"))
     contended = (
         valid.groupBy("batch_id")
         .agg(F.sum("quantity").alias("_demand"))
         .join(stock, "batch_id")
-        .where(F.col("_demand") > F.col("stock"))
-        .select("batch_id", "stock")
+        .where(F.col("_demand") > F.col("left"))
+        .select("batch_id", "left")
     )
-    tight = checkpoint(valid.join(contended, "batch_id").select("cart_id", "cart_seq", "batch_id", "quantity", "stock"))
-    if tight.isEmpty():  # nothing is contended: every valid cart is accepted
-        folded = tight.sparkSession.createDataFrame([], FOLD_SCHEMA)
-    else:
-        groups = connected_groups(tight.select("cart_id", "batch_id"), "cart_id", "batch_id", checkpoint)
-        folded = (
-            tight.join(groups, "cart_id")
-            .repartition("group")
-            .sortWithinPartitions("group", "cart_seq", "cart_id", "batch_id")
-            .select("group", "cart_id", "batch_id", "quantity", "stock")
-            .mapInPandas(_fold_in_order, FOLD_SCHEMA)
-        )
-    decided = validation.join(folded, "cart_id", "left").select(
+    tight = valid.join(contended, "batch_id").select("cart_id", "cart_seq", "batch_id", "quantity", "left")
+    placed = global_positions(tight, [F.asc("cart_seq"), F.asc("cart_id"), F.asc("batch_id")], "place")
+    lines = checkpoint(placed.drop("cart_seq").withColumn("accepted", F.lit(None).cast("boolean")))
+    decided = lines.sparkSession.createDataFrame([], FOLD_SCHEMA)
+    n_open = lines.count()
+    while n_open:
+        judged = checkpoint(_admit_round(lines))
+        n_left = judged.where(F.col("accepted").isNull()).count()
+        decided = decided.unionByName(judged.where(F.col("accepted").isNotNull()).select("cart_id", "accepted").distinct())
+        lines = judged.where(F.coalesce(F.col("accepted"), F.lit(True)))
+        if 4 * n_left > 3 * n_open:
+            decided = decided.unionByName(_fold_groups(_open_lines(lines).drop("_fits"), checkpoint))
+            break
+        n_open = n_left
+    return validation.join(decided, "cart_id", "left").select(
         "cart_id",
         (F.col("valid") & F.coalesce(F.col("accepted"), F.lit(True))).alias("accepted"),
         F.when(~F.col("valid"), F.col("reason"))
         .when(F.col("accepted") == F.lit(False), F.lit("insufficient_stock"))
         .alias("reason"),
     )
-    return decided
 
 
 def order_base(orders: DataFrame) -> DataFrame:

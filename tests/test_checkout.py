@@ -4,12 +4,15 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import random
 from decimal import Decimal
 
 import pandas as pd
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
+from larder.operators import checkout as ops
 from larder.plans import checkout as plan
 from larder.sources.snapshots import SnapshotStore
 from tests.sequential_checkout import checkout as model_checkout
@@ -87,6 +90,40 @@ def test_refused_cart_gives_stock_back(spark, tmp_path):
     assert got == {100: True, 200: False, 300: True, 400: False, 500: True}
 
 
+@pytest.mark.parametrize("lots,stock,most", [(1, 40, 9), (3, 60, 6), (40, 12, 5)])
+def test_contended_carts_match_one_by_one_admission(spark, lots, stock, most):
+    # Made-up carts of one store that want far more than its lots hold.
+    rng = random.Random(lots)
+    carts = {c: {b: rng.randint(1, most) for b in rng.sample(range(lots), rng.randint(1, min(lots, 3)))} for c in range(300)}
+    order = sorted(carts, key=lambda c: (c * 7 % 100, c))  # several carts share an arrival number
+    left, want = dict.fromkeys(range(lots), stock), {}
+    for c in order:
+        want[c] = all(left[b] >= q for b, q in carts[c].items())
+        if want[c]:
+            for b, q in carts[c].items():
+                left[b] -= q
+    lines = spark.createDataFrame(
+        [(c, c * 7 % 100, b, q) for c, need in carts.items() for b, q in need.items()],
+        "cart_id long, cart_seq long, batch_id long, quantity int",
+    )
+    valid = lines.select("cart_id", F.lit(True).alias("valid"), F.lit(None).cast("string").alias("reason")).distinct()
+    stocked = spark.createDataFrame([(b, stock) for b in range(lots)], "batch_id long, current_quantity int")
+    got = ops.admit_carts(lines, valid, stocked, lambda df: df.checkpoint())
+    assert {r.cart_id: r.accepted for r in got.collect()} == want
+    assert len(set(want.values())) == 2
+
+
+def test_carts_left_open_by_the_rounds_fold_in_order(spark):
+    # Made-up chain: each cart shares a lot of 1 with the next one, so a round settles only the first few.
+    lines = spark.createDataFrame(
+        [(c, c, b, 1) for c in range(200) for b in (c, c + 1)], "cart_id long, cart_seq long, batch_id long, quantity int"
+    )
+    valid = lines.select("cart_id", F.lit(True).alias("valid"), F.lit(None).cast("string").alias("reason")).distinct()
+    stocked = spark.createDataFrame([(b, 1) for b in range(201)], "batch_id long, current_quantity int")
+    got = ops.admit_carts(lines, valid, stocked, lambda df: df.checkpoint())
+    assert {r.cart_id: r.accepted for r in got.collect()} == {c: c % 2 == 0 for c in range(200)}
+
+
 def test_price_rounds_once_per_cart(spark, tmp_path):
     d = str(tmp_path / "tables")
     events = [_event(1, 1, 1, "add", 1, 2, price="26.25"), _event(2, 1, 2, "checkout")]
