@@ -12,6 +12,7 @@ import datetime as dt
 from larder.plans import alerts, inventory, lifecycle
 from larder.plans.checkout import AS_OF as CHECKOUT_AS_OF
 from larder.sources.load import Tables
+from larder.sources.snapshots import SnapshotStore
 from larder.streaming import checkout as stream_checkout_job
 from larder.streaming import jobs
 from larder.streaming.common import RunFolders, run_to_end, table_stream
@@ -37,7 +38,7 @@ def stream_order_status(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     run = RunFolders(spark, "order_status")
     orders = t.rows("order_header", "order_status", *jobs.STAMPS)
-    run_to_end(jobs.start_order_status(_source(spark, data_dir, "status_event"), orders, run.sink(), run.checkpoint()))
+    run_to_end(jobs.start_order_status(_source(spark, data_dir, "status_event"), run.sink(), run.checkpoint()))
     return jobs.order_status_table(spark, orders, run.sink())
 
 
@@ -62,12 +63,31 @@ def stream_stock_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.alerts_table(spark, run.sink())
 
 
-def stream_delivery_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+def _delivery_counters(spark: SparkSession, data_dir: str) -> tuple[Tables, DataFrame, DataFrame]:
+    """The tables, and the shopper and courier counters after the status events were read as a stream."""
     t = Tables(spark, data_dir)
     run = RunFolders(spark, "delivery_stats")
     orders = t.rows("order_header", "customer_id", "delivery_partner_id", "total_amount", "order_status")
-    run_to_end(jobs.start_delivery_stats(_source(spark, data_dir, "status_event"), orders, run.sink(), run.checkpoint()))
-    return jobs.customer_totals(spark, t.rows("shopper"), orders, run.sink())
+    run_to_end(jobs.start_delivery_stats(_source(spark, data_dir, "status_event"), run.sink(), run.checkpoint()))
+    return (
+        t,
+        jobs.customer_totals(spark, t.rows("shopper"), orders, run.sink()),
+        jobs.partner_totals(spark, t.rows("courier"), orders, run.sink()),
+    )
+
+
+def stream_delivery_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _delivery_counters(spark, data_dir)[1]
+
+
+def stream_delivery_stats_into(spark: SparkSession, data_dir: str, target: str) -> str:
+    """Publish shoppers and couriers with the counters that the stream brought up to date."""
+    t, customers, partners = _delivery_counters(spark, data_dir)
+    changed = {}
+    for name, key, counters in (("shopper", "customer_id", customers), ("courier", "partner_id", partners)):
+        rows = t.rows(name)
+        changed[name] = rows.drop(*[c for c in counters.columns if c != key]).join(counters, key).select(*rows.columns)
+    return SnapshotStore(spark, target).commit(changed)
 
 
 def stream_partner_ratings(spark: SparkSession, data_dir: str) -> DataFrame:

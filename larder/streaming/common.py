@@ -14,12 +14,13 @@ from larder.sources.schemas import schema
 
 
 def table_stream(
-    spark: SparkSession, path: str, name: str, files_per_trigger: int = 1, glob: str | None = None
+    spark: SparkSession, path: str, name: str, files_per_trigger: int = 1000, glob: str | None = None
 ) -> DataFrame:
     """Read a table's Parquet files as a stream, oldest file first, with its declared schema.
 
     ``path`` is a folder of the table's files; ``glob`` narrows it when several
-    tables share one folder (e.g. ``"status_event.parquet"``).
+    tables share one folder (e.g. ``"status_event.parquet"``). A micro-batch
+    takes at most ``files_per_trigger`` files, which bounds its size after a backlog.
     """
     r = spark.readStream.schema(schema(name)).option("maxFilesPerTrigger", files_per_trigger)
     if glob:

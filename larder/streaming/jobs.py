@@ -9,7 +9,9 @@ vectorized pandas; events of a key are sorted by ``seq`` inside each micro-batch
 Lot balances and alerts apply movements in arrival order and skip anything at
 or below the lot's last applied ``seq`` (repeats, late arrivals). Order status
 and delivery counters merge by ``seq`` instead, so their result is the same
-however events are cut or ordered. Counters use Spark's streaming aggregation.
+however events are cut or ordered, and meet the order table only when their
+result is read, so no micro-batch scans it. Counters use Spark's streaming
+aggregation.
 """
 
 from __future__ import annotations
@@ -132,20 +134,18 @@ def _order_status_step(key, batches: Iterator[pd.DataFrame], state: GroupState)
 
 
 def start_order_status(
-    events: DataFrame, orders: DataFrame, sink: str, checkpoint: str, trigger: dict | None = None
+    events: DataFrame, sink: str, checkpoint: str, trigger: dict | None = None
 ) -> StreamingQuery:
-    """Keep each known order's latest status and lifecycle stamps from the status event stream.
+    """Keep each order's latest status and lifecycle stamps from the status event stream.
 
     Writes state rows (one per changed order per micro-batch) and late events
     to ``sink``; ``order_status_table`` merges them with the starting snapshot.
     """
-    known = orders.select("order_id")
-    ev = events.select(
+    ev = events.where(F.col("order_id").isNotNull()).select(
         "event_id", "order_id", "seq", "event_time", canonical_status("new_status").alias("new_status")
     ).withColumn("id_range", F.floor(F.col("order_id") / F.lit(ID_RANGE)))
     states = (
-        ev.join(known, "order_id")
-        .groupBy("id_range")
+        ev.groupBy("id_range")
         .applyInPandasWithState(_order_status_step, ORDER_OUT, ORDER_STATE, "update", GroupStateTimeout.NoTimeout)
     )
     return (
@@ -172,8 +172,10 @@ def order_status_table(spark: SparkSession, orders: DataFrame, sink: str) -> Dat
     )
 
 
-def late_events(spark: SparkSession, sink: str) -> DataFrame:
-    return read_batches(spark, sink, ORDER_OUT).where(F.col("kind") == "late").select("event_id", "order_id", "seq")
+def late_events(spark: SparkSession, orders: DataFrame, sink: str) -> DataFrame:
+    """Events of known orders that arrived after one with a larger seq."""
+    late = read_batches(spark, sink, ORDER_OUT).where(F.col("kind") == "late").select("event_id", "order_id", "seq")
+    return late.join(orders.select("order_id"), "order_id", "left_semi")
 
 
 # ---------------------------------------------------------------- lot balances and alerts
@@ -340,65 +342,56 @@ def alerts_table(spark: SparkSession, sink: str) -> DataFrame:
 # ---------------------------------------------------------------- delivery counters
 
 DELIVERY_STATE = (
-    "order_id array<long>, counted array<long>, event_order array<long>, event_seq array<long>, "
+    "order_id array<long>, changes array<long>, opens array<long>, event_order array<long>, event_seq array<long>, "
     "event_status array<string>"
 )
-CHANGE_OUT = (
-    "order_id long, customer_id long, delivery_partner_id long, total_amount decimal(12,2), changes long"
-)
+CHANGE_OUT = "order_id long, changes long, opens long"
 
 
 def _delivery_step(key, batches, state: GroupState):
     """Count each order's changes into Delivered over all its distinct events in seq order.
 
     The state of a range of order ids is every order's (seq, status) list,
-    a handful of rows per order, and the count emitted so far. A repeated
+    a handful of rows per order, and the counts emitted so far. A repeated
     event has a seq already in the list and is dropped. Orders that received
     events are recounted with vectorized pandas; when a count moves, the
     difference is emitted, so totals stay exact whatever order events arrive in.
+    ``opens`` is 1 when an order's first event is into Delivered: whether that
+    is a change depends on the stored status, which the reader knows.
     """
     frames = list(batches)
     ev = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
+    new = ev[["order_id", "seq", "new_status"]].astype({"order_id": "int64", "seq": "int64"})
     if state.exists:
-        ids, counted, e_order, e_seq, e_status = state.get
-        counts = pd.Series(_longs(counted), index=_longs(ids), dtype="int64")
+        ids, changes, opens, e_order, e_seq, e_status = state.get
+        counts = pd.DataFrame({"changes": _longs(changes), "opens": _longs(opens)}, index=_longs(ids), dtype="int64")
         old = pd.DataFrame({"order_id": _longs(e_order), "seq": _longs(e_seq), "new_status": list(e_status)})
+        every = pd.concat([old, new], ignore_index=True)
     else:
-        counts = pd.Series(dtype="int64")
-        old = pd.DataFrame({"order_id": pd.Series(dtype="int64"), "seq": pd.Series(dtype="int64"),
-                            "new_status": pd.Series(dtype="object")})
-    new = ev[["order_id", "seq", "new_status"]].astype({"order_id": "int64", "seq": "int64"})
-    every = pd.concat([old, new], ignore_index=True).drop_duplicates(["order_id", "seq"], keep="first")
-    info = ev.drop_duplicates("order_id").set_index("order_id")
-    touched = every[every["order_id"].isin(info.index)].sort_values(["order_id", "seq"], kind="stable")
+        counts, every = pd.DataFrame({"changes": [], "opens": []}, dtype="int64"), new
+    every = every.drop_duplicates(["order_id", "seq"], keep="first").sort_values(["order_id", "seq"], kind="stable")
+    touched = every[every["order_id"].isin(new["order_id"])]
     first = touched["order_id"].ne(touched["order_id"].shift(1))
-    prev = touched["new_status"].shift(1).where(~first, touched["order_id"].map(info["stored_status"]))
-    change = (touched["new_status"] == "Delivered") & prev.ne("Delivered")
-    now = change.groupby(touched["order_id"]).sum().astype("int64")
+    into = touched["new_status"].eq("Delivered")
+    moved = into & ~first & touched["new_status"].shift(1).ne("Delivered")
+    now = pd.DataFrame({"changes": moved, "opens": into & first}).groupby(touched["order_id"]).sum().astype("int64")
     delta = now - counts.reindex(now.index).fillna(0).astype("int64")
     counts = pd.concat([counts.drop(now.index, errors="ignore"), now]).sort_index()
-    every = every.sort_values(["order_id", "seq"], kind="stable")
     state.update((
-        [int(i) for i in counts.index],
-        [int(v) for v in counts.tolist()],
-        _longs(every["order_id"].tolist()),
-        _longs(every["seq"].tolist()),
+        _longs(counts.index),
+        _longs(counts["changes"]),
+        _longs(counts["opens"]),
+        _longs(every["order_id"]),
+        _longs(every["seq"]),
         _nullable(every["new_status"].tolist()),
     ))
-    moved = delta[delta != 0]
-    if len(moved):
-        sel = info.loc[moved.index]
-        yield pd.DataFrame({
-            "order_id": [int(i) for i in moved.index],
-            "customer_id": _longs(sel["customer_id"].tolist()),
-            "delivery_partner_id": _longs(sel["delivery_partner_id"].tolist()),
-            "total_amount": _nullable(sel["total_amount"].tolist()),
-            "changes": [int(v) for v in moved.tolist()],
-        })
+    delta = delta[(delta != 0).any(axis=1)]
+    if len(delta):
+        yield delta.rename_axis("order_id").reset_index()
 
 
 def start_delivery_stats(
-    events: DataFrame, orders: DataFrame, sink: str, checkpoint: str, trigger: dict | None = None
+    events: DataFrame, sink: str, checkpoint: str, trigger: dict | None = None
 ) -> StreamingQuery:
     """Changes into Delivered per order, counted once per change, from the status event stream.
 
@@ -406,13 +399,9 @@ def start_delivery_stats(
     event list by ``seq`` drops repeated event ids across micro-batches.
     State is kept per range of ``ID_RANGE`` order ids, like the order status.
     """
-    static = orders.select(
-        "order_id", "customer_id", "delivery_partner_id", "total_amount",
-        canonical_status("order_status").alias("stored_status"),
-    )
-    ev = events.select("order_id", "seq", canonical_status("new_status").alias("new_status"))
     changes = (
-        ev.join(static, "order_id")
+        events.where(F.col("order_id").isNotNull())
+        .select("order_id", "seq", canonical_status("new_status").alias("new_status"))
         .withColumn("id_range", F.floor(F.col("order_id") / F.lit(ID_RANGE)))
         .groupBy("id_range")
         .applyInPandasWithState(_delivery_step, CHANGE_OUT, DELIVERY_STATE, "append", GroupStateTimeout.NoTimeout)
@@ -426,16 +415,23 @@ def start_delivery_stats(
     )
 
 
-def delivery_changes(spark: SparkSession, sink: str) -> DataFrame:
-    """Net changes into Delivered per order (corrections of one order add up)."""
-    return read_batches(spark, sink, CHANGE_OUT).groupBy("order_id").agg(F.sum("changes").alias("changes"))
+def delivery_changes(spark: SparkSession, orders: DataFrame, sink: str) -> DataFrame:
+    """``orders`` that changed into Delivered, with the net number of ``changes`` (corrections add up).
+
+    An order's first event counts unless the order was stored as Delivered.
+    """
+    net = read_batches(spark, sink, CHANGE_OUT).groupBy("order_id").agg(
+        F.sum("changes").alias("_changes"), F.sum("opens").alias("_opens")
+    )
+    stored = F.coalesce(canonical_status("order_status") == "Delivered", F.lit(False))
+    counted = F.col("_changes") + F.when(stored, F.lit(0)).otherwise(F.col("_opens"))
+    return orders.join(net, "order_id").withColumn("changes", counted).where("changes > 0").drop("_changes", "_opens")
 
 
 def customer_totals(spark: SparkSession, shopper: DataFrame, orders: DataFrame, sink: str) -> DataFrame:
     """Stored shopper counters plus the delivered orders counted by the stream."""
     add = (
-        delivery_changes(spark, sink)
-        .join(orders.select("order_id", "customer_id", "total_amount"), "order_id")
+        delivery_changes(spark, orders.select("order_id", "customer_id", "total_amount", "order_status"), sink)
         .groupBy("customer_id")
         .agg(
             F.sum("changes").alias("_n"),
@@ -452,8 +448,7 @@ def customer_totals(spark: SparkSession, shopper: DataFrame, orders: DataFrame,
 def partner_totals(spark: SparkSession, courier: DataFrame, orders: DataFrame, sink: str) -> DataFrame:
     """Stored courier counters plus the delivered orders counted by the stream."""
     add = (
-        delivery_changes(spark, sink)
-        .join(orders.select("order_id", "delivery_partner_id"), "order_id")
+        delivery_changes(spark, orders.select("order_id", "delivery_partner_id", "order_status"), sink)
         .where(F.col("delivery_partner_id").isNotNull())
         .groupBy(F.col("delivery_partner_id").alias("partner_id"))
         .agg(F.sum("changes").alias("_n"))

@@ -38,7 +38,7 @@ def _jobs(spark, data_dir):
     return {
         "status": (
             "status_event",
-            lambda s, sink, ck: jobs.start_order_status(s, orders, sink, ck),
+            lambda s, sink, ck: jobs.start_order_status(s, sink, ck),
             lambda sink: jobs.order_status_table(spark, orders, sink),
             lifecycle_plans.APPLY_STATUS_EVENTS_SQL,
         ),
@@ -56,10 +56,16 @@ def _jobs(spark, data_dir):
         ),
         "delivery": (
             "status_event",
-            lambda s, sink, ck: jobs.start_delivery_stats(s, orders, sink, ck),
+            lambda s, sink, ck: jobs.start_delivery_stats(s, sink, ck),
             lambda sink: jobs.customer_totals(spark, t.rows("shopper"), orders, sink),
             lifecycle_plans.UPDATE_CUSTOMER_STATS_SQL,
         ),
+        "courier deliveries": (
+            "status_event",
+            lambda s, sink, ck: jobs.start_delivery_stats(s, sink, ck),
+            lambda sink: jobs.partner_totals(spark, t.rows("courier"), orders, sink),
+            lifecycle_plans.UPDATE_PARTNER_STATS_SQL,
+        ),
         "ratings": (
             "feedback",
             lambda s, sink, ck: jobs.start_partner_ratings(s, sink, ck),
@@ -84,8 +90,8 @@ def _jobs(spark, data_dir):
 # The stock ledger and stock alerts apply movements in arrival order and skip any movement at or
 # below the lot's last applied seq, so they equal their batch twins only on input in seq order; the
 # small table set with shuffled rows is used for the jobs whose result does not depend on order.
-CASES = [(job, "sf0.01") for job in ("status", "ledger", "alerts", "delivery", "ratings", "volume", "expiry")] + [
-    (job, "odd") for job in ("status", "delivery", "ratings", "volume", "expiry")
+CASES = [(job, "sf0.01") for job in ("status", "ledger", "alerts", "delivery", "courier deliveries", "ratings", "volume", "expiry")] + [
+    (job, "odd") for job in ("status", "delivery", "courier deliveries", "ratings", "volume", "expiry")
 ]
 
 
@@ -102,12 +108,12 @@ def test_stream_over_batches_and_restart(spark, root, tmp_path, job, dataset):
     # first run sees two files, one micro-batch each
     for f in files[:2]:
         shutil.copy2(f, live)
-    q = start(table_stream(spark, str(live), table), sink, ck)
+    q = start(table_stream(spark, str(live), table, 1), sink, ck)
     q.awaitTermination()
     assert q.exception() is None
     # a restart from the checkpoint picks up only the new file
     shutil.copy2(files[2], live)
-    q = start(table_stream(spark, str(live), table), sink, ck)
+    q = start(table_stream(spark, str(live), table, 1), sink, ck)
     q.awaitTermination()
     assert q.exception() is None
     assert_same_rows(read(sink), duck(data_dir), sql)
@@ -130,11 +136,11 @@ def test_stream_checkout_equals_batch_checkout(spark, root, tmp_path):
     ck = str(tmp_path / "ck")
     for f in files[:2]:
         shutil.copy2(f, live)
-    q = sc.start_checkout(table_stream(spark, str(live), "cart_event"), job, ck)
+    q = sc.start_checkout(table_stream(spark, str(live), "cart_event", 1), job, ck)
     q.awaitTermination()
     assert q.exception() is None
     shutil.copy2(files[2], live)
-    q = sc.start_checkout(table_stream(spark, str(live), "cart_event"), job, ck)
+    q = sc.start_checkout(table_stream(spark, str(live), "cart_event", 1), job, ck)
     q.awaitTermination()
     assert q.exception() is None
     got = sorted(tuple(r) for r in sc.results_table(spark, job).collect())
