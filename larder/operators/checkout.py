@@ -5,8 +5,8 @@ Admission is the only order-dependent step: carts compete for lots in
 arrival order and a refused cart takes nothing. A cart whose lots are all
 uncontended is always accepted. The others are decided in rounds of running
 totals per lot, which stay parallel inside a busy store. Only carts that the
-rounds leave open go through a sequential fold, per connected group of carts
-sharing lots, streamed in arrival order and never holding a group in memory.
+rounds leave open go through a sequential fold per store, streamed in arrival
+order and never holding a store's carts in memory.
 """
 
 from __future__ import annotations
@@ -18,7 +18,6 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from larder.functions.graph import connected_groups
 from larder.functions.sequences import global_positions, match_by_rank, running_total, running_totals
 
 PROMISE_MINUTES = 20  # promised delivery time after placement
@@ -174,22 +173,21 @@ FOLD_SCHEMA = "cart_id long, accepted boolean"
 
 
 def _fold_in_order(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Sequential admission over rows sorted by (group, place), a cart's rows together.
+    """Sequential admission over rows sorted by (store, place), a cart's rows together.
 
-    Keeps what the current group's carts took of each lot. A cart's rows may
+    Keeps what the current store's carts took of each lot. A cart's rows may
     straddle Arrow batches, so the last cart of each batch waits for the next.
     """
     taken: dict[int, int] = {}
-    group = None
+    store = None
     carry = None
 
     def decide(rows: pd.DataFrame) -> pd.DataFrame:
-        nonlocal group, taken
+        nonlocal store, taken
         out_ids, out_ok = [], []
         for cart_id, lines in rows.groupby("cart_id", sort=False):
-            g = lines["group"].iat[0]
-            if g != group:
-                group, taken = g, {}
+            if lines["warehouse_id"].iat[0] != store:
+                store, taken = lines["warehouse_id"].iat[0], {}
             need = list(zip(lines["batch_id"].tolist(), lines["quantity"].tolist(), lines["left"].tolist()))
             ok = all(taken.get(b, 0) + q <= left for b, q, left in need)
             if ok:
@@ -223,26 +221,23 @@ def _open_lines(lines: DataFrame) -> DataFrame:
         lines, "batch_id", "place", {"_most": "quantity", "_taken": F.when(F.col("accepted"), F.col("quantity"))}
     )
     return totals.where(F.col("accepted").isNull()).select(
-        "cart_id", "place", "batch_id", "quantity", (F.col("left") - F.col("_taken")).alias("left"),
+        "cart_id", "warehouse_id", "place", "batch_id", "quantity", (F.col("left") - F.col("_taken")).alias("left"),
         (F.col("_most") <= F.col("left")).alias("_fits"),
     )
 
 
-def _fold_groups(lines: DataFrame, checkpoint: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """(cart_id, accepted) by admitting each connected group of undecided carts one after the other."""
-    lines = checkpoint(lines)
-    groups = connected_groups(lines.select("cart_id", "batch_id"), "cart_id", "batch_id", checkpoint)
+def _fold_stores(lines: DataFrame) -> DataFrame:
+    """(cart_id, accepted) by admitting each store's undecided carts one after the other."""
     return (
-        lines.join(groups, "cart_id")
-        .repartition("group")
-        .sortWithinPartitions("group", "place")
-        .select("group", "cart_id", "batch_id", "quantity", "left")
+        lines.repartition("warehouse_id")
+        .sortWithinPartitions("warehouse_id", "place")
+        .select("warehouse_id", "cart_id", "batch_id", "quantity", "left")
         .mapInPandas(_fold_in_order, FOLD_SCHEMA)
     )
 
 
 def _admit_round(lines: DataFrame) -> DataFrame:
-    """One round over ``lines`` (cart_id, place, batch_id, quantity, left, accepted), NULL for undecided carts.
+    """One round over ``lines``, whose ``accepted`` is NULL for undecided carts.
 
     An undecided cart is accepted if it fits even when every earlier undecided
     cart is accepted too, and refused if a lot lacks its quantity already.
@@ -268,8 +263,9 @@ def admit_carts(
        anyone; a cart with only such lots is accepted outright.
     2. The other carts are decided in rounds (see ``_admit_round``), each over
        what the one before left open, while a round settles a quarter of it.
-    3. What is left then is grouped by connected lots, and each group folds in
-       cart order: accept when every lot still has the cart's quantity.
+    3. What is left then folds in cart order, store by store, as a valid cart
+       only holds lots of its own store: accept when every lot still has the
+       cart's quantity.
     """
     valid = cart_lines.join(validation.where(F.col("valid")).select("cart_id"), "cart_id", "left_semi")
     stock = stock_batch.select("batch_id", F.col("current_quantity").cast("bigint").alias("left"))
@@ -280,9 +276,9 @@ def admit_carts(
         .where(F.col("_demand") > F.col("left"))
         .select("batch_id", "left")
     )
-    tight = valid.join(contended, "batch_id").select("cart_id", "cart_seq", "batch_id", "quantity", "left")
+    tight = valid.join(contended, "batch_id").select("cart_id", "warehouse_id", "cart_seq", "batch_id", "quantity", "left")
     placed = global_positions(tight, [F.asc("cart_seq"), F.asc("cart_id"), F.asc("batch_id")], "place")
-    lines = checkpoint(placed.drop("cart_seq").withColumn("accepted", F.lit(None).cast("boolean")))
+    lines = placed.drop("cart_seq").withColumn("accepted", F.lit(None).cast("boolean"))
     decided = lines.sparkSession.createDataFrame([], FOLD_SCHEMA)
     n_open = lines.count()
     while n_open:
@@ -291,7 +287,7 @@ def admit_carts(
         decided = decided.unionByName(judged.where(F.col("accepted").isNotNull()).select("cart_id", "accepted").distinct())
         lines = judged.where(F.coalesce(F.col("accepted"), F.lit(True)))
         if 4 * n_left > 3 * n_open:
-            decided = decided.unionByName(_fold_groups(_open_lines(lines).drop("_fits"), checkpoint))
+            decided = decided.unionByName(_fold_stores(_open_lines(lines)))
             break
         n_open = n_left
     return validation.join(decided, "cart_id", "left").select(

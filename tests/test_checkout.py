@@ -103,8 +103,8 @@ def test_contended_carts_match_one_by_one_admission(spark, lots, stock, most):
             for b, q in carts[c].items():
                 left[b] -= q
     lines = spark.createDataFrame(
-        [(c, c * 7 % 100, b, q) for c, need in carts.items() for b, q in need.items()],
-        "cart_id long, cart_seq long, batch_id long, quantity int",
+        [(c, 1, c * 7 % 100, b, q) for c, need in carts.items() for b, q in need.items()],
+        "cart_id long, warehouse_id long, cart_seq long, batch_id long, quantity int",
     )
     valid = lines.select("cart_id", F.lit(True).alias("valid"), F.lit(None).cast("string").alias("reason")).distinct()
     stocked = spark.createDataFrame([(b, stock) for b in range(lots)], "batch_id long, current_quantity int")
@@ -116,7 +116,8 @@ def test_contended_carts_match_one_by_one_admission(spark, lots, stock, most):
 def test_carts_left_open_by_the_rounds_fold_in_order(spark):
     # Made-up chain: each cart shares a lot of 1 with the next one, so a round settles only the first few.
     lines = spark.createDataFrame(
-        [(c, c, b, 1) for c in range(200) for b in (c, c + 1)], "cart_id long, cart_seq long, batch_id long, quantity int"
+        [(c, 1, c, b, 1) for c in range(200) for b in (c, c + 1)],
+        "cart_id long, warehouse_id long, cart_seq long, batch_id long, quantity int",
     )
     valid = lines.select("cart_id", F.lit(True).alias("valid"), F.lit(None).cast("string").alias("reason")).distinct()
     stocked = spark.createDataFrame([(b, 1) for b in range(201)], "batch_id long, current_quantity int")
