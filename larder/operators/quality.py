@@ -147,21 +147,26 @@ def unique_violations(rows: Rows) -> DataFrame:
     return _union(out)
 
 
-def orphan_rows(rows: Rows) -> DataFrame:
-    """Non-NULL foreign key values with no parent row, one anti-join per edge."""
+def orphan_rows(rows: Rows, raw: Callable[[str], DataFrame]) -> DataFrame:
+    """Non-NULL foreign key values with no parent row: one pass per child table against all its parents.
+
+    Copies of a child row are removed from the orphans found, not from the whole table.
+    """
     out = []
-    for child, col, parent in FOREIGN_KEYS:
-        parents = rows(parent, KEYS[parent]).select(F.col(KEYS[parent]).alias(col))
+    for child in dict.fromkeys(child for child, _, _ in FOREIGN_KEYS):
+        edges = [(col, parent) for c, col, parent in FOREIGN_KEYS if c == child]
+        found = raw(child).select(F.col(KEYS[child]).alias("row_id"), *[col for col, _ in edges])
+        for col, parent in edges:
+            known = rows(parent, KEYS[parent]).select(F.col(KEYS[parent]).alias(f"_{col}"))
+            found = found.join(known, F.col(col) == F.col(f"_{col}"), "left")
+        missing = [
+            F.when(F.col(col).isNotNull() & F.col(f"_{col}").isNull(), F.struct(F.lit(col).alias("column_name"), F.col(col).alias("missing_id")))
+            for col, _ in edges
+        ]
         out.append(
-            rows(child, col)
-            .where(F.col(col).isNotNull())
-            .join(parents, col, "left_anti")
-            .select(
-                F.lit(child).alias("child_table"),
-                F.lit(col).alias("column_name"),
-                F.col(KEYS[child]).alias("row_id"),
-                F.col(col).alias("missing_id"),
-            )
+            found.select("row_id", F.explode(F.array_compact(F.array(*missing))).alias("_m"))
+            .select(F.lit(child).alias("child_table"), "_m.column_name", "row_id", "_m.missing_id")
+            .distinct()
         )
     return _union(out)
 

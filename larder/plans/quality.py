@@ -111,7 +111,8 @@ def unique_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def orphan_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ops.orphan_rows(Tables(spark, data_dir).rows)
+    t = Tables(spark, data_dir)
+    return ops.orphan_rows(t.rows, t.raw)
 
 
 def table_counts(spark: SparkSession, data_dir: str) -> DataFrame:
