@@ -20,6 +20,7 @@ UNSEEN = set("head script style template noscript iframe object svg canvas audio
 # What a start tag ends if it is still open, and the elements such an end doesn't reach beyond.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 HOLDS = set("ul ol dl table div section article main aside header footer nav body html form blockquote".split())
+IN_HEAD = set("base basefont bgsound link meta noframes noscript script style template title".split())
 NAMED_BY = ("class", "id", "role", "itemprop")
 
 PAGES_AT_A_TIME = 64
@@ -32,6 +33,7 @@ class Page(HTMLParser):
 
     Void elements and plain inline ones are not nodes: their text belongs to
     the element around them. Missing end tags are filled in, stray ones ignored.
+    An open head ends at the first text or element that can't stand in one.
     """
 
     def __init__(self, html: str):
@@ -49,7 +51,15 @@ class Page(HTMLParser):
             self._unseen -= tag in UNSEEN
         del self._open[to:]
 
+    def _end_head(self, anywhere: bool = False) -> None:
+        for at in range(1, len(self._open)) if anywhere else [len(self._open) - 1]:
+            if self._open[at][0] == "head":
+                self._pop(at)
+                break
+
     def handle_starttag(self, tag: str, attrs: list) -> None:
+        if tag not in IN_HEAD and tag != "html":
+            self._end_head(anywhere=tag == "body")
         if tag not in INLINE:
             self.pieces.append((self._open[-1][1], " ", False))
         if tag in VOID or tag == "html":
@@ -85,6 +95,8 @@ class Page(HTMLParser):
             self.pieces.append((self._open[-1][1], " ", False))
 
     def handle_data(self, data: str) -> None:
+        if self._unseen and not data.isspace():
+            self._end_head()
         if not self._unseen:
             self.pieces.append((self._open[-1][1], data, self._links > 0))
 

@@ -55,6 +55,21 @@ def test_main_text_of_pages(spark):
     assert extract_main_text(rows.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize(
+    "start",
+    [
+        "<html><head><title>T</title><style>p {}</style><body>",
+        "<head><meta charset=utf-8><title>T</title>",
+        "<head><title>T</title><noscript><img src=x></noscript><script>1</script><body class=home>",
+        "<head><head><title>T</title>",
+    ],
+)
+def test_main_text_behind_a_head_without_end_tag(extractor, start):
+    article = "<article><h1>One</h1><p>two three</p></article><footer>&copy; x</footer>"
+    assert extractor.texts([start + article]) == ["One two three"]
+    assert extractor.texts([start + "just text"]) == ["just text"]
+
+
 def test_choice_of_nodes_is_the_best_consistent_one():
     r = np.random.default_rng(4)
     for _ in range(60):
