@@ -73,7 +73,7 @@ class Page(HTMLParser):
                         break
                 elif self._open[at][0] in HOLDS:
                     break
-        names = tuple(sorted({t.lower() for k, v in attrs if k in NAMED_BY and v for t in _TOKEN.findall(v[:500])}))
+        names = tuple(sorted({t.lower() for k, v in attrs if k in NAMED_BY and v for t in _TOKEN.findall(v)}))
         node = self._open[-1][1]
         if tag not in INLINE or names:
             self.tags.append(tag)

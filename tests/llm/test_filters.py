@@ -70,6 +70,11 @@ def test_main_text_behind_a_head_without_end_tag(extractor, start):
     assert extractor.texts([start + "just text"]) == ["just text"]
 
 
+def test_all_words_of_long_attributes_are_read():
+    utilities = " ".join(f"mt-{i} px-{i}" for i in range(100))
+    assert "sidebar" in Page(f'<div class="{utilities} sidebar">x</div>').names[1]
+
+
 def test_choice_of_nodes_is_the_best_consistent_one():
     r = np.random.default_rng(4)
     for _ in range(60):
