@@ -29,24 +29,57 @@ TEMPLATES: dict[str, list[str]] = {
     ],
     "GPL-3.0": [
         "Licensed under the GNU General Public License, version 3",
+        "GNU General Public License Version 3, 29 June 2007",
         "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
         "Public License as published by the Free Software Foundation, either version 3 of the License",
     ],
     "GPL-2.0": [
         "Licensed under the GNU General Public License, version 2",
+        "GNU General Public License Version 2, June 1991",
         "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General "
         "Public License as published by the Free Software Foundation; either version 2 of the License",
     ],
-    "LGPL-3.0": ["Licensed under the GNU Lesser General Public License, version 3"],
+    "AGPL-3.0": [
+        "Licensed under the GNU Affero General Public License, version 3",
+        "GNU Affero General Public License Version 3, 19 November 2007",
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General "
+        "Public License as published by the Free Software Foundation, either version 3 of the License",
+    ],
+    "LGPL-3.0": [
+        "Licensed under the GNU Lesser General Public License, version 3",
+        "GNU Lesser General Public License Version 3, 29 June 2007",
+        "This library is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser General "
+        "Public License as published by the Free Software Foundation, either version 3 of the License",
+    ],
+    "LGPL-2.1": [
+        "Licensed under the GNU Lesser General Public License, version 2.1",
+        "GNU Lesser General Public License Version 2.1, February 1999",
+        "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General "
+        "Public License as published by the Free Software Foundation; either version 2.1 of the License",
+    ],
     "MPL-2.0": [
         "Licensed under the Mozilla Public License, version 2.0",
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
     ],
-    "BSD-3-Clause": [
-        "Released under the 3-Clause BSD License",
+    "BSD-3-Clause": ["Released under the 3-Clause BSD License"],
+    "BSD-2-Clause": [
+        "Released under the 2-Clause BSD License",
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
         "the following conditions are met",
     ],
+    "ISC": [
+        "Released under the ISC License",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+        "granted, provided that the above copyright notice and this permission notice appear in all copies",
+    ],
+    "0BSD": [
+        "Released under the Zero-Clause BSD License",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted",
+    ],
+    "Unlicense": [
+        "Released into the public domain under the Unlicense",
+        "This is free and unencumbered software released into the public domain",
+    ],
     "CC-BY-4.0": [
         "Licensed under CC BY 4.0",
         "This work is licensed under a Creative Commons Attribution 4.0 International License",
@@ -59,11 +92,25 @@ TEMPLATES: dict[str, list[str]] = {
     "LicenseRef-Reserved": ["All rights reserved"],
 }
 
+UNKNOWN = "LicenseRef-Unknown"
+
 LICENSE_FILE = r"(?i)^(licen[cs]e|copying|unlicense|notice)([.\-_].*)?$"
+# Those that state a licence whatever they say: neither code such as license.py nor a NOTICE, which may hold credits only.
+LICENSE_TEXT = (
+    r"^((?i:licen[cs]e|copying|unlicense)([\-_][^.]*|([.\-_].*)?\.(?i:txt|text|md|markdown|rst|adoc|html?|rtf|pdf))?"
+    r"|(LICEN[CS]E|COPYING|UNLICENSE)[.\-_].*)$"
+)
 
 _EVERYDAY = set("a all and any are as at by do either except file for free from in is it may not of or person that the this to under use with work you".split())
 _TERMS = re.compile(r"[^\W_]+")
 _SENTENCES = re.compile(r"(?<=[.;!?])\s+|\n")
+_WRAPPED = re.compile(r"(?<=[.;:!?])\s+")  # sentences that go on over line ends
+# Licences that open alike: how both open, what only the longer one goes on to say, and its name, by the name of the shorter one.
+_LONGER = {
+    "BSD-2-Clause": (re.compile(r"redistribution[\W_]+and[\W_]+use[\W_]+in"), re.compile(r"endorse[\W_]+or[\W_]+promote"), "BSD-3-Clause"),
+    "0BSD": (re.compile(r"permission[\W_]+to[\W_]+use"), re.compile(r"provided[\W_]+that[\W_]+the[\W_]+above"), "ISC"),
+}
+_KINDS = {"affero", "lesser", "noncommercial"}  # a notice with one of these is of no licence without it
 _PARAGRAPHS = re.compile(r"\n\s*\n")
 
 
@@ -72,21 +119,27 @@ class Matcher:
 
     Sentences, lines, paragraphs and the whole text are compared as sparse TF-IDF
     vectors with every template. Terms that few licences use weigh most; terms
-    that no template has weigh as much as the rarest.
+    that no template has weigh as much as the rarest. A template that names a
+    version matches only text with its numbers. Where two licences open with the
+    same words, what follows up to the next such opening decides.
     """
 
     def __init__(self, templates: dict[str, list[str]], least: float):
         self.least = least
-        counted = [(name, Counter(_TERMS.findall(t.lower()))) for name, texts in templates.items() for t in texts]
-        seen = Counter(term for _, c in counted for term in c)
+        counted = [
+            (name, Counter(_TERMS.findall(t.lower())), name in _LONGER and bool(_LONGER[name][0].search(t.lower())))
+            for name, texts in templates.items()
+            for t in texts
+        ]
+        seen = Counter(term for _, c, _ in counted for term in c)
         self._other = 1 + math.log(1 + len(counted))
         self._idf = {term: 1 + math.log((1 + len(counted)) / n) for term, n in seen.items()}
         self._templates, needed = [], set()
-        for name, counts in counted:
+        for name, counts, opens in counted:
             weights = {term: n * self._idf[term] for term, n in counts.items()}
             norm = math.sqrt(sum(w * w for w in weights.values()))
             weights = {term: w / norm for term, w in weights.items()}
-            self._templates.append((name, weights))
+            self._templates.append((weights, {t for t in weights if t.isdigit()}, weights.keys() & _KINDS, name, opens))
             # Everyday and short words can't reach the cosine alone: a match needs one of the other terms.
             reached = 0.0
             for term in sorted(weights, key=lambda t: (t not in _EVERYDAY, len(t), t)):
@@ -95,22 +148,42 @@ class Matcher:
                     needed.add(term)
         self._needed = re.compile(rf"(?<![^\W_])(?:{'|'.join(sorted(needed, key=len, reverse=True))})(?![^\W_])").search
 
-    def _match(self, text: str) -> tuple[float, str] | None:
+    def _match(self, text: str) -> tuple[float, str, bool] | None:
+        """Cosine and licence of the best template, and whether that is an opening which a longer licence shares."""
         if not self._needed(text):
             return None
         counts = Counter(_TERMS.findall(text))
+        if len(counts) < 2:  # a word such as "mit" is no notice by itself
+            return None
         weights = {term: n * self._idf.get(term, self._other) for term, n in counts.items()}
         norm = math.sqrt(sum(w * w for w in weights.values()))
-        best = max((sum(w * weights.get(term, 0) for term, w in t.items()) / norm, name) for name, t in self._templates)
-        return best if best[0] >= self.least else None
+        kinds = counts.keys() & _KINDS
+        best = max(
+            (
+                (sum(w * weights.get(term, 0) for term, w in t.items()) / norm, name, opens)
+                for t, version, kind, name, opens in self._templates
+                if kind == kinds and version <= counts.keys()
+            ),
+            default=None,
+        )
+        return best if best and best[0] >= self.least else None
 
     def licenses(self, text: str | None) -> list[str]:
         text = (text or "").lower()
         if not self._needed(text):
             return []
         paragraphs = _PARAGRAPHS.split(text)
-        parts = {*_SENTENCES.split(text), *paragraphs, text}
-        return sorted({found[1] for part in parts if part and (found := self._match(part))})
+        parts = {*_SENTENCES.split(text), *_WRAPPED.split(text), *paragraphs, text}
+        names = set()
+        for part in parts:
+            if part and (found := self._match(part)):
+                _, name, opens = found
+                if opens:
+                    opening, more, longer = _LONGER[name]
+                    names |= {longer if more.search(rest) else name for rest in opening.split(text)[1:]} or {name}
+                else:
+                    names.add(name)
+        return sorted(names)
 
 
 def scan_licenses(
@@ -120,7 +193,8 @@ def scan_licenses(
 
     A file with a notice in its text has that licence. Any other file takes
     those of the licence files (LICENSE, COPYING and the like) in the nearest
-    folder on its path that has one with a known licence. Folders end at "/".
+    folder on its path that has one. A licence file without a known notice, even
+    an empty one, has the licence LicenseRef-Unknown. Folders end at "/".
 
     Returns per row: ``path_col``, licenses (SPDX names in order, empty if
     none), basis (own, folder or none) and folder (the one inherited from). Null
@@ -138,9 +212,11 @@ def scan_licenses(
     rows = files.select(F.col(path_col).cast("string").alias("path"), F.col(text_col).alias("text"))
     scanned = staged(rows.mapInArrow(find, "path string, own array<string>"), "license-notices")
     folder = F.regexp_extract("path", "^(.*/)?[^/]*$", 1)
-    placed = scanned.withColumn("_folder", folder)
+    file = F.regexp_extract("path", "([^/]*)$", 1)
+    unknown = (F.size("own") == 0) & file.rlike(LICENSE_TEXT)
+    placed = scanned.select("path", F.when(unknown, F.array(F.lit(UNKNOWN))).otherwise(F.col("own")).alias("own"), folder.alias("_folder"))
     licensed = (
-        placed.where(F.regexp_extract("path", "([^/]*)$", 1).rlike(LICENSE_FILE) & (F.size("own") > 0))
+        placed.where(file.rlike(LICENSE_FILE) & (F.size("own") > 0))
         .select(F.col("_folder").alias("_above"), F.explode("own").alias("_license"))
         .groupBy("_above")
         .agg(F.array_sort(F.collect_set("_license")).alias("_inherited"))  # no longer than the list of templates

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from larder.llm import quality_model, quality_rules
-from larder.llm.licenses import scan_licenses
+from larder.llm.licenses import LEAST_COSINE, TEMPLATES, Matcher, scan_licenses
 from larder.llm.main_text import Extractor, Page, consistent, extract_main_text
 from larder.llm.sample_pages import MARK, _Writer
 from larder.llm.sharding import assign_shards, build_directory, write_shards
@@ -218,3 +218,50 @@ def test_licenses_of_files_and_folders(spark):
         "top.py": ([], "none", None),
     }
     assert len(got) == len(rows) and sorted(r.basis for r in got if r.path is None) == ["none", "own"]
+
+
+def test_nearest_license_file_decides_even_if_unknown(spark):
+    files = {
+        "LICENSE": "Released under the MIT License.",
+        "a/LICENSE": "You may use this on Sundays.",
+        "a/b/code.py": "x = 1",
+        "c/COPYING": None,
+        "c/code.py": "x = 1",
+        "d/license.py": "def license(): pass",
+        "d/NOTICE": "Thanks to all who helped.",
+        "d/code.py": "x = 1",
+    }
+    got = scan_licenses(spark.createDataFrame(list(files.items()), "path string, text string")).collect()
+    unknown = ["LicenseRef-Unknown"]
+    assert {r.path: (r.licenses, r.folder) for r in got} == {
+        "LICENSE": (["MIT"], None),
+        "a/LICENSE": (unknown, None),
+        "a/b/code.py": (unknown, "a/"),
+        "c/COPYING": (unknown, None),
+        "c/code.py": (unknown, "c/"),
+        "d/license.py": (["MIT"], ""),
+        "d/NOTICE": (["MIT"], ""),
+        "d/code.py": (["MIT"], ""),
+    }
+
+
+def test_licenses_with_like_words_are_told_apart():
+    gnu = "This {} is free software: you can redistribute it and/or modify\nit under the terms of the GNU {}General Public License as published by\nthe Free Software Foundation, either version {} of the License, or\n(at your option) any later version."
+    bsd = "Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided that the following conditions are met:\n\n1. Redistributions of source code must retain the above copyright notice.\n"
+    names = "3. Neither the name of the copyright holder nor the names of its\n   contributors may be used to endorse or promote products derived from\n   this software without specific prior written permission.\n"
+    fee = "Permission to use, copy, modify, and/or distribute this software for any\npurpose with or without fee is hereby granted"
+    texts = {
+        gnu.format("program", "", "3"): ["GPL-3.0"],
+        gnu.format("program", "Affero ", "3"): ["AGPL-3.0"],
+        gnu.format("library", "Lesser ", "3"): ["LGPL-3.0"],
+        gnu.format("library", "Lesser ", "2.1"): ["LGPL-2.1"],
+        bsd: ["BSD-2-Clause"],
+        bsd + names: ["BSD-3-Clause"],
+        bsd + names + bsd: ["BSD-2-Clause", "BSD-3-Clause"],
+        fee + ".": ["0BSD"],
+        fee + ", provided that the above\ncopyright notice and this permission notice appear in all copies.": ["ISC"],
+        "This is free and unencumbered software released into the public domain.": ["Unlicense"],
+    }
+    matcher = Matcher(TEMPLATES, LEAST_COSINE)
+    assert {text: matcher.licenses(text) for text in texts} == texts
+    assert all(matcher.licenses(notice) == [name] for name, notices in TEMPLATES.items() for notice in notices)
