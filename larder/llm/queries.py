@@ -13,9 +13,10 @@ from larder.llm.near_vectors import near_vectors
 from larder.llm.packing import pack, token_lengths
 from larder.llm.quality_model import fit, held_out, score
 from larder.llm.quality_rules import judge, measure
-from larder.llm.sharding import assign_shards, build_directory
+from larder.llm.sharding import build_directory, write_shards
 from larder.llm.token_files import read_token_files, write_token_files
 from larder.llm.word_table import decode, encode_documents
+from larder.sources.staging import staging_path
 
 BYTE_LEVEL_BPE = "byte_bpe_50k.json"
 WORD_BPE = "word_bpe_49k.json"
@@ -66,10 +67,17 @@ def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def shard_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """The shard of every document, none over 32 MiB of text: see ``sharding.build_directory``."""
-    docs = _table(spark, folder, "documents").select("doc_id", "text")
-    sized = docs.select("*", F.octet_length("text").alias("n_bytes"))
-    return assign_shards(sized, build_directory(docs, SHARD_BYTES)).drop("text")
+    """Write all documents as shards of at most 32 MiB of text and list them as read back: doc_id, n_bytes, shard, shard_bytes.
+
+    See ``sharding.build_directory`` for the texts that may exceed the limit.
+    """
+    docs = _table(spark, folder, "documents")
+    path = staging_path(spark, "document-shards")
+    write_shards(docs, build_directory(docs, SHARD_BYTES), path)
+    stored = spark.read.schema(docs.select("doc_id", "text").withColumn("shard", F.lit("")).schema).parquet(path)
+    rows = stored.select("doc_id", F.octet_length("text").alias("n_bytes"), "shard")
+    sizes = rows.groupBy("shard").agg(F.coalesce(F.sum("n_bytes"), F.lit(0)).alias("shard_bytes"))
+    return rows.join(sizes, "shard").select("doc_id", "n_bytes", "shard", "shard_bytes")
 
 
 def main_text_of_pages(spark: SparkSession, folder: str) -> DataFrame:

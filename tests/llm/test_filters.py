@@ -13,6 +13,7 @@ from larder.llm import quality_model, quality_rules
 from larder.llm.licenses import LEAST_COSINE, TEMPLATES, Matcher, scan_licenses
 from larder.llm.main_text import Extractor, Page, consistent, extract_main_text
 from larder.llm.sample_pages import MARK, _Writer
+from larder.llm.queries import shard_documents
 from larder.llm.sharding import assign_shards, build_directory, write_shards
 
 
@@ -189,6 +190,16 @@ def test_shards_of_small_and_empty_tables(spark):
     assert assign_shards(docs.limit(0), build_directory(docs.limit(0), 100)).count() == 0
 
 
+def test_documents_are_written_to_their_shards(spark, tmp_path):
+    docs = spark.createDataFrame([(1, "é", "fr"), (2, None, "en"), (3, "abc", None)], "doc_id long, text string, lang string")
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    got = shard_documents(spark, str(tmp_path))
+    assert sorted(map(tuple, got.collect())) == [(1, 2, "b", 5), (2, None, "b", 5), (3, 3, "b", 5)]
+    files = got.inputFiles()
+    assert files and all("/shard=b/" in f for f in files)
+    assert sorted(map(tuple, spark.read.parquet(*files).collect())) == sorted(map(tuple, docs.collect()))
+
+
 # Licences
 
 
