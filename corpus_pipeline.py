@@ -30,9 +30,17 @@ def keep_regular_text(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of every group of near duplicates."""
-    dropped = near_duplicates(docs).where("not kept").select(F.col("doc_id").alias("_dropped"))
-    return docs.join(staged(dropped, "near-duplicates"), F.col("doc_id") == F.col("_dropped"), "left_anti")
+    """Keep one document of every group of near duplicates: the one with the smallest id, or any if none has an id.
+
+    Rows are told apart by a key of their own, as ids may be missing or repeated.
+    """
+    keyed = staged(docs.withColumn("_row", F.monotonically_increasing_id()), "keyed-documents")
+    groups = staged(near_duplicates(keyed, "_row").select("_row", "component_id"), "near-duplicates")
+    members = groups.join(keyed.select("_row", "doc_id"), "_row")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row"))
+    kept = members.groupBy("component_id").agg(first.alias("_first")).select(F.col("_first._row").alias("_row"))
+    dropped = staged(groups.select("_row").join(kept, "_row", "left_anti"), "dropped-rows")
+    return keyed.join(dropped, "_row", "left_anti").select(*docs.columns)
 
 
 def pack_batches(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

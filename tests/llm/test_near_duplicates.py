@@ -5,6 +5,7 @@ import random
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from larder.llm import near_text, near_vectors
 from larder.llm.near_text import near_duplicates
 from larder.llm.near_vectors import near_vectors as link_vectors
@@ -97,3 +98,11 @@ def test_vectors_equal_comparison_of_all_pairs(spark, vectors, monkeypatch, bloc
     got = {r.vec_id: (r.n_links, r.component_id, r.kept) for r in link_vectors(rows).collect()}
     assert got == {i: (counts[i], group[i], group[i] == i) for i in vectors}
     assert link_vectors(rows.limit(0)).count() == 0
+
+
+def test_one_document_of_each_group_stays_whatever_its_id(spark):
+    texts = [" ".join(f"{name}{i}" for i in range(40)) for name in "abcd"]
+    rows = [(7, texts[0]), (7, texts[0]), (None, texts[1]), (None, texts[1]), (None, texts[2]), (5, texts[2]), (3, texts[2]), (7, texts[3])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = corpus_pipeline.keep_one_of_each(spark, docs, "")
+    assert sorted(map(tuple, got.collect()), key=lambda r: r[1]) == [(7, texts[0]), (None, texts[1]), (3, texts[2]), (7, texts[3])]
