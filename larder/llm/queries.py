@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +16,9 @@ from larder.llm.quality_model import fit, held_out, score
 from larder.llm.quality_rules import judge, measure
 from larder.llm.sharding import build_directory, write_shards
 from larder.llm.token_files import read_token_files, write_token_files
+from larder.llm import toxicity
+from larder.llm.vector_clusters import cluster_vectors
+from larder.llm.vector_codes import compress
 from larder.llm.word_table import decode, encode_documents
 from larder.sources.staging import staging_path
 
@@ -96,3 +100,42 @@ def document_round_trips(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(F.array_join(F.col("tokens").cast("array<string>"), " ").cast("binary"), 256).alias("ids_sha256"),
         F.sha2(decode(F.col("tokens"), tokenizer).cast("binary"), 256).alias("decoded_sha256"),
     )
+
+
+def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Learned toxicity of every document: doc_id, held_out, score and predicted (1 from a score of 0.7 on)."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    scored = toxicity.score(docs, toxicity.fit(docs, _table(spark, folder, "labels")))
+    return scored.select("doc_id", held_out("doc_id").alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def compress_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The code of every vector with its error, the errors summed by label, and a digest of the codebooks.
+
+    See ``vector_codes.compress``. A code holds two hexadecimal digits for each part of the vector.
+    """
+    coded, books = compress(_table(spark, folder, "embeddings"), keep=("label",))
+    digest = hashlib.sha256(",".join(map(str, books.ravel().tolist())).encode()).hexdigest()
+    by_label = coded.groupBy("label").agg(F.sum("error").alias("label_error"))
+    code = F.array_join(F.transform("codes", lambda c: F.lower(F.lpad(F.hex(c), 2, "0"))), "")
+    return (
+        coded.withColumnRenamed("label", "_label")
+        .join(by_label, F.col("_label").eqNullSafe(F.col("label")))
+        .select("vec_id", code.alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
+    )
+
+
+def cluster_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The cluster of every vector with its squared distance, their sums by cluster and in all, and a digest of the centroid.
+
+    See ``vector_clusters.cluster_vectors``.
+    """
+    assigned, centroids = cluster_vectors(_table(spark, folder, "embeddings"))
+    digests = [(i, hashlib.sha256(",".join(map(str, c)).encode()).hexdigest()) for i, c in enumerate(centroids.tolist())]
+    named = spark.createDataFrame(digests, "cluster int, centroid_sha256 string")
+    sums = assigned.groupBy("cluster").agg(F.sum("distance").alias("cluster_inertia"))
+    whole = sums.agg(F.sum("cluster_inertia").alias("inertia"))
+    # One row per centroid.
+    return assigned.join(F.broadcast(sums.crossJoin(whole).join(named, "cluster")), "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256"
+    )
