@@ -26,6 +26,7 @@ NAMED_BY = ("class", "id", "role", "itemprop")
 PAGES_AT_A_TIME = 64
 SAMPLE = 700  # made-up pages that the trees learn from
 _TOKEN = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+_COMMENT = re.compile(r"<!--(?:-?>|.*?(?:--!?>|\Z))", re.DOTALL)
 
 
 class Page(HTMLParser):
@@ -34,6 +35,8 @@ class Page(HTMLParser):
     Void elements and plain inline ones are not nodes: their text belongs to
     the element around them. Missing end tags are filled in, stray ones ignored.
     An open head ends at the first text or element that can't stand in one.
+    Declarations of any kind are passed over like comments. A comment that is
+    never closed takes the rest of the page, any other markup ends at the next ``>``.
     """
 
     def __init__(self, html: str):
@@ -45,6 +48,25 @@ class Page(HTMLParser):
         self.feed(html)
         self.close()
 
+    def _end(self, start: int, found: int = -1) -> int:
+        """Where the markup from ``start`` ends: the parser gives a negative number if it isn't closed."""
+        return found if found >= 0 else self.rawdata.find(">", start) + 1 or len(self.rawdata)
+
+    def parse_comment(self, i: int, report: bool = True) -> int:
+        return _COMMENT.match(self.rawdata, i).end()
+
+    def parse_html_declaration(self, i: int) -> int:
+        return self._end(i)
+
+    def parse_pi(self, i: int) -> int:
+        return self._end(i)
+
+    def parse_starttag(self, i: int) -> int:
+        return self._end(i, super().parse_starttag(i))
+
+    def parse_endtag(self, i: int) -> int:
+        return self._end(i, super().parse_endtag(i))
+
     def _pop(self, to: int) -> None:
         for tag, _ in self._open[to:]:
             self._links -= tag == "a"
@@ -226,7 +248,7 @@ def extract_main_text(pages: DataFrame, html_col: str = "html", name: str = "tex
     Menus, page headers and footers, sidebars, notices, adverts, forms and
     reader comments are left out, and all markup; the rest of the page is kept
     whole. Character references are decoded. Null and empty pages, and pages
-    without main text, give an empty text.
+    without main text, give an empty text. Broken markup never fails: see ``Page``.
     """
     sent = pages.sparkSession.sparkContext.broadcast(Extractor.learn())
     rows = pages.drop(name) if name != html_col else pages.withColumnRenamed(name, f"_{name}")

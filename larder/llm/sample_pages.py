@@ -16,10 +16,11 @@ PARTS = {
     "notice": (["div", "section", "aside"], "cookie cookie-banner consent gdpr notice alert popup modal overlay newsletter subscribe paywall disclaimer"),
     "advert": (["div", "aside", "section", "ins"], "ad ads advert advertisement ad-slot sponsored sponsor promo promotion adsbygoogle dfp banner-ad"),
     "form": (["form", "div"], "form search search-form login signup contact-form newsletter-form"),
-    "comments": (["section", "div", "ol", "aside"], "comments comment-list comment disqus responses replies discussion reader-comments feedback"),
+    "comments": (["section", "div", "ol", "aside"], "comments comment-list comment disqus responses replies discussion reader-comments feedback kommentare commentaires comentarios"),
     "share": (["div", "ul"], "share social social-share sharing buttons follow toolbar"),
 }
 BODY = "article-body post-content entry-content content story article post text body-text main-content page-content article-content entry prose markdown"
+HEADING = "entry-header article-header post-header title-block story-head"
 WRAPPERS = "container wrapper page wrap row col layout site main grid inner outer"
 
 
@@ -86,7 +87,10 @@ class _Writer:
         some = lambda kinds, most: [self.part(r.choice(kinds)) for _ in range(r.randint(0, most))]
         blocks = [self.block() for _ in range(int(14 ** r.random()))]
         if r.random() < 0.8:
-            blocks.insert(0, f'<h1 class="{MARK}">{self.words(1, 12)}</h1>')
+            title = f'<h1 class="{MARK}">{self.words(1, 12)}</h1>'
+            if r.random() < 0.35:  # the article's own header
+                title = f"<header{self.named(HEADING, 0.5, mark=True)}>{title}</header>"
+            blocks.insert(0, title)
         if r.random() < 0.3:
             blocks.insert(r.randint(0, len(blocks)), self.part(r.choice(["advert", "share", "notice", "sidebar", "form"])))
         body = "".join(blocks)

@@ -7,6 +7,8 @@ import zlib
 
 import numpy as np
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from larder.llm import quality_model, quality_rules
@@ -49,6 +51,11 @@ def test_main_text_of_pages(spark):
         5: ("just text", "just text"),
         6: ("<div class=post><p>" + "long words " * 50_000 + "</div>", ("long words " * 50_000).strip()),
         7: ("<p>" + "<div>" * 3000 + "deep", "deep"),
+        8: ("<p>a<![foo[x]]>b<!--> c", "ab c"),
+        9: ("<p>a</p><![ x", "a"),
+        10: ("<p>a</p><!-- never closed <p>b</p>", "a"),
+        11: ("<p>a</p><p class=\"x>b</p>", "a b"),
+        12: ("<p>a</p><?php echo 1", "a"),
     }
     rows = spark.createDataFrame([(i, "u", h, 9) for i, (h, _) in pages.items()], "page_id long, url string, html string, text int")
     got = extract_main_text(rows)
@@ -56,6 +63,22 @@ def test_main_text_of_pages(spark):
     assert extract_main_text(rows.limit(0)).count() == 0
 
 
+@given(st.lists(st.one_of(st.sampled_from("<! <!-- --> --!> <![ <![CDATA[ ]]> <? </ < > & &# &#x; &amp <p <p> </p> <a href=\" ' = / <script> </script> <table> <td>".split()), st.text(max_size=5))))
+@settings(max_examples=400, deadline=None)
+def test_no_markup_breaks_a_page(parts):
+    page = Page("".join(parts))
+    assert len(page.tags) == len(page.parents) == len(page.names)
+    page.text(np.ones(len(page.tags), bool))
+
+
+@pytest.mark.parametrize("own", ["<header><h1>Title</h1></header>", "<header class=entry-header><h1>Title</h1></header>", "<h1>Title</h1>"])
+@pytest.mark.parametrize("tag", ["article", "main"])
+def test_an_article_keeps_the_title_in_its_own_header(extractor, own, tag):
+    prose = "One two three four, five six. Seven eight nine ten. " * 5
+    page = f"<body><header><h1>Site</h1></header><{tag}>{own}<p>{prose}</p><p>{prose}</p></{tag}><footer>End</footer>"
+    assert extractor.texts([page]) == [f"Title {prose}{prose}".strip()]
+
+
 @pytest.mark.parametrize(
     "start",
     [
