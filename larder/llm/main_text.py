@@ -24,7 +24,7 @@ IN_HEAD = set("base basefont bgsound link meta noframes noscript script style te
 NAMED_BY = ("class", "id", "role", "itemprop")
 
 PAGES_AT_A_TIME = 64
-SAMPLE = 700  # made-up pages that the trees learn from
+SAMPLE = 1000  # made-up pages that the trees learn from
 _TOKEN = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _COMMENT = re.compile(r"<!--(?:-?>|.*?(?:--!?>|\Z))", re.DOTALL)
 
