@@ -14,7 +14,7 @@ from larder.plans.checkout import AS_OF as CHECKOUT_AS_OF
 from larder.sources.load import Tables
 from larder.sources.snapshots import SnapshotStore
 from larder.streaming import checkout as stream_checkout_job
-from larder.streaming import jobs
+from larder.streaming import jobs, stock
 from larder.streaming.common import RunFolders, run_to_end, table_stream
 
 STREAM_ORDER_STATUS_SQL = lifecycle.APPLY_STATUS_EVENTS_SQL
@@ -43,24 +43,23 @@ def stream_order_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_stock_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = Tables(spark, data_dir)
+    """Every movement with its lot's quantity before and after, whatever order the movements came in."""
     run = RunFolders(spark, "stock_ledger")
-    run_to_end(
-        jobs.start_stock_ledger(_source(spark, data_dir, "stock_movement"), t.rows("stock_batch"), run.sink(), run.checkpoint())
-    )
-    return jobs.ledger_table(spark, run.sink())
+    run_to_end(stock.start_stock_ledger(_source(spark, data_dir, "stock_movement"), run.sink(), run.checkpoint()))
+    return stock.ledger_table(spark, Tables(spark, data_dir).rows("stock_batch"), run.sink())
 
 
 def stream_stock_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each lot's first alert of low and of no stock, whatever order the movements came in."""
     t = Tables(spark, data_dir)
     run = RunFolders(spark, "stock_alerts")
     run_to_end(
-        jobs.start_stock_alerts(
+        stock.start_stock_alerts(
             _source(spark, data_dir, "stock_movement"), t.rows("stock_batch"), t.rows("inventory_alert"),
             run.sink(), run.checkpoint(),
         )
     )
-    return jobs.alerts_table(spark, run.sink())
+    return stock.alerts_table(spark, run.sink())
 
 
 def _delivery_counters(spark: SparkSession, data_dir: str) -> tuple[Tables, DataFrame, DataFrame]:

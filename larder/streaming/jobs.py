@@ -1,4 +1,4 @@
-"""Continuous versions of the stock, order and rating jobs.
+"""Continuous versions of the order and rating jobs (those on stock are in ``streaming.stock``).
 
 Each job reads a table as a stream of files, keeps per-key state in the
 checkpoint, writes every micro-batch through an idempotent sink, and has a
@@ -6,9 +6,7 @@ reader that turns the sink into the same table its batch twin computes.
 Per-key logic uses ``applyInPandasWithState``, with the state of a range of
 ids (``ID_RANGE`` lots or orders) in one row and each range processed with
 vectorized pandas; events of a key are sorted by ``seq`` inside each micro-batch.
-Lot balances and alerts apply movements in arrival order and skip anything at
-or below the lot's last applied ``seq`` (repeats, late arrivals). Order status
-and delivery counters merge by ``seq`` instead, so their result is the same
+Order status and delivery counters merge by ``seq``, so their result is the same
 however events are cut or ordered, and meet the order table only when their
 result is read, so no micro-batch scans it. Counters use Spark's streaming
 aggregation.
@@ -178,167 +176,6 @@ def late_events(spark: SparkSession, orders: DataFrame, sink: str) -> DataFrame:
     return late.join(orders.select("order_id"), "order_id", "left_semi")
 
 
-# ---------------------------------------------------------------- lot balances and alerts
-
-LOT_STATE = "batch_id array<long>, balance array<long>, last_seq array<long>, low_open array<boolean>, " \
-    "out_open array<boolean>"
-LEDGER_OUT = "movement_id long, batch_id long, seq long, status string, before_quantity long, after_quantity long"
-ALERT_OUT = "batch_id long, alert_type string, severity string, seq long, alert_message string"
-
-
-def _lot_replay(batches, state: GroupState) -> tuple[pd.DataFrame, pd.DataFrame]:
-    """New movements of a range of lots replayed from their balances, and the lots' new state.
-
-    Each lot starts from its initial quantity (or its saved balance), takes
-    its movements in seq order, skips any at or below its last applied seq,
-    and moves only on COMMITTED ones. Returns (movements with before/after,
-    state indexed by lot).
-    """
-    frames = list(batches)
-    ev = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
-    if state.exists:
-        ids, balance, last_seq, low_open, out_open = state.get
-        st = pd.DataFrame(
-            {"balance": _longs(balance), "last_seq": _longs(last_seq),
-             "low_open": [bool(v) for v in low_open], "out_open": [bool(v) for v in out_open]},
-            index=_longs(ids),
-        )
-    else:
-        st = pd.DataFrame({"balance": [], "last_seq": [], "low_open": [], "out_open": []}, dtype="object")
-    init = ev.drop_duplicates("batch_id").set_index("batch_id")
-    fresh = init.index.difference(st.index)
-    if len(fresh):
-        st = pd.concat([st, pd.DataFrame({
-            "balance": init.loc[fresh, "initial_quantity"].astype("int64").tolist(),
-            "last_seq": [None] * len(fresh),
-            "low_open": init.loc[fresh, "low_open"].astype(bool).tolist(),
-            "out_open": init.loc[fresh, "out_open"].astype(bool).tolist(),
-        }, index=fresh)])
-    ev = ev.sort_values(["batch_id", "seq"], kind="stable").drop_duplicates(["batch_id", "seq"], keep="first")
-    last = pd.to_numeric(ev["batch_id"].map(st["last_seq"]), errors="coerce")
-    ev = ev[last.isna() | (ev["seq"] > last)].copy()
-    moved = ev["quantity_change"].where(ev["status"] == "COMMITTED", 0).astype("int64")
-    base = pd.to_numeric(ev["batch_id"].map(st["balance"])).astype("int64")
-    ev["after_quantity"] = base + moved.groupby(ev["batch_id"]).cumsum()
-    ev["before_quantity"] = ev["after_quantity"] - moved
-    if len(ev):
-        ends = ev.groupby("batch_id").agg(balance=("after_quantity", "last"), last_seq=("seq", "max"))
-        st.loc[ends.index, "balance"] = ends["balance"].astype("object")
-        st.loc[ends.index, "last_seq"] = ends["last_seq"].astype("object")
-    return ev, st
-
-
-def _save_lots(state: GroupState, st: pd.DataFrame) -> None:
-    st = st.sort_index()
-    state.update((
-        [int(i) for i in st.index],
-        _longs(st["balance"].tolist()),
-        _longs(st["last_seq"].tolist()),
-        [bool(v) for v in st["low_open"].tolist()],
-        [bool(v) for v in st["out_open"].tolist()],
-    ))
-
-
-def _ledger_step(key, batches, state: GroupState):
-    ev, st = _lot_replay(batches, state)
-    _save_lots(state, st)
-    if len(ev):
-        yield ev[["movement_id", "batch_id", "seq", "status", "before_quantity", "after_quantity"]].astype(
-            {"movement_id": "int64", "batch_id": "int64", "seq": "int64"}
-        )
-
-
-def _alert_step(key, batches, state: GroupState):
-    ev, st = _lot_replay(batches, state)
-    c = ev[(ev["status"] == "COMMITTED") & (ev["after_quantity"] != ev["before_quantity"])]
-    old, new = c["before_quantity"], c["after_quantity"]
-    level = pd.to_numeric(c["reorder_level"], errors="coerce")
-    out_rows = (new == 0) & (old > 0)
-    low_rows = ~out_rows & level.notna() & (new > 0) & (new <= level) & (old > level)
-    alerts = []
-    for kind, rows, flag in (("Out of Stock", out_rows, "out_open"), ("Low Stock", low_rows, "low_open")):
-        hit = c[rows.to_numpy()]
-        hit = hit[~hit["batch_id"].map(st[flag]).astype(bool).to_numpy()]
-        first = hit.drop_duplicates("batch_id", keep="first")
-        st.loc[first["batch_id"].tolist(), flag] = True
-        for r in first.itertuples(index=False):
-            b = int(r.batch_id)
-            if kind == "Out of Stock":
-                alerts.append((b, kind, "Critical", int(r.seq), f"CRITICAL: Batch {b} is completely out of stock."))
-            else:
-                alerts.append((b, kind, "High", int(r.seq),
-                               f"LOW STOCK: Batch {b} — Current: {int(r.after_quantity)}, Reorder Level: {int(r.reorder_level)}"))
-    _save_lots(state, st)
-    if alerts:
-        yield pd.DataFrame(alerts, columns=["batch_id", "alert_type", "severity", "seq", "alert_message"])
-
-
-def _lot_events(movements: DataFrame, stock_batch: DataFrame, inventory_alert: DataFrame | None) -> DataFrame:
-    lots = stock_batch.select("batch_id", "initial_quantity", "reorder_level")
-    if inventory_alert is not None:
-        open_ = inventory_alert.where((F.col("is_resolved") == F.lit(False)) & F.col("batch_id").isNotNull())
-        flags = open_.groupBy("batch_id").agg(
-            F.max(F.col("alert_type") == alert_ops.LOW_STOCK[0]).alias("low_open"),
-            F.max(F.col("alert_type") == alert_ops.OUT_OF_STOCK[0]).alias("out_open"),
-        )
-        lots = lots.join(flags, "batch_id", "left")
-    else:
-        lots = lots.withColumn("low_open", F.lit(False)).withColumn("out_open", F.lit(False))
-    lots = lots.fillna(False, ["low_open", "out_open"])
-    return movements.select("movement_id", "batch_id", "seq", "status", "quantity_change").join(lots, "batch_id")
-
-
-def start_stock_ledger(
-    movements: DataFrame, stock_batch: DataFrame, sink: str, checkpoint: str, trigger: dict | None = None
-) -> StreamingQuery:
-    """Ledger rows with before and after quantity for every new movement on a known lot."""
-    ledger = (
-        _lot_events(movements, stock_batch, None)
-        .withColumn("id_range", F.floor(F.col("batch_id") / F.lit(ID_RANGE)))
-        .groupBy("id_range")
-        .applyInPandasWithState(_ledger_step, LEDGER_OUT, LOT_STATE, "append", GroupStateTimeout.NoTimeout)
-    )
-    return (
-        ledger.writeStream.outputMode("append")
-        .foreachBatch(batch_sink(sink))
-        .option("checkpointLocation", checkpoint)
-        .trigger(**(trigger or {"availableNow": True}))
-        .start()
-    )
-
-
-def ledger_table(spark: SparkSession, sink: str) -> DataFrame:
-    return read_batches(spark, sink, LEDGER_OUT).drop("micro_batch")
-
-
-def start_stock_alerts(
-    movements: DataFrame,
-    stock_batch: DataFrame,
-    inventory_alert: DataFrame,
-    sink: str,
-    checkpoint: str,
-    trigger: dict | None = None,
-) -> StreamingQuery:
-    """Low-stock and out-of-stock alerts on the movement stream, quiet while one of the type is open."""
-    alerts = (
-        _lot_events(movements, stock_batch, inventory_alert)
-        .withColumn("id_range", F.floor(F.col("batch_id") / F.lit(ID_RANGE)))
-        .groupBy("id_range")
-        .applyInPandasWithState(_alert_step, ALERT_OUT, LOT_STATE, "append", GroupStateTimeout.NoTimeout)
-    )
-    return (
-        alerts.writeStream.outputMode("append")
-        .foreachBatch(batch_sink(sink))
-        .option("checkpointLocation", checkpoint)
-        .trigger(**(trigger or {"availableNow": True}))
-        .start()
-    )
-
-
-def alerts_table(spark: SparkSession, sink: str) -> DataFrame:
-    return read_batches(spark, sink, ALERT_OUT).drop("micro_batch")
-
-
 # ---------------------------------------------------------------- delivery counters
 
 DELIVERY_STATE = (

@@ -12,7 +12,7 @@ from larder.plans import alerts as alert_plans
 from larder.plans import inventory as inventory_plans
 from larder.plans import lifecycle as lifecycle_plans
 from larder.sources.load import Tables
-from larder.streaming import jobs
+from larder.streaming import jobs, stock
 from larder.streaming.common import table_stream
 from tests.oracle import assert_same_rows, duck
 from larder.plans import streams as stream_plans
@@ -44,14 +44,14 @@ def _jobs(spark, data_dir):
         ),
         "ledger": (
             "stock_movement",
-            lambda s, sink, ck: jobs.start_stock_ledger(s, t.rows("stock_batch"), sink, ck),
-            lambda sink: jobs.ledger_table(spark, sink),
+            lambda s, sink, ck: stock.start_stock_ledger(s, sink, ck, width=60),
+            lambda sink: stock.ledger_table(spark, t.rows("stock_batch"), sink),
             inventory_plans.REPLAY_MOVEMENTS_SQL,
         ),
         "alerts": (
             "stock_movement",
-            lambda s, sink, ck: jobs.start_stock_alerts(s, t.rows("stock_batch"), t.rows("inventory_alert"), sink, ck),
-            lambda sink: jobs.alerts_table(spark, sink),
+            lambda s, sink, ck: stock.start_stock_alerts(s, t.rows("stock_batch"), t.rows("inventory_alert"), sink, ck, width=60),
+            lambda sink: stock.alerts_table(spark, sink),
             alert_plans.STOCK_ALERTS_SQL,
         ),
         "delivery": (
@@ -87,12 +87,8 @@ def _jobs(spark, data_dir):
     }
 
 
-# The stock ledger and stock alerts apply movements in arrival order and skip any movement at or
-# below the lot's last applied seq, so they equal their batch twins only on input in seq order; the
-# small table set with shuffled rows is used for the jobs whose result does not depend on order.
-CASES = [(job, "sf0.01") for job in ("status", "ledger", "alerts", "delivery", "courier deliveries", "ratings", "volume", "expiry")] + [
-    (job, "odd") for job in ("status", "delivery", "courier deliveries", "ratings", "volume", "expiry")
-]
+JOBS = ("status", "ledger", "alerts", "delivery", "courier deliveries", "ratings", "volume", "expiry")
+CASES = [(job, dataset) for dataset in ("sf0.01", "odd") for job in JOBS]
 
 
 @pytest.mark.parametrize("job,dataset", CASES)
