@@ -61,6 +61,44 @@ def running_totals(
     return d.join(offsets, [*keys, "_rt_chunk"]).withColumns(sums).drop("_rt_chunk", *helpers)
 
 
+def ordered_totals(
+    df: DataFrame,
+    key: str,
+    order: list,
+    values: dict[str, Column | str],
+    per_key: DataFrame | None = None,
+    partitions: int | None = None,
+) -> DataFrame:
+    """``running_totals`` for rows whose order takes several columns of any type.
+
+    ``order`` must be a total order of the rows of a key (end it with a unique
+    column). Rows are range-partitioned by key and order, so a hot key is spread
+    over as many partitions as its size asks for. They are written with their
+    partition before they are summed, because a second pass over the range
+    exchange may draw other bounds.
+    """
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    s = (
+        df.withColumns({f"_ot_v_{name}": (F.col(v) if isinstance(v, str) else v).cast("bigint") for name, v in values.items()})
+        .repartitionByRange(n, F.col(key), *order)
+        .sortWithinPartitions(F.col(key), *order)
+        .withColumn("_ot_id", F.monotonically_increasing_id())
+        .withColumn("_ot_part", F.shiftright("_ot_id", 33))
+    )
+    s = staged(s, "ordered")
+    totals = s.groupBy(key, "_ot_part").agg(*[F.sum(f"_ot_v_{name}").alias(f"_ot_t_{name}") for name in values])
+    before = Window.partitionBy(key).orderBy("_ot_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(
+        key, "_ot_part", *[F.coalesce(F.sum(f"_ot_t_{name}").over(before), F.lit(0)).alias(f"_ot_b_{name}") for name in values]
+    )
+    if per_key is not None:
+        offsets = offsets.join(per_key, key)
+    within = Window.partitionBy(key, "_ot_part").orderBy("_ot_id").rowsBetween(Window.unboundedPreceding, 0)
+    sums = {name: F.col(f"_ot_b_{name}") + F.coalesce(F.sum(f"_ot_v_{name}").over(within), F.lit(0)) for name in values}
+    helpers = [f"_ot_{part}_{name}" for part in "vb" for name in values]
+    return s.join(offsets, [key, "_ot_part"]).withColumns(sums).drop("_ot_id", "_ot_part", *helpers)
+
+
 def running_total(
     df: DataFrame,
     key: str | list[str],

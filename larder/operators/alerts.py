@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from larder.functions.rules import severity_rank
-from larder.functions.sequences import global_positions
+from larder.functions.sequences import append_with_ids, global_positions
 from larder.functions.text import (
     crossing_low_message,
     crossing_out_message,
@@ -199,3 +199,14 @@ def new_alert_rows(raised: DataFrame, stock_batch: DataFrame, now: dt.datetime)
         F.lit(None).cast("timestamp_ntz").alias("resolved_at"),
         F.lit(now).cast("timestamp_ntz").alias("created_at"),
     )
+
+
+def append_alerts(inventory_alert: DataFrame, raised: DataFrame) -> DataFrame:
+    """The alert table with the rows of ``new_alert_rows`` added, numbered after its largest id."""
+    numbered = append_with_ids(
+        inventory_alert.select("alert_id"),
+        raised.select(F.lit(None).cast("bigint").alias("alert_id"), *raised.columns),
+        "alert_id",
+        [F.asc("batch_id"), F.asc("alert_type")],
+    )
+    return inventory_alert.unionByName(numbered.select(*inventory_alert.columns))

@@ -133,3 +133,44 @@ def store_lot_register(lots: DataFrame, product: DataFrame, warehouse: DataFrame
         (F.col("current_quantity") * F.col("cost_price")).cast("decimal(22,2)").alias("stock_value"),
         F.when(live, place).cast("int").alias("pick_order"),
     )
+
+
+def stock_outlook(stock_batch: DataFrame, orders: DataFrame, lines: DataFrame, as_of: dt.date, since: dt.date) -> DataFrame:
+    """Per store and product: sellable stock, recent sales, days of cover and units that will expire unsold.
+
+    ``orders`` carry their latest status. Sales are those of orders placed from
+    ``since`` until ``as_of`` that were neither cancelled nor returned; they
+    give the daily demand. If that goes on and the lots that expire first are
+    sold first, what is left over by an expiry date is the stock expiring until
+    then minus the demand until then. The largest such value is lost: units
+    that are left at one date can't be sold later, and later dates count them too.
+    """
+    pair = ["warehouse_id", "product_id"]
+    days = (as_of - since).days
+    undone = F.coalesce(canonical_status("order_status").isin("Cancelled", "Returned"), F.lit(False))
+    recent = orders.where((F.col("placed_at") >= F.lit(since)) & (F.col("placed_at") < F.lit(as_of)) & ~undone)
+    sold = (
+        lines.where(F.col("quantity") > 0)
+        .join(recent.select("order_id", "warehouse_id"), "order_id")
+        .groupBy(*pair)
+        .agg(F.sum("quantity").alias("units_sold"))
+    )
+    # One row per pair and expiry date from here on, however many lots there are.
+    expiring = (
+        stock_batch.where((F.col("current_quantity") > 0) & (F.col("expiry_date") > F.lit(as_of)))
+        .groupBy(*pair, "expiry_date")
+        .agg(F.sum("current_quantity").alias("units"))
+    )
+    until = Window.partitionBy(*pair).orderBy("expiry_date").rowsBetween(Window.unboundedPreceding, 0)
+    supply = expiring.withColumn("_until", F.sum("units").over(until)).join(sold, pair, "left")
+    # In units times days, so that it stays a whole number.
+    left = F.col("_until") * days - F.coalesce("units_sold", F.lit(0)) * F.datediff("expiry_date", F.lit(as_of))
+    live = supply.groupBy(*pair).agg(F.sum("units").alias("sellable_quantity"), F.max(left).alias("_left"))
+    lost = F.greatest(F.coalesce("_left", F.lit(0)), F.lit(0)).cast("decimal(38,6)") / days
+    return live.join(sold, pair, "full").select(
+        *pair,
+        F.coalesce("sellable_quantity", F.lit(0)).alias("sellable_quantity"),
+        F.coalesce("units_sold", F.lit(0)).alias("units_sold"),
+        (F.coalesce("sellable_quantity", F.lit(0)) * F.lit(float(days)) / F.col("units_sold")).alias("days_of_cover"),
+        F.round(lost, 2).cast("decimal(22,2)").alias("unsold_at_expiry"),
+    )

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from larder.functions.rules import LOW_STOCK_THRESHOLD, batch_status, stock_status
-from larder.functions.sequences import global_positions, running_total
+from larder.functions.sequences import global_positions, ordered_totals, running_total
 from larder.functions.text import signed_change_text
 
 PAIR = ["warehouse_id", "product_id"]
@@ -258,6 +258,95 @@ def replay_movements(stock_movement: DataFrame, stock_batch: DataFrame) -> DataF
     )
 
 
+def lot_ledger(stock_batch: DataFrame, stock_movement: DataFrame, lines: DataFrame) -> DataFrame:
+    """Everything that happened to every lot, numbered from 1 in time order, with its quantity before and after.
+
+    A lot starts with its opening Stock In. Movements and sales follow by time
+    (unknown times last), movements before sales of the same time, then by id.
+    Movements that weren't committed leave the quantity as it is. Entries of
+    unknown lots are left out.
+    """
+    none = F.lit(None)
+    opening = stock_batch.select(
+        "batch_id",
+        F.lit(0).alias("_kind"),
+        F.lit("Stock In").alias("transaction_type"),
+        none.cast("bigint").alias("source_id"),
+        none.cast("timestamp_ntz").alias("entry_time"),
+        F.col("initial_quantity").alias("quantity_change"),
+        F.col("initial_quantity").alias("_moved"),
+    )
+    moved = stock_movement.select(
+        "batch_id",
+        F.lit(1).alias("_kind"),
+        "transaction_type",
+        F.col("movement_id").alias("source_id"),
+        F.col("event_time").alias("entry_time"),
+        "quantity_change",
+        F.when(F.col("status") == "COMMITTED", F.col("quantity_change")).otherwise(F.lit(0)).alias("_moved"),
+    )
+    sold = lines.where(F.col("batch_id").isNotNull()).select(
+        "batch_id",
+        F.lit(2).alias("_kind"),
+        F.lit("Sale").alias("transaction_type"),
+        F.col("order_item_id").alias("source_id"),
+        F.col("created_at").alias("entry_time"),
+        (-F.col("quantity")).alias("quantity_change"),
+        (-F.col("quantity")).alias("_moved"),
+    )
+    order = [F.least(F.col("_kind"), F.lit(1)), F.asc_nulls_last("entry_time"), F.col("_kind"), F.col("source_id")]
+    lots = stock_batch.select("batch_id", *PAIR)
+    entries = ordered_totals(
+        opening.unionByName(moved).unionByName(sold), "batch_id", order, {"entry_no": F.lit(1), "new_quantity": "_moved"}, per_key=lots
+    )
+    return entries.select(
+        "batch_id",
+        "entry_no",
+        *PAIR,
+        "transaction_type",
+        "source_id",
+        "entry_time",
+        F.col("quantity_change").cast("int").alias("quantity_change"),
+        (F.col("new_quantity") - F.col("_moved")).alias("previous_quantity"),
+        "new_quantity",
+    )
+
+
+def expired_lots(stock_batch: DataFrame, open_alerts: DataFrame, as_of: dt.date) -> DataFrame:
+    """Lots to write off: expired before ``as_of`` and not empty, with the loss and whether an alert is due.
+
+    ``open_alerts`` holds ``batch_id`` and ``alert_type`` of unresolved alerts.
+    """
+    told = open_alerts.where((F.col("alert_type") == "Out of Stock") & F.col("batch_id").isNotNull())
+    lots = stock_batch.where((F.col("expiry_date") < F.lit(as_of)) & (F.col("current_quantity") > 0))
+    return lots.join(told.select("batch_id", F.lit(True).alias("_told")).distinct(), "batch_id", "left").select(
+        "batch_id",
+        *PAIR,
+        F.col("current_quantity").alias("previous_quantity"),
+        (-F.col("current_quantity")).alias("quantity_change"),
+        (F.col("current_quantity") * F.col("cost_price")).cast("decimal(22,2)").alias("loss_value"),
+        F.col("_told").isNull().alias("alert_raised"),
+    )
+
+
+def write_off(stock_batch: DataFrame, expired: DataFrame, now: dt.datetime) -> dict[str, DataFrame]:
+    """The lots after ``expired_lots`` were emptied, and an Expiry ledger row for each."""
+    gone = expired.select("batch_id", F.lit(0).alias("_left"))
+    lots = stock_batch.join(gone, "batch_id", "left").withColumn("current_quantity", F.coalesce("_left", "current_quantity"))
+    ledger = expired.select(
+        "batch_id",
+        F.lit("Expiry").alias("transaction_type"),
+        "quantity_change",
+        F.col("previous_quantity").cast("bigint").alias("previous_quantity"),
+        F.lit(0).cast("bigint").alias("new_quantity"),
+        F.lit("System").alias("reference_type"),
+        F.lit(None).cast("bigint").alias("reference_id"),
+        F.lit("System").alias("performed_by"),
+        F.lit(now).cast("timestamp_ntz").alias("transaction_date"),
+    )
+    return {"stock_batch": lots.select(*stock_batch.columns), "stock_ledger": ledger}
+
+
 def closing_balances(stock_movement: DataFrame, stock_batch: DataFrame) -> DataFrame:
     """Closing balance per lot: initial quantity plus its committed movements (no ordering needed)."""
     moved = (

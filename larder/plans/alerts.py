@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from larder.operators import alerts as ops
 from larder.operators.inventory import replay_movements
-from larder.functions.sequences import append_with_ids
 from larder.sources.load import Tables
 from larder.sources.snapshots import SnapshotStore
 
@@ -137,13 +136,7 @@ def stock_alerts_into(spark: SparkSession, data_dir: str, target: str) -> str:
     t = Tables(spark, data_dir)
     alerts_in = t.rows("inventory_alert")
     raised = ops.new_alert_rows(ops.stock_alerts(_changes(t), alerts_in), t.rows("stock_batch"), NOW)
-    raised = append_with_ids(
-        alerts_in.select("alert_id"),
-        raised.select(F.lit(None).cast("bigint").alias("alert_id"), *raised.columns),
-        "alert_id",
-        [F.asc("batch_id"), F.asc("alert_type")],
-    ).select(*alerts_in.columns)
-    return SnapshotStore(spark, target).commit({"inventory_alert": alerts_in.unionByName(raised)})
+    return SnapshotStore(spark, target).commit({"inventory_alert": ops.append_alerts(alerts_in, raised)})
 
 
 def resolve_alerts_into(spark: SparkSession, data_dir: str, target: str) -> str:

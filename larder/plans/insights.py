@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from larder.operators import insights as ops
 from larder.operators import lifecycle as lifecycle_ops
+from larder.plans import lifecycle
 from larder.plans.inventory import AS_OF
 from larder.sources.load import Tables
 from larder.sources.snapshots import SnapshotStore
@@ -72,6 +75,41 @@ FROM stock_batch b JOIN product p ON p.product_id = b.product_id JOIN warehouse
 LEFT JOIN live ON live.batch_id = b.batch_id
 """
 
+SALES_SINCE = dt.date(2026, 6, 1)
+
+STOCK_OUTLOOK_SQL = f"""
+WITH a AS ({lifecycle.APPLY_STATUS_EVENTS_SQL}),
+s AS (
+  SELECT o.warehouse_id, l.product_id, SUM(l.quantity) AS n
+  FROM (SELECT DISTINCT * FROM order_line) l
+  JOIN (SELECT DISTINCT order_id, warehouse_id, placed_at FROM order_header) o ON o.order_id = l.order_id
+  JOIN a ON a.order_id = o.order_id
+  WHERE l.quantity > 0 AND o.placed_at >= TIMESTAMP '2026-06-01' AND o.placed_at < TIMESTAMP '2026-07-01'
+    AND lower(trim(COALESCE(a.order_status, ''))) NOT IN ('cancelled', 'returned')
+  GROUP BY 1, 2),
+b AS (SELECT DISTINCT * FROM stock_batch WHERE current_quantity > 0 AND expiry_date > DATE '2026-07-01'),
+q AS (SELECT warehouse_id, product_id, SUM(current_quantity) AS q FROM b GROUP BY 1, 2),
+u AS (
+  SELECT e.warehouse_id, e.product_id, MAX(e.c - COALESCE(s.n, 0) * (e.expiry_date - DATE '2026-07-01') / 30.0) AS u
+  FROM (SELECT x.warehouse_id, x.product_id, x.expiry_date,
+               (SELECT SUM(y.current_quantity) FROM b y WHERE y.warehouse_id = x.warehouse_id AND y.product_id = x.product_id
+                AND y.expiry_date <= x.expiry_date) AS c
+        FROM b x) e
+  LEFT JOIN s ON s.warehouse_id = e.warehouse_id AND s.product_id = e.product_id GROUP BY 1, 2)
+SELECT warehouse_id, product_id, CAST(COALESCE(q.q, 0) AS BIGINT) AS sellable_quantity, CAST(COALESCE(s.n, 0) AS BIGINT) AS units_sold,
+       COALESCE(q.q, 0) / (s.n / 30.0) AS days_of_cover, CAST(ROUND(GREATEST(COALESCE(u.u, 0), 0), 2) AS DECIMAL(22,2)) AS unsold_at_expiry
+FROM q FULL JOIN s USING (warehouse_id, product_id) LEFT JOIN u USING (warehouse_id, product_id)
+"""
+
+
+def stock_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each store's stock of a product lasts at the pace of the last month, and what will expire unsold."""
+    t = Tables(spark, data_dir)
+    orders = lifecycle_ops.apply_status_events(
+        t.rows("order_header", "warehouse_id", "placed_at", "order_status", *lifecycle_ops.STAMPS), t.rows("status_event")
+    )
+    return ops.stock_outlook(t.rows("stock_batch"), orders, t.rows("order_line", "order_id", "product_id", "quantity"), AS_OF, SALES_SINCE)
+
 
 def basket_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)

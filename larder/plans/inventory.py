@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from larder.operators import alerts as alert_ops
 from larder.operators import catalog as catalog_ops
 from larder.operators import inventory as ops
 from larder.sources.load import Tables
@@ -133,6 +134,36 @@ SELECT b.batch_id, CAST(b.initial_quantity + COALESCE(m.moved, 0) - COALESCE(s.s
 FROM stock_batch b LEFT JOIN m ON m.batch_id = b.batch_id LEFT JOIN s ON s.batch_id = b.batch_id
 """
 
+LOT_LEDGER_SQL = """
+WITH b AS (SELECT DISTINCT * FROM stock_batch),
+e AS (
+  SELECT batch_id, 0 AS kind, 'Stock In' AS transaction_type, CAST(NULL AS BIGINT) AS source_id,
+         CAST(NULL AS TIMESTAMP) AS entry_time, initial_quantity AS quantity_change, initial_quantity AS moved FROM b
+  UNION ALL
+  SELECT batch_id, 1, transaction_type, movement_id, event_time, quantity_change,
+         CASE WHEN status = 'COMMITTED' THEN quantity_change ELSE 0 END FROM (SELECT DISTINCT * FROM stock_movement)
+  UNION ALL
+  SELECT batch_id, 2, 'Sale', order_item_id, created_at, -quantity, -quantity FROM (SELECT DISTINCT * FROM order_line)),
+r AS (
+  SELECT e.*, b.warehouse_id, b.product_id, ROW_NUMBER() OVER w AS entry_no, SUM(moved) OVER w AS after
+  FROM e JOIN b ON b.batch_id = e.batch_id
+  WINDOW w AS (PARTITION BY e.batch_id ORDER BY kind > 0, entry_time NULLS LAST, kind, source_id
+               ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW))
+SELECT batch_id, entry_no, warehouse_id, product_id, transaction_type, source_id, entry_time,
+       CAST(quantity_change AS INTEGER) AS quantity_change, CAST(after - moved AS BIGINT) AS previous_quantity,
+       CAST(after AS BIGINT) AS new_quantity
+FROM r
+"""
+
+WRITE_OFF_EXPIRED_STOCK_SQL = """
+SELECT batch_id, warehouse_id, product_id, current_quantity AS previous_quantity, -current_quantity AS quantity_change,
+       CAST(current_quantity * cost_price AS DECIMAL(22,2)) AS loss_value,
+       NOT EXISTS (SELECT 1 FROM inventory_alert a WHERE a.batch_id = b.batch_id AND a.alert_type = 'Out of Stock'
+                   AND a.is_resolved = false) AS alert_raised
+FROM (SELECT DISTINCT * FROM stock_batch) b
+WHERE expiry_date < DATE '2026-07-01' AND current_quantity > 0
+"""
+
 _LOT_COLS = ("product_id", "warehouse_id", "batch_number", "expiry_date", "current_quantity", "reorder_level")
 
 
@@ -237,3 +268,51 @@ def replay_movements_into(spark: SparkSession, data_dir: str, target: str) -> st
             "lot_balance": ops.closing_balances(movements, t.rows("stock_batch", "initial_quantity")),
         }
     )
+
+
+def lot_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The full history of every lot: opening, sales and movements in time order, with quantities before and after."""
+    t = Tables(spark, data_dir)
+    return ops.lot_ledger(
+        t.rows("stock_batch"),
+        t.rows("stock_movement", "batch_id", "transaction_type", "event_time", "quantity_change", "status"),
+        t.rows("order_line", "batch_id", "quantity", "created_at"),
+    )
+
+
+def lot_ledger_into(spark: SparkSession, data_dir: str, target: str) -> str:
+    """Publish the full ledger in files sorted by lot, so that readers of one lot skip the others' files."""
+    rows = lot_ledger(spark, data_dir)
+    files = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    rows = rows.repartitionByRange(files, "batch_id", "entry_no").sortWithinPartitions("batch_id", "entry_no")
+    return SnapshotStore(spark, target).commit({"lot_ledger": rows})
+
+
+def _open_alerts(alerts: DataFrame) -> DataFrame:
+    return alerts.where(F.col("is_resolved") == F.lit(False))
+
+
+def write_off_expired_stock(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expired lots that still hold stock: the units and the value lost, and whether an alert is due."""
+    t = Tables(spark, data_dir)
+    return ops.expired_lots(t.rows("stock_batch"), _open_alerts(t.rows("inventory_alert")), AS_OF)
+
+
+def write_off_expired_stock_into(spark: SparkSession, data_dir: str, target: str) -> str:
+    """Take expired lots out of stock and publish lots, store totals, Expiry ledger rows and alerts as one snapshot."""
+    t = Tables(spark, data_dir)
+    lots, alerts = t.rows("stock_batch"), t.rows("inventory_alert")
+    expired = ops.expired_lots(lots, _open_alerts(alerts), AS_OF)
+    changed = ops.write_off(lots, expired, NOW)
+    changed["inventory"] = catalog_ops.rebuild_inventory(changed["stock_batch"], t.rows("stock_movement"))
+    emptied = expired.where("alert_raised").select(
+        F.lit(None).cast("bigint").alias("movement_id"),
+        "batch_id",
+        F.lit(0).alias("seq"),
+        F.col("previous_quantity").alias("old_quantity"),
+        F.lit(0).alias("new_quantity"),
+        F.lit(None).cast("int").alias("level"),
+    )
+    raised = alert_ops.new_alert_rows(alert_ops.stock_alerts(emptied, alerts), lots, NOW)
+    changed["inventory_alert"] = alert_ops.append_alerts(alerts, raised)
+    return SnapshotStore(spark, target).commit(changed, appended=("stock_ledger",))

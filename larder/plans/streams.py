@@ -29,6 +29,22 @@ SELECT warehouse_id, date_trunc('hour', placed_at) AS window_start, COUNT(*) AS
 FROM (SELECT DISTINCT * FROM order_header) GROUP BY 1, 2
 """
 
+STREAM_INVENTORY_LEVELS_SQL = """
+WITH b AS (SELECT DISTINCT * FROM stock_batch),
+m AS (SELECT DISTINCT * FROM stock_movement WHERE status = 'COMMITTED'),
+l AS (SELECT DISTINCT * FROM order_line),
+p AS (SELECT warehouse_id, product_id, SUM(initial_quantity) AS q, COALESCE(SUM(reserved_quantity), 0) AS r FROM b GROUP BY 1, 2),
+i AS (SELECT b.warehouse_id, b.product_id, SUM(m.quantity_change) AS q,
+             MAX(CASE WHEN m.transaction_type = 'Stock In' THEN m.event_time END) AS t
+      FROM m JOIN b ON b.batch_id = m.batch_id GROUP BY 1, 2),
+s AS (SELECT b.warehouse_id, l.product_id, SUM(l.quantity) AS q FROM l JOIN b ON b.batch_id = l.batch_id GROUP BY 1, 2)
+SELECT p.warehouse_id, p.product_id, CAST(p.q + COALESCE(i.q, 0) - COALESCE(s.q, 0) AS BIGINT) AS total_quantity,
+       CAST(p.r AS BIGINT) AS reserved_quantity,
+       CAST(p.q + COALESCE(i.q, 0) - COALESCE(s.q, 0) - p.r AS BIGINT) AS available_quantity, i.t AS last_restocked_at
+FROM p LEFT JOIN i ON i.warehouse_id = p.warehouse_id AND i.product_id = p.product_id
+LEFT JOIN s ON s.warehouse_id = p.warehouse_id AND s.product_id = p.product_id
+"""
+
 
 def _source(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return table_stream(spark, data_dir, name, glob=f"{name}.parquet")
@@ -62,6 +78,15 @@ def stream_stock_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return stock.alerts_table(spark, run.sink())
 
 
+def stream_inventory_levels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every store's stock per product, kept from the movement stream and the stream of sold lines together."""
+    lots = Tables(spark, data_dir).rows("stock_batch")
+    run = RunFolders(spark, "inventory_levels")
+    movements, lines = (_source(spark, data_dir, name) for name in ("stock_movement", "order_line"))
+    run_to_end(stock.start_inventory_levels(movements, lines, lots, run.sink(), run.checkpoint()))
+    return stock.levels_table(spark, lots, run.sink())
+
+
 def _delivery_counters(spark: SparkSession, data_dir: str) -> tuple[Tables, DataFrame, DataFrame]:
     """The tables, and the shopper and courier counters after the status events were read as a stream."""
     t = Tables(spark, data_dir)

@@ -21,6 +21,7 @@ CHUNK = 1 << 20
 _ROWS = "movement_id bigint, batch_id bigint, seq bigint, status string, moved bigint, through bigint, is_new boolean"
 _SUMS = "batch_id bigint, chunk bigint, moved bigint"
 _ALERTS = "batch_id bigint, alert_type string, severity string, seq bigint, alert_message string"
+_CHANGES = "kind string, id bigint, batch_id bigint, product_id bigint, change bigint, restocked_at timestamp_ntz"
 _LEVELS = "warehouse_id bigint, product_id bigint, change bigint, restocked_at timestamp_ntz"
 
 
@@ -166,3 +167,84 @@ def start_stock_alerts(
 def alerts_table(spark: SparkSession, sink: str) -> DataFrame:
     """The alerts that hold after all movements so far."""
     return latest_by(read_batches(spark, f"{sink}/alerts", _ALERTS), ["batch_id", "alert_type"]).where(F.col("seq").isNotNull())
+
+
+# ---------------------------------------------------------------- store levels
+
+
+def stock_changes(movements: DataFrame, lines: DataFrame) -> DataFrame:
+    """Committed movements and sold lines as changes of lots, each named by ``kind`` and ``id``.
+
+    A line counts for its own product and a movement for its lot's, so ``product_id`` is null for movements.
+    """
+    moved = movements.where(F.col("status") == "COMMITTED").select(
+        F.lit("movement").alias("kind"),
+        F.col("movement_id").alias("id"),
+        "batch_id",
+        F.lit(None).cast("bigint").alias("product_id"),
+        F.col("quantity_change").cast("bigint").alias("change"),
+        F.when(F.col("transaction_type") == "Stock In", F.col("event_time")).alias("restocked_at"),
+    )
+    sold = lines.where(F.col("batch_id").isNotNull()).select(
+        F.lit("line").alias("kind"),
+        F.col("order_item_id").alias("id"),
+        "batch_id",
+        "product_id",
+        (-F.col("quantity")).cast("bigint").alias("change"),
+        F.lit(None).cast("timestamp_ntz").alias("restocked_at"),
+    )
+    return moved.unionByName(sold)
+
+
+class LevelLog:
+    """Changes of every store's stock per product, with the ids of all that was counted, filed by ranges of ids."""
+
+    def __init__(self, path: str, stock_batch: DataFrame | None = None, width: int = CHUNK):
+        self.counted = ChunkLog(f"{path}/counted", _CHANGES, width)
+        self.levels = SummedLog(f"{path}/levels", _LEVELS, ["warehouse_id", "product_id"], ["change"], ("restocked_at",))
+        self.stock_batch = stock_batch
+
+    def apply(self, changes: DataFrame, micro_batch: int) -> None:
+        spark = changes.sparkSession
+        came = changes.dropDuplicates(["kind", "id"]).withColumn("chunk", self.counted.chunk("id")).persist()
+        chunks = [r.chunk for r in came.select("chunk").distinct().collect()]
+        known = self.counted.read(spark, micro_batch, chunks).select("chunk", "kind", "id")
+        self.counted.write(came.join(known, ["chunk", "kind", "id"], "left_anti"), micro_batch)
+        came.unpersist()
+        new = self.counted.read(spark).where(F.col("micro_batch") == micro_batch)
+        lots = self.stock_batch.select("batch_id", "warehouse_id", F.col("product_id").alias("_held"))
+        self.levels.add(new.join(lots, "batch_id").withColumn("product_id", F.coalesce("product_id", "_held")), micro_batch)
+
+
+def start_inventory_levels(
+    movements: DataFrame,
+    lines: DataFrame,
+    stock_batch: DataFrame,
+    sink: str,
+    checkpoint: str,
+    trigger: dict | None = None,
+    width: int = CHUNK,
+) -> StreamingQuery:
+    """Keep every store's stock per product from the streams of movements and of sold lines. ``levels_table`` reads it.
+
+    Every movement and line counts once, however often and in whatever order
+    it arrives. ``width`` is the range of ids that are filed together and must
+    stay the same over the life of a sink.
+    """
+    return _start(stock_changes(movements, lines), LevelLog(sink, stock_batch, width).apply, checkpoint, trigger)
+
+
+def levels_table(spark: SparkSession, stock_batch: DataFrame, sink: str) -> DataFrame:
+    """Stock per store and product that has a lot there, after everything that arrived so far."""
+    pair = ["warehouse_id", "product_id"]
+    opening = stock_batch.groupBy(*pair).agg(
+        F.sum("initial_quantity").alias("_opening"), F.coalesce(F.sum("reserved_quantity"), F.lit(0)).alias("reserved_quantity")
+    )
+    total = F.col("_opening") + F.coalesce(F.col("change"), F.lit(0))
+    return opening.join(LevelLog(sink).levels.read(spark), pair, "left").select(
+        *pair,
+        total.alias("total_quantity"),
+        "reserved_quantity",
+        (total - F.col("reserved_quantity")).alias("available_quantity"),
+        F.col("restocked_at").alias("last_restocked_at"),
+    )
