@@ -62,8 +62,9 @@ class SummedLog:
         if before is not None:
             changes = changes.where(F.col("micro_batch") < before)
         done = changes.agg(F.max("micro_batch")).first()[0]
-        if done is not None and done >= self.merge_every:
-            base = done - done % self.merge_every
-            merged = read_batches(spark, f"{self.path}/merged", self.ddl).where(F.col("micro_batch") == base)
-            changes = changes.where(F.col("micro_batch") >= base).unionByName(merged)
+        if done is not None:
+            merged = read_batches(spark, f"{self.path}/merged", self.ddl).where(F.col("micro_batch") <= done)
+            base = merged.agg(F.max("micro_batch")).first()[0]
+            if base is not None:
+                changes = changes.where(F.col("micro_batch") >= base).unionByName(merged.where(F.col("micro_batch") == base))
         return self.total(changes)
