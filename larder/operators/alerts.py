@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from larder.functions.rules import severity_rank
@@ -34,6 +34,11 @@ def quantity_changes(replayed: DataFrame) -> DataFrame:
     )
 
 
+def fallen_to(old: Column, new: Column, level: Column) -> Column:
+    """The type of alert due when a lot's quantity changes: fallen to zero, or to its level but not to zero; else NULL."""
+    return F.when((new == 0) & (old > 0), F.lit(OUT_OF_STOCK[0])).when((new > 0) & (new <= level) & (old > level), F.lit(LOW_STOCK[0]))
+
+
 def stock_alerts(changes: DataFrame, inventory_alert: DataFrame) -> DataFrame:
     """Alerts on quantity changes, quiet while an alert of the same type is open for the lot.
 
@@ -42,11 +47,7 @@ def stock_alerts(changes: DataFrame, inventory_alert: DataFrame) -> DataFrame:
     qualifying change per (lot, type) alerts: one aggregate, no window.
     """
     old, new, level = F.col("old_quantity"), F.col("new_quantity"), F.col("level")
-    kind = (
-        F.when((new == 0) & (old > 0), F.lit(OUT_OF_STOCK[0]))
-        .when((new > 0) & (new <= level) & (old > level), F.lit(LOW_STOCK[0]))
-    )
-    candidates = changes.where(new != old).withColumn("alert_type", kind).where(F.col("alert_type").isNotNull())
+    candidates = changes.where(new != old).withColumn("alert_type", fallen_to(old, new, level)).where(F.col("alert_type").isNotNull())
     open_alerts = (
         inventory_alert.where((F.col("is_resolved") == F.lit(False)) & F.col("batch_id").isNotNull())
         .select("batch_id", "alert_type")

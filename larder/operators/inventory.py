@@ -258,48 +258,58 @@ def replay_movements(stock_movement: DataFrame, stock_batch: DataFrame) -> DataF
     )
 
 
-def lot_ledger(stock_batch: DataFrame, stock_movement: DataFrame, lines: DataFrame) -> DataFrame:
-    """Everything that happened to every lot, numbered from 1 in time order, with its quantity before and after.
+def lot_entries(stock_movement: DataFrame, lines: DataFrame) -> DataFrame:
+    """Movements and sold lines as entries of one ledger, for tables and streams.
 
-    A lot starts with its opening Stock In. Movements and sales follow by time
-    (unknown times last), movements before sales of the same time, then by id.
-    Movements that weren't committed leave the quantity as it is. Entries of
-    unknown lots are left out.
+    Entries of a lot are ordered by ``entry_time`` (unknown times last), ``kind``
+    (movements before sales) and ``source_id``. ``moved`` is what an entry does
+    to the quantity, and ``restocks`` marks committed Stock In movements.
     """
-    none = F.lit(None)
-    opening = stock_batch.select(
+    committed = F.col("status") == "COMMITTED"
+    movements = stock_movement.select(
         "batch_id",
-        F.lit(0).alias("_kind"),
-        F.lit("Stock In").alias("transaction_type"),
-        none.cast("bigint").alias("source_id"),
-        none.cast("timestamp_ntz").alias("entry_time"),
-        F.col("initial_quantity").alias("quantity_change"),
-        F.col("initial_quantity").alias("_moved"),
-    )
-    moved = stock_movement.select(
-        "batch_id",
-        F.lit(1).alias("_kind"),
+        F.lit(1).alias("kind"),
         "transaction_type",
         F.col("movement_id").alias("source_id"),
         F.col("event_time").alias("entry_time"),
         "quantity_change",
-        F.when(F.col("status") == "COMMITTED", F.col("quantity_change")).otherwise(F.lit(0)).alias("_moved"),
+        F.when(committed, F.col("quantity_change")).otherwise(F.lit(0)).alias("moved"),
+        (committed & (F.col("transaction_type") == "Stock In")).alias("restocks"),
     )
-    sold = lines.where(F.col("batch_id").isNotNull()).select(
+    sales = lines.where(F.col("batch_id").isNotNull()).select(
         "batch_id",
-        F.lit(2).alias("_kind"),
+        F.lit(2).alias("kind"),
         F.lit("Sale").alias("transaction_type"),
         F.col("order_item_id").alias("source_id"),
         F.col("created_at").alias("entry_time"),
         (-F.col("quantity")).alias("quantity_change"),
-        (-F.col("quantity")).alias("_moved"),
+        (-F.col("quantity")).alias("moved"),
+        F.lit(False).alias("restocks"),
     )
-    order = [F.least(F.col("_kind"), F.lit(1)), F.asc_nulls_last("entry_time"), F.col("_kind"), F.col("source_id")]
-    lots = stock_batch.select("batch_id", *PAIR)
-    entries = ordered_totals(
-        opening.unionByName(moved).unionByName(sold), "batch_id", order, {"entry_no": F.lit(1), "new_quantity": "_moved"}, per_key=lots
+    return movements.unionByName(sales)
+
+
+def lot_ledger(stock_batch: DataFrame, stock_movement: DataFrame, lines: DataFrame) -> DataFrame:
+    """Everything that happened to every lot, numbered from 1 in time order, with its quantity before and after.
+
+    A lot starts with its opening Stock In; ``lot_entries`` follow in their
+    order. Movements that weren't committed leave the quantity as it is.
+    Entries of unknown lots are left out.
+    """
+    none = F.lit(None)
+    opening = stock_batch.select(
+        "batch_id",
+        F.lit(0).alias("kind"),
+        F.lit("Stock In").alias("transaction_type"),
+        none.cast("bigint").alias("source_id"),
+        none.cast("timestamp_ntz").alias("entry_time"),
+        F.col("initial_quantity").alias("quantity_change"),
+        F.col("initial_quantity").alias("moved"),
     )
-    return entries.select(
+    entries = opening.unionByName(lot_entries(stock_movement, lines).drop("restocks"))
+    order = [F.least(F.col("kind"), F.lit(1)), F.asc_nulls_last("entry_time"), F.col("kind"), F.col("source_id")]
+    lots = stock_batch.select("batch_id", *PAIR)
+    return ordered_totals(entries, "batch_id", order, {"entry_no": F.lit(1), "new_quantity": "moved"}, per_key=lots).select(
         "batch_id",
         "entry_no",
         *PAIR,
@@ -307,7 +317,7 @@ def lot_ledger(stock_batch: DataFrame, stock_movement: DataFrame, lines: DataFra
         "source_id",
         "entry_time",
         F.col("quantity_change").cast("int").alias("quantity_change"),
-        (F.col("new_quantity") - F.col("_moved")).alias("previous_quantity"),
+        (F.col("new_quantity") - F.col("moved")).alias("previous_quantity"),
         "new_quantity",
     )
 

@@ -14,7 +14,7 @@ from larder.plans.checkout import AS_OF as CHECKOUT_AS_OF
 from larder.sources.load import Tables
 from larder.sources.snapshots import SnapshotStore
 from larder.streaming import checkout as stream_checkout_job
-from larder.streaming import jobs, stock
+from larder.streaming import alert_history, jobs, stock
 from larder.streaming.common import RunFolders, run_to_end, table_stream
 
 STREAM_ORDER_STATUS_SQL = lifecycle.APPLY_STATUS_EVENTS_SQL
@@ -87,6 +87,16 @@ def stream_inventory_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     return stock.levels_table(spark, lots, run.sink())
 
 
+def stream_alert_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All stock alerts, stored and raised, with their resolution by restocks, kept from movements and sold lines."""
+    t = Tables(spark, data_dir)
+    alerts = t.rows("inventory_alert")
+    run = RunFolders(spark, "alert_history")
+    movements, lines = (_source(spark, data_dir, name) for name in ("stock_movement", "order_line"))
+    run_to_end(alert_history.start_alert_history(movements, lines, t.rows("stock_batch"), alerts, run.sink(), run.checkpoint()))
+    return alert_history.alert_history_table(spark, alerts, run.sink())
+
+
 def _delivery_counters(spark: SparkSession, data_dir: str) -> tuple[Tables, DataFrame, DataFrame]:
     """The tables, and the shopper and courier counters after the status events were read as a stream."""
     t = Tables(spark, data_dir)

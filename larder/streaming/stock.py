@@ -18,14 +18,12 @@ from larder.streaming.common import latest_by, read_batches
 from larder.streaming.logs import ChunkLog, SummedLog
 
 CHUNK = 1 << 20
-_ROWS = "movement_id bigint, batch_id bigint, seq bigint, status string, moved bigint, through bigint, is_new boolean"
-_SUMS = "batch_id bigint, chunk bigint, moved bigint"
 _ALERTS = "batch_id bigint, alert_type string, severity string, seq bigint, alert_message string"
 _CHANGES = "kind string, id bigint, batch_id bigint, product_id bigint, change bigint, restocked_at timestamp_ntz"
 _LEVELS = "warehouse_id bigint, product_id bigint, change bigint, restocked_at timestamp_ntz"
 
 
-def _start(stream: DataFrame, step, checkpoint: str, trigger: dict | None) -> StreamingQuery:
+def start(stream: DataFrame, step, checkpoint: str, trigger: dict | None) -> StreamingQuery:
     return (
         stream.writeStream.foreachBatch(step)
         .option("checkpointLocation", checkpoint)
@@ -38,26 +36,33 @@ def _start(stream: DataFrame, step, checkpoint: str, trigger: dict | None) -> St
 
 
 class LotLog:
-    """The movements of all lots with running totals, under ``path``."""
+    """Entries of all lots with running totals, under ``path``.
+
+    A subclass names its ``columns``, the ``key`` that tells repeated entries,
+    and the ``order`` of a lot's entries, which must agree with their chunks.
+    """
+
+    columns: str
+    key: list[str]
+    order: list[str]
 
     def __init__(self, path: str, width: int = CHUNK):
-        self.rows = ChunkLog(f"{path}/rows", _ROWS, width)
-        self.sums = SummedLog(f"{path}/sums", _SUMS, ["batch_id", "chunk"], ["moved"])
+        self.rows = ChunkLog(f"{path}/rows", f"{self.columns}, batch_id bigint, moved bigint, through bigint, is_new boolean", width)
+        self.sums = SummedLog(f"{path}/sums", "batch_id bigint, chunk bigint, moved bigint", ["batch_id", "chunk"], ["moved"])
 
-    def apply(self, movements: DataFrame, micro_batch: int) -> None:
-        """Add the movements that aren't there yet, and correct the running totals behind them."""
-        spark = movements.sparkSession
-        moved = F.when(F.col("status") == "COMMITTED", F.col("quantity_change").cast("bigint")).otherwise(F.lit(0).cast("bigint"))
-        came = (
-            movements.select("movement_id", "batch_id", "seq", "status", moved.alias("moved"), self.rows.chunk("seq").alias("chunk"))
-            .dropDuplicates(["movement_id"])
-            .persist()
-        )
+    def entries(self, rows: DataFrame) -> DataFrame:
+        """What arrives, with this log's columns, ``batch_id``, ``moved`` and ``chunk``."""
+        raise NotImplementedError
+
+    def apply(self, arrived: DataFrame, micro_batch: int) -> None:
+        """Add the entries that aren't there yet, and correct the running totals behind them."""
+        spark = arrived.sparkSession
+        came = self.entries(arrived).dropDuplicates(self.key).persist()
         lots = came.select("chunk", "batch_id").distinct()
         chunks = [r.chunk for r in came.select("chunk").distinct().collect()]
-        known = latest_by(self.rows.read(spark, micro_batch, chunks).join(lots, ["chunk", "batch_id"], "left_semi"), ["movement_id"])
-        new = came.join(known, "movement_id", "left_anti").withColumns({"through": F.lit(None).cast("bigint"), "is_new": F.lit(True)})
-        order = Window.partitionBy("batch_id", "chunk").orderBy("seq", "movement_id").rowsBetween(Window.unboundedPreceding, 0)
+        known = latest_by(self.rows.read(spark, micro_batch, chunks).join(lots, ["chunk", "batch_id"], "left_semi"), self.key)
+        new = came.join(known, self.key, "left_anti").withColumns({"through": F.lit(None).cast("bigint"), "is_new": F.lit(True)})
+        order = Window.partitionBy("batch_id", "chunk").orderBy(*self.order).rowsBetween(Window.unboundedPreceding, 0)
         changed = (
             known.withColumn("is_new", F.lit(False))
             .unionByName(new)
@@ -71,9 +76,14 @@ class LotLog:
         came.unpersist()
 
     def new_rows(self, spark: SparkSession, micro_batch: int) -> DataFrame:
-        """The movements that a micro-batch added, without repeats and corrections."""
+        """The entries that a micro-batch added, without repeats and corrections."""
         return self.rows.read(spark).where((F.col("micro_batch") == micro_batch) & F.col("is_new"))
 
+    def touched(self, spark: SparkSession, micro_batch: int) -> tuple[DataFrame, int | None]:
+        """Lots that a micro-batch added entries to, each with the first chunk that changed, and the smallest such chunk."""
+        lots = self.new_rows(spark, micro_batch).groupBy("batch_id").agg(F.min("chunk").alias("_from"))
+        return lots, lots.agg(F.min("_from")).first()[0]
+
     def balances(self, rows: DataFrame, stock_batch: DataFrame) -> DataFrame:
         """``rows`` of this log with the quantity of their lot before and after, and its reorder level.
 
@@ -84,17 +94,35 @@ class LotLog:
         starts = self.sums.read(rows.sparkSession).join(lots, "batch_id").select(
             "batch_id", "chunk", "reorder_level", (F.col("initial_quantity") + F.coalesce(F.sum("moved").over(before), F.lit(0))).alias("_start")
         )
-        return latest_by(rows, ["movement_id"]).join(starts, ["batch_id", "chunk"]).select(
-            "movement_id",
-            "batch_id",
-            "seq",
-            "status",
-            (F.col("_start") + F.col("through") - F.col("moved")).alias("before_quantity"),
-            (F.col("_start") + F.col("through")).alias("after_quantity"),
-            "reorder_level",
+        after = F.col("_start") + F.col("through")
+        return (
+            latest_by(rows, self.key)
+            .join(starts, ["batch_id", "chunk"])
+            .withColumns({"before_quantity": after - F.col("moved"), "after_quantity": after})
+            .drop("chunk", "moved", "through", "is_new", "_start")
+        )
+
+    def replayed(self, touched: DataFrame, first: int, stock_batch: DataFrame) -> DataFrame:
+        """``balances`` of the touched lots' entries from the first chunk that changed."""
+        behind = self.rows.read(touched.sparkSession).where(F.col("chunk") >= first)
+        return self.balances(
+            behind.join(touched, "batch_id").where(F.col("chunk") >= F.col("_from")).drop("_from"),
+            stock_batch.join(touched, "batch_id", "left_semi"),
         )
 
 
+class MovementLog(LotLog):
+    """Movements in the order of their ``seq``."""
+
+    columns = "movement_id bigint, seq bigint, status string"
+    key = ["movement_id"]
+    order = ["seq", "movement_id"]
+
+    def entries(self, rows: DataFrame) -> DataFrame:
+        moved = F.when(F.col("status") == "COMMITTED", F.col("quantity_change")).otherwise(F.lit(0))
+        return rows.select("movement_id", "seq", "status", "batch_id", moved.cast("bigint").alias("moved"), self.rows.chunk("seq").alias("chunk"))
+
+
 def start_stock_ledger(
     movements: DataFrame, sink: str, checkpoint: str, trigger: dict | None = None, width: int = CHUNK
 ) -> StreamingQuery:
@@ -104,39 +132,36 @@ def start_stock_ledger(
     its lot with a larger ``seq`` corrects theirs. ``width`` is the range of
     ``seq`` values in a chunk and must stay the same over the life of a sink.
     """
-    return _start(movements, LotLog(sink, width).apply, checkpoint, trigger)
+    return start(movements, MovementLog(sink, width).apply, checkpoint, trigger)
 
 
 def ledger_table(spark: SparkSession, stock_batch: DataFrame, sink: str) -> DataFrame:
     """Every movement so far on a known lot, with its quantity before and after."""
-    log = LotLog(sink)
-    return log.balances(log.rows.read(spark), stock_batch).drop("reorder_level")
+    log = MovementLog(sink)
+    return log.balances(log.rows.read(spark), stock_batch).select(
+        "movement_id", "batch_id", "seq", "status", "before_quantity", "after_quantity"
+    )
 
 
 # ---------------------------------------------------------------- alerts
 
 
 class AlertLog:
-    """Low-stock and out-of-stock alerts, decided on top of a ``LotLog``. An alert without ``seq`` is withdrawn."""
+    """Low-stock and out-of-stock alerts, decided on top of a ``MovementLog``. An alert without ``seq`` is withdrawn."""
 
     def __init__(self, path: str, stock_batch: DataFrame, inventory_alert: DataFrame, width: int = CHUNK):
         self.path = f"{path}/alerts"
-        self.ledger = LotLog(f"{path}/ledger", width)
+        self.ledger = MovementLog(f"{path}/ledger", width)
         self.stock_batch, self.inventory_alert = stock_batch, inventory_alert
 
     def apply(self, movements: DataFrame, micro_batch: int) -> None:
         spark = movements.sparkSession
         self.ledger.apply(movements, micro_batch)
-        touched = self.ledger.new_rows(spark, micro_batch).groupBy("batch_id").agg(F.min("chunk").alias("_from"))
-        first = touched.agg(F.min("_from")).first()[0]
+        touched, first = self.ledger.touched(spark, micro_batch)
         if first is None:  # only repeats
             return
         # What was decided in a lot's chunks before the first changed one still holds.
-        behind = self.ledger.rows.read(spark).where(F.col("chunk") >= first)
-        replayed = self.ledger.balances(
-            behind.join(touched, "batch_id").where(F.col("chunk") >= F.col("_from")).drop("_from"),
-            self.stock_batch.join(touched, "batch_id", "left_semi"),
-        )
+        replayed = self.ledger.replayed(touched, first, self.stock_batch)
         raised = alert_ops.stock_alerts(alert_ops.quantity_changes(replayed), self.inventory_alert)
         written = latest_by(read_batches(spark, self.path, _ALERTS).where(F.col("micro_batch") < micro_batch), ["batch_id", "alert_type"])
         old = written.join(touched, "batch_id").select(
@@ -161,7 +186,7 @@ def start_stock_alerts(
     The first fall is the one with the smallest ``seq``. When a late movement
     changes which one that is, the alert is changed, added or withdrawn.
     """
-    return _start(movements, AlertLog(sink, stock_batch, inventory_alert, width).apply, checkpoint, trigger)
+    return start(movements, AlertLog(sink, stock_batch, inventory_alert, width).apply, checkpoint, trigger)
 
 
 def alerts_table(spark: SparkSession, sink: str) -> DataFrame:
@@ -231,7 +256,7 @@ def start_inventory_levels(
     it arrives. ``width`` is the range of ids that are filed together and must
     stay the same over the life of a sink.
     """
-    return _start(stock_changes(movements, lines), LevelLog(sink, stock_batch, width).apply, checkpoint, trigger)
+    return start(stock_changes(movements, lines), LevelLog(sink, stock_batch, width).apply, checkpoint, trigger)
 
 
 def levels_table(spark: SparkSession, stock_batch: DataFrame, sink: str) -> DataFrame:

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+import itertools
 import random
 
 import pytest
 
 from larder.operators import alerts as alert_ops
 from larder.operators import inventory as inventory_ops
-from larder.streaming import stock
+from larder.streaming import alert_history, stock
 from larder.streaming.logs import SummedLog
 
 START = dt.datetime(2026, 5, 1)
@@ -77,7 +78,7 @@ def test_ledger_and_alerts_follow_late_movements(spark, tables, tmp_path, seed):
 
 
 def test_movements_in_order_write_no_corrections(spark, tables, tmp_path):
-    log = stock.LotLog(str(tmp_path), WIDTH)
+    log = stock.MovementLog(str(tmp_path), WIDTH)
     for n in range(4):
         log.apply(_moves(spark, tables["moves"][n * 40 : n * 40 + 40]), n)
     assert log.rows.read(spark).count() == 160
@@ -131,3 +132,54 @@ def test_merged_totals_equal_all_changes(spark, tmp_path):
             total, most = want.get(k, (0, 0))
             want[k] = (total + v, max(most, top))
         assert {row.k: (row.n, row.top) for row in log.read(spark).collect()} == want
+
+
+def _history(ledger, alerts):
+    """Alerts by following every entry of every lot in order."""
+    out = [dict(a, source_id=None) for a in alerts]
+    for entry in ledger:
+        lot = [a for a in out if a["batch_id"] == entry["batch_id"] and a["is_resolved"] is False]
+        if entry["restocks"]:
+            for alert in lot:
+                if alert["created_at"] and alert["created_at"] < entry["entry_time"]:
+                    alert.update(is_resolved=True, resolved_at=entry["entry_time"])
+        old, new, level = entry["previous_quantity"], entry["new_quantity"], entry["reorder_level"]
+        kind = "Out of Stock" if new == 0 < old else "Low Stock" if level is not None and 0 < new <= level < old else None
+        if kind and all(a["alert_type"] != kind or a["is_resolved"] for a in lot):
+            out.append(dict(alert_id=None, source_id=entry["source_id"], batch_id=entry["batch_id"], alert_type=kind, created_at=entry["entry_time"], is_resolved=False, resolved_at=None))
+    names = ["alert_id", "source_id", "batch_id", "alert_type", "created_at", "is_resolved", "resolved_at"]
+    return sorted((tuple(a[n] for n in names) for a in out), key=repr)
+
+
+@pytest.mark.parametrize("seed", [6, 7])
+def test_alerts_are_resolved_and_raised_again_in_any_arrival_order(spark, tables, tmp_path, seed):
+    r = random.Random(seed)
+    hours = lambda: START + dt.timedelta(hours=6 * r.randrange(60))  # many entries share their time
+    moves = [(n, b, n, hours(), kind, change, status) for n, b, _, _, kind, change, status in tables["moves"]]
+    sold = [(i, b, p, r.randint(-3, 3), None if r.random() < 0.05 else hours()) for i, b, p, _ in tables["sold"]]
+    stored = [
+        (1, 1, "Low Stock", False, START, None),
+        (2, 1, "Low Stock", False, None, None),
+        (3, 2, "Out of Stock", False, START + dt.timedelta(days=5), None),
+        (4, 2, "Low Stock", True, START, START),
+        (5, 99, "Low Stock", False, START, None),
+        (6, None, "Low Stock", False, START, None),
+        (7, 3, "Expiring Soon", False, START, None),
+        (8, 4, "Low Stock", None, START, None),
+    ]
+    alerts = spark.createDataFrame(stored, "alert_id long, batch_id long, alert_type string, is_resolved boolean, created_at timestamp_ntz, resolved_at timestamp_ntz")
+    lines = lambda rows: spark.createDataFrame(rows, "order_item_id long, batch_id long, product_id long, quantity int, created_at timestamp_ntz")
+    log = alert_history.AlertHistory(str(tmp_path), tables["lots"], alerts, days=2)
+    batches = list(itertools.zip_longest(_arrivals(moves, seed, 4), _arrivals(sold, seed + 1, 4), fillvalue=[]))
+    for n, (some_moves, some_lines) in enumerate(batches):
+        for _ in range(1 + n % 2):  # every second micro-batch runs twice
+            log.apply(inventory_ops.lot_entries(_moves(spark, some_moves), lines(some_lines)), n)
+        came = [sorted(set(sum((b[k] for b in batches[: n + 1]), [])), key=repr) for k in (0, 1)]
+        ledger = inventory_ops.lot_ledger(tables["lots"], _moves(spark, came[0]), lines(came[1]))
+        levels = {row.batch_id: row.reorder_level for row in tables["lots"].collect()}
+        restocks = {m[0] for m in came[0] if m[4] == "Stock In" and m[6] == "COMMITTED"}
+        entries = [row.asDict() | {"reorder_level": levels[row.batch_id], "restocks": row.source_id in restocks} for row in ledger.orderBy("batch_id", "entry_no").collect() if row.entry_no > 1]
+        want = _history(entries, [row.asDict() for row in alerts.collect()])
+        assert _rows(alert_history.alert_history_table(spark, alerts, str(tmp_path))) == want
+    raised = [row for row in want if row[1]]
+    assert len(raised) > 3 and {row[5] for row in raised} == {True, False}
