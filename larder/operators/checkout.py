@@ -4,9 +4,8 @@ numbered, paid and dispatched, as whole tables.
 Admission is the only order-dependent step: carts compete for lots in
 arrival order and a refused cart takes nothing. A cart whose lots are all
 uncontended is always accepted. The others are decided in rounds of running
-totals per lot, which stay parallel inside a busy store. Only carts that the
-rounds leave open go through a sequential fold per store, streamed in arrival
-order and never holding a store's carts in memory.
+totals per lot, which stay parallel inside a busy store, until so few are
+left that one task can go through them.
 """
 
 from __future__ import annotations
@@ -14,7 +13,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable, Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -169,47 +168,8 @@ def validate_carts(cart_lines: DataFrame, stock_batch: DataFrame, as_of: dt.date
     )
 
 
-FOLD_SCHEMA = "cart_id long, accepted boolean"
-
-
-def _fold_in_order(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Sequential admission over rows sorted by (store, place), a cart's rows together.
-
-    Keeps what the current store's carts took of each lot. A cart's rows may
-    straddle Arrow batches, so the last cart of each batch waits for the next.
-    """
-    taken: dict[int, int] = {}
-    store = None
-    carry = None
-
-    def decide(rows: pd.DataFrame) -> pd.DataFrame:
-        nonlocal store, taken
-        out_ids, out_ok = [], []
-        for cart_id, lines in rows.groupby("cart_id", sort=False):
-            if lines["warehouse_id"].iat[0] != store:
-                store, taken = lines["warehouse_id"].iat[0], {}
-            need = list(zip(lines["batch_id"].tolist(), lines["quantity"].tolist(), lines["left"].tolist()))
-            ok = all(taken.get(b, 0) + q <= left for b, q, left in need)
-            if ok:
-                for b, q, _ in need:
-                    taken[b] = taken.get(b, 0) + q
-            out_ids.append(cart_id)
-            out_ok.append(ok)
-        return pd.DataFrame({"cart_id": pd.Series(out_ids, dtype="int64"), "accepted": pd.Series(out_ok, dtype="bool")})
-
-    for pdf in batches:
-        if carry is not None:
-            pdf = pd.concat([carry, pdf], ignore_index=True)
-        if pdf.empty:
-            continue
-        last = pdf["cart_id"].iat[-1]
-        tail = pdf["cart_id"] == last
-        carry = pdf[tail]
-        head = pdf[~tail]
-        if not head.empty:
-            yield decide(head)
-    if carry is not None and not carry.empty:
-        yield decide(carry)
+LAST_LINES = 50_000  # contended cart lines that one task goes through in order
+MERGED_ROUNDS = 16  # verdicts of so many rounds are written as one table, so that plans stay short
 
 
 def _open_lines(lines: DataFrame) -> DataFrame:
@@ -226,21 +186,12 @@ def _open_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def _fold_stores(lines: DataFrame) -> DataFrame:
-    """(cart_id, accepted) by admitting each store's undecided carts one after the other."""
-    return (
-        lines.repartition("warehouse_id")
-        .sortWithinPartitions("warehouse_id", "place")
-        .select("warehouse_id", "cart_id", "batch_id", "quantity", "left")
-        .mapInPandas(_fold_in_order, FOLD_SCHEMA)
-    )
-
-
 def _admit_round(lines: DataFrame) -> DataFrame:
     """One round over ``lines``, whose ``accepted`` is NULL for undecided carts.
 
     An undecided cart is accepted if it fits even when every earlier undecided
-    cart is accepted too, and refused if a lot lacks its quantity already.
+    cart is accepted too, and refused if a lot lacks its quantity already. So
+    every cart that is the first undecided one on all its lots is decided.
     """
     rest = _open_lines(lines)
     verdict = rest.groupBy("cart_id").agg(
@@ -251,21 +202,48 @@ def _admit_round(lines: DataFrame) -> DataFrame:
     return rest.drop("_fits").join(verdict, "cart_id")
 
 
+def _one_by_one(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(cart_id, accepted) for open lines in the order of their places, a cart's lines together."""
+    taken: dict[int, int] = {}
+    cart, lines, carts, verdicts = None, [], [], []
+
+    def decide() -> None:
+        fits = all(taken.get(x["batch_id"], 0) + x["quantity"] <= x["left"] for x in lines)
+        for x in lines if fits else ():
+            taken[x["batch_id"]] = taken.get(x["batch_id"], 0) + x["quantity"]
+        carts.append(cart)
+        verdicts.append(fits)
+
+    for batch in batches:
+        for line in batch.to_pylist():
+            if lines and line["cart_id"] != cart:
+                decide()
+                lines = []
+            cart = line["cart_id"]
+            lines.append(line)
+    if lines:
+        decide()
+    yield pa.RecordBatch.from_arrays([pa.array(carts, pa.int64()), pa.array(verdicts, pa.bool_())], ["cart_id", "accepted"])
+
+
 def admit_carts(
     cart_lines: DataFrame,
     validation: DataFrame,
     stock_batch: DataFrame,
     checkpoint: Callable[[DataFrame], DataFrame],
+    last_lines: int = LAST_LINES,
 ) -> DataFrame:
     """Admit valid carts in arrival order while stock lasts; a refused cart consumes nothing.
 
     1. Lots whose total demand from valid carts fits their stock never refuse
        anyone; a cart with only such lots is accepted outright.
     2. The other carts are decided in rounds (see ``_admit_round``), each over
-       what the one before left open, while a round settles a quarter of it.
-    3. What is left then folds in cart order, store by store, as a valid cart
-       only holds lots of its own store: accept when every lot still has the
-       cart's quantity.
+       what the one before left open. Running totals per lot settle most carts
+       of a busy lot at once, and no round brings the carts of a lot or store
+       together in one task.
+    3. Once no more than ``last_lines`` lines are open in all stores together,
+       one task goes through them in cart order. Chains of carts that wait for
+       each other would take a round for each link.
     """
     valid = cart_lines.join(validation.where(F.col("valid")).select("cart_id"), "cart_id", "left_semi")
     stock = stock_batch.select("batch_id", F.col("current_quantity").cast("bigint").alias("left"))
@@ -279,17 +257,17 @@ def admit_carts(
     tight = valid.join(contended, "batch_id").select("cart_id", "warehouse_id", "cart_seq", "batch_id", "quantity", "left")
     placed = global_positions(tight, [F.asc("cart_seq"), F.asc("cart_id"), F.asc("batch_id")], "place")
     lines = placed.drop("cart_seq").withColumn("accepted", F.lit(None).cast("boolean"))
-    decided = lines.sparkSession.createDataFrame([], FOLD_SCHEMA)
-    n_open = lines.count()
-    while n_open:
+    decided = lines.sparkSession.createDataFrame([], "cart_id bigint, accepted boolean")
+    rounds = 0
+    while lines.where(F.col("accepted").isNull()).count() > last_lines:
         judged = checkpoint(_admit_round(lines))
-        n_left = judged.where(F.col("accepted").isNull()).count()
         decided = decided.unionByName(judged.where(F.col("accepted").isNotNull()).select("cart_id", "accepted").distinct())
         lines = judged.where(F.coalesce(F.col("accepted"), F.lit(True)))
-        if 4 * n_left > 3 * n_open:
-            decided = decided.unionByName(_fold_stores(_open_lines(lines)))
-            break
-        n_open = n_left
+        rounds += 1
+        if rounds % MERGED_ROUNDS == 0:
+            decided = checkpoint(decided)
+    last = _open_lines(lines).repartition(1).sortWithinPartitions("place").select("cart_id", "batch_id", "quantity", "left")
+    decided = decided.unionByName(last.mapInArrow(_one_by_one, "cart_id bigint, accepted boolean"))
     return validation.join(decided, "cart_id", "left").select(
         "cart_id",
         (F.col("valid") & F.coalesce(F.col("accepted"), F.lit(True))).alias("accepted"),

@@ -90,8 +90,9 @@ def test_refused_cart_gives_stock_back(spark, tmp_path):
     assert got == {100: True, 200: False, 300: True, 400: False, 500: True}
 
 
+@pytest.mark.parametrize("last_lines", [0, 150, ops.LAST_LINES])
 @pytest.mark.parametrize("lots,stock,most", [(1, 40, 9), (3, 60, 6), (40, 12, 5)])
-def test_contended_carts_match_one_by_one_admission(spark, lots, stock, most):
+def test_contended_carts_match_one_by_one_admission(spark, lots, stock, most, last_lines):
     # Made-up carts of one store that want far more than its lots hold.
     rng = random.Random(lots)
     carts = {c: {b: rng.randint(1, most) for b in rng.sample(range(lots), rng.randint(1, min(lots, 3)))} for c in range(300)}
@@ -108,12 +109,12 @@ def test_contended_carts_match_one_by_one_admission(spark, lots, stock, most):
     )
     valid = lines.select("cart_id", F.lit(True).alias("valid"), F.lit(None).cast("string").alias("reason")).distinct()
     stocked = spark.createDataFrame([(b, stock) for b in range(lots)], "batch_id long, current_quantity int")
-    got = ops.admit_carts(lines, valid, stocked, lambda df: df.checkpoint())
+    got = ops.admit_carts(lines, valid, stocked, lambda df: df.checkpoint(), last_lines)
     assert {r.cart_id: r.accepted for r in got.collect()} == want
     assert len(set(want.values())) == 2
 
 
-def test_carts_left_open_by_the_rounds_fold_in_order(spark):
+def test_chained_carts_are_decided_in_order(spark):
     # Made-up chain: each cart shares a lot of 1 with the next one, so a round settles only the first few.
     lines = spark.createDataFrame(
         [(c, 1, c, b, 1) for c in range(200) for b in (c, c + 1)],
