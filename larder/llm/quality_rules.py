@@ -23,7 +23,7 @@ SHARES = {
 }
 UPPER_RANK = 0.75
 SPREADS = 6.0  # a limit lies this many times the distance from median to upper rank above the median
-MIN_GROUP = 200  # documents below which a source is judged with its language
+PRIOR = 20  # documents for which the limits of the wider group count beside a group's own
 SKETCH_SIZE = 800  # rank error of about 0.3 %
 
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
@@ -110,8 +110,9 @@ def limits(measured: DataFrame, by: tuple[str, str] = ("lang", "source")) -> Dat
 
     Shares of documents that pass the base rules go into one quantile sketch
     per group. Sketches merge, so those of a language come from its sources and
-    the overall ones from the languages. A group with fewer than ``MIN_GROUP``
-    documents is judged by the next wider one.
+    the overall ones from the languages. A group's own limit is averaged with
+    that of the next wider one, weighted by its number of documents and
+    ``PRIOR``: a few documents hardly move it, and no size switches it over.
     """
     group, source = by
     shares = [F.expr(share).cast("double").alias(name) for name, (share, _) in SHARES.items()]
@@ -132,16 +133,21 @@ def limits(measured: DataFrame, by: tuple[str, str] = ("lang", "source")) -> Dat
         return (middle + F.greatest(F.lit(SPREADS) * (upper - middle), F.lit(least))).alias(name)
 
     def row(level: DataFrame, *keys: str) -> DataFrame:
-        return level.select(*keys, "n", F.struct(*[limit(name, least) for name, (_, least) in SHARES.items()]).alias("limit"))
+        return level.where("n > 0").select(*keys, "n", F.struct(*[limit(name, least) for name, (_, least) in SHARES.items()]).alias("limit"))
 
     fine = row(sources, group, source).alias("fine")
     wide = row(merged(group), group).alias("wide")
     overall = row(merged()).alias("overall")
-    chosen = F.when(F.col("fine.n") >= MIN_GROUP, F.col("fine.limit")).when(F.col("wide.n") >= MIN_GROUP, F.col("wide.limit"))
+
+    def blended(level: str, name: str, wider: Column) -> Column:
+        own = F.col(f"{level}.n") / (F.col(f"{level}.n") + PRIOR)
+        return own * F.col(f"{level}.limit.{name}") + (1 - own) * wider
+
+    chosen = F.struct(*[blended("fine", name, blended("wide", name, F.col(f"overall.limit.{name}"))).alias(name) for name in SHARES])
     return (
         fine.join(wide, F.col(f"fine.{group}").eqNullSafe(F.col(f"wide.{group}")))
         .crossJoin(overall)  # one row
-        .select(F.col(f"fine.{group}").alias("_group"), F.col(f"fine.{source}").alias("_source"), F.coalesce(chosen, "overall.limit").alias("_limit"))
+        .select(F.col(f"fine.{group}").alias("_group"), F.col(f"fine.{source}").alias("_source"), chosen.alias("_limit"))
     )
 
 

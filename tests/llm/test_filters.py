@@ -1,6 +1,7 @@
 """Main text, quality classifier and rules, shards and licences on small made-up rows."""
 
 import collections
+import math
 import random
 import re
 import zlib
@@ -182,6 +183,41 @@ def test_rule_limits_follow_the_source(spark):
     assert dropped == [800]
 
 
+def test_verdicts_equal_limits_from_exact_quantiles(spark):
+    r = random.Random(12)
+    sizes = {("en", "a"): 300, ("en", "b"): 25, ("en", None): 1, (None, "a"): 60, ("de", "a"): 12}
+    rows = []
+    for (lang, source), n in sizes.items():
+        for _ in range(n):  # made-up words, some with signs between them, repeated lines or capitals
+            signs, capitals = r.choice([0] * 8 + [0.3, 0.9]), r.choice([0] * 8 + [0.6])
+            words = [w.upper() if r.random() < capitals else w + "#" * (r.random() < signs) for w in _prose(r, r.randint(15, 60)).split()]
+            lines = [" ".join(words[i : i + 6]) for i in range(0, len(words), 6)]
+            rows.append((len(rows), "\n".join(lines + r.choice([[]] * 8 + [["same"] * 9])), lang, source))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    shares = {name: F.expr(share).alias(name) for name, (share, _) in quality_rules.SHARES.items()}
+    measured = quality_rules.measure(docs)
+    passed = measured.where("n_words >= 20 and 100 * n_repeat_words <= 30 * n_words").select("doc_id", "lang", "source", *shares.values()).collect()
+
+    def limit(group, name):
+        values, least = sorted(x[name] for x in group), quality_rules.SHARES[name][1]
+        middle, upper = (values[math.ceil(rank * len(values)) - 1] for rank in (0.5, quality_rules.UPPER_RANK))
+        return middle + max(quality_rules.SPREADS * (upper - middle), least)
+
+    def blended(groups, name):
+        own, *wider = groups
+        share = len(own) / (len(own) + quality_rules.PRIOR) if wider else 1
+        return share * limit(own, name) + (1 - share) * (blended(wider, name) if wider else 0)
+
+    kept = set()
+    for x in passed:
+        wide = [y for y in passed if y.lang == x.lang]
+        groups = [[y for y in wide if y.source == x.source], wide, passed]
+        if all(x[name] <= blended(groups, name) for name in shares):
+            kept.add(x.doc_id)
+    assert {x.doc_id for x in quality_rules.judge(measured).where("kept").collect()} == kept
+    assert 0 < len(kept) < len(passed)
+
+
 # Shards
 
 
