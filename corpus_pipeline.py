@@ -17,16 +17,28 @@ from larder.llm.queries import BYTE_LEVEL_BPE, tokenizer_path
 from larder.sources.staging import staged
 
 
+def _unused(docs: DataFrame, name: str) -> str:
+    """``name``, with as many underscores before it as no column of ``docs`` has."""
+    taken = {c.lower() for c in docs.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name
+
+
 def keep_good_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that the quality classifier scores below one half."""
     labels = spark.read.parquet(f"{folder}/labels.parquet")
-    scored = quality_model.score(docs, quality_model.fit(docs, labels), name="_quality")
-    return scored.where("_quality >= 0.5").select(*docs.columns)
+    quality = _unused(docs, "quality")
+    scored = quality_model.score(docs, quality_model.fit(docs, labels), name=quality)
+    return scored.where(F.col(quality) >= 0.5).select(*docs.columns)
 
 
 def keep_regular_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that fail the quality rules of their language and source."""
-    return quality_rules.judge(quality_rules.measure(docs)).where("kept").select(*docs.columns)
+    # The rules add columns, so the documents' own ones go by numbers meanwhile.
+    held = {c: c if c in ("text", "lang", "source") else f"own {i}" for i, c in enumerate(docs.columns)}
+    judged = quality_rules.judge(quality_rules.measure(docs.toDF(*held.values())))
+    return judged.where("kept").select(*[F.col(f"`{name}`").alias(c) for c, name in held.items()])
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -34,13 +46,14 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
     Rows are told apart by a key of their own, as ids may be missing or repeated.
     """
-    keyed = staged(docs.withColumn("_row", F.monotonically_increasing_id()), "keyed-documents")
-    groups = staged(near_duplicates(keyed, "_row").select("_row", "component_id"), "near-duplicates")
-    members = groups.join(keyed.select("_row", "doc_id"), "_row")
-    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row"))
-    kept = members.groupBy("component_id").agg(first.alias("_first")).select(F.col("_first._row").alias("_row"))
-    dropped = staged(groups.select("_row").join(kept, "_row", "left_anti"), "dropped-rows")
-    return keyed.join(dropped, "_row", "left_anti").select(*docs.columns)
+    row = _unused(docs, "row")
+    keyed = staged(docs.withColumn(row, F.monotonically_increasing_id()), "keyed-documents")
+    groups = staged(near_duplicates(keyed, row).select(row, "component_id"), "near-duplicates")
+    members = groups.join(keyed.select(row, "doc_id"), row)
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.col(row).alias("place")))
+    kept = members.groupBy("component_id").agg(first.alias("first")).select(F.col("first.place").alias(row))
+    dropped = staged(groups.select(row).join(kept, row, "left_anti"), "dropped-rows")
+    return keyed.join(dropped, row, "left_anti").select(*docs.columns)
 
 
 def pack_batches(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
