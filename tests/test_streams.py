@@ -12,7 +12,7 @@ from larder.plans import alerts as alert_plans
 from larder.plans import inventory as inventory_plans
 from larder.plans import lifecycle as lifecycle_plans
 from larder.sources.load import Tables
-from larder.streaming import jobs, stock
+from larder.streaming import alert_history, jobs, stock
 from larder.streaming.common import table_stream
 from tests.oracle import assert_same_rows, duck
 from larder.plans import streams as stream_plans
@@ -115,6 +115,35 @@ def test_stream_over_batches_and_restart(spark, root, tmp_path, job, dataset):
     assert_same_rows(read(sink), duck(data_dir), sql)
 
 
+def test_two_streams_over_batches_and_restart(spark, root, tmp_path):
+    """Store levels and alert histories read movements and lines side by side; both are stopped and go on."""
+    data_dir = os.path.join(root, "odd")
+    t = Tables(spark, data_dir)
+    lots, alerts = t.rows("stock_batch"), t.rows("inventory_alert")
+    files, live = {}, {}
+    for name in ("stock_movement", "order_line"):
+        for folders, part in ((files, "staged"), (live, "live")):
+            folders[name] = tmp_path / part / name
+            folders[name].mkdir(parents=True)
+        files[name] = _split(data_dir, name, str(files[name]))
+    jobs_of = {
+        "levels": lambda streams, sink, ck: stock.start_inventory_levels(*streams, lots, sink, ck, width=500),
+        "history": lambda streams, sink, ck: alert_history.start_alert_history(*streams, lots, alerts, sink, ck, days=20),
+    }
+    for run in (slice(0, 2), slice(2, 3)):
+        for name in live:
+            for f in files[name][run]:
+                shutil.copy2(f, live[name])
+        for job, start in jobs_of.items():
+            q = start([table_stream(spark, str(live[n]), n, 1) for n in live], str(tmp_path / job), str(tmp_path / f"{job}-checkpoint"))
+            q.awaitTermination()
+            assert q.exception() is None
+    assert_same_rows(stock.levels_table(spark, lots, str(tmp_path / "levels")), duck(data_dir), stream_plans.STREAM_INVENTORY_LEVELS_SQL)
+    at_once = stream_plans.stream_alert_resolution(spark, data_dir)
+    rows = lambda df: sorted(map(tuple, df.collect()), key=repr)
+    assert rows(alert_history.alert_history_table(spark, alerts, str(tmp_path / "history"))) == rows(at_once)
+
+
 def test_stream_checkout_equals_batch_checkout(spark, root, tmp_path):
     import datetime as dt
 
