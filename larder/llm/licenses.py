@@ -92,6 +92,25 @@ TEMPLATES: dict[str, list[str]] = {
     "LicenseRef-Reserved": ["All rights reserved"],
 }
 
+# What stands above the full text of a licence. Such texts name other licences too, so their title alone counts.
+TITLES: dict[str, list[str]] = {
+    "Apache-2.0": ["Apache License Version 2.0, January 2004"],
+    "GPL-1.0": ["GNU General Public License Version 1, February 1989"],
+    "GPL-2.0": ["GNU General Public License Version 2, June 1991"],
+    "GPL-3.0": ["GNU General Public License Version 3, 29 June 2007"],
+    "AGPL-3.0": ["GNU Affero General Public License Version 3, 19 November 2007"],
+    "LGPL-2.0": ["GNU Library General Public License Version 2, June 1991"],
+    "LGPL-2.1": ["GNU Lesser General Public License Version 2.1, February 1999"],
+    "LGPL-3.0": ["GNU Lesser General Public License Version 3, 29 June 2007"],
+    "MPL-1.1": ["Mozilla Public License Version 1.1"],
+    "MPL-2.0": ["Mozilla Public License Version 2.0"],
+    "CC0-1.0": ["Creative Commons Legal Code CC0 1.0 Universal"],
+    "Python-2.0": ["A. History of the software Python was created in the early 1990s by Guido van Rossum at Stichting"],
+}
+TITLE_LINES = 3
+TITLE_COSINE = 0.9
+
+RESERVED = "LicenseRef-Reserved"
 UNKNOWN = "LicenseRef-Unknown"
 
 LICENSE_FILE = r"(?i)^(licen[cs]e|copying|unlicense|notice)([.\-_].*)?$"
@@ -110,7 +129,7 @@ _LONGER = {
     "BSD-2-Clause": (re.compile(r"redistribution[\W_]+and[\W_]+use[\W_]+in"), re.compile(r"endorse[\W_]+or[\W_]+promote"), "BSD-3-Clause"),
     "0BSD": (re.compile(r"permission[\W_]+to[\W_]+use"), re.compile(r"provided[\W_]+that[\W_]+the[\W_]+above"), "ISC"),
 }
-_KINDS = {"affero", "lesser", "noncommercial"}  # a notice with one of these is of no licence without it
+_KINDS = {"affero", "lesser", "library", "noncommercial"}  # a notice with one of these is of no licence without it
 _PARAGRAPHS = re.compile(r"\n\s*\n")
 
 
@@ -121,11 +140,13 @@ class Matcher:
     vectors with every template. Terms that few licences use weigh most; terms
     that no template has weigh as much as the rarest. A template that names a
     version matches only text with its numbers. Where two licences open with the
-    same words, what follows up to the next such opening decides.
+    same words, what follows up to the next such opening decides. A text that
+    opens with one of ``titles`` has that licence alone.
     """
 
-    def __init__(self, templates: dict[str, list[str]], least: float):
+    def __init__(self, templates: dict[str, list[str]], least: float, titles: dict[str, list[str]] | None = None):
         self.least = least
+        self._titles = Matcher(titles, TITLE_COSINE) if titles else None
         counted = [
             (name, Counter(_TERMS.findall(t.lower())), name in _LONGER and bool(_LONGER[name][0].search(t.lower())))
             for name, texts in templates.items()
@@ -168,8 +189,17 @@ class Matcher:
         )
         return best if best and best[0] >= self.least else None
 
+    def _title(self, text: str) -> str | None:
+        lines = [line for line in text.lstrip().split("\n", 4 * TITLE_LINES)[: 4 * TITLE_LINES] if _TERMS.search(line)]
+        for n in range(1, min(TITLE_LINES, len(lines)) + 1):
+            if found := self._titles._match(" ".join(lines[:n])):
+                return found[1]
+        return None
+
     def licenses(self, text: str | None) -> list[str]:
         text = (text or "").lower()
+        if self._titles and (title := self._title(text)):
+            return [title]
         if not self._needed(text):
             return []
         paragraphs = _PARAGRAPHS.split(text)
@@ -183,7 +213,7 @@ class Matcher:
                     names |= {longer if more.search(rest) else name for rest in opening.split(text)[1:]} or {name}
                 else:
                     names.add(name)
-        return sorted(names)
+        return sorted(names - {RESERVED} or names)  # licences reserve rights too
 
 
 def scan_licenses(
@@ -201,10 +231,10 @@ def scan_licenses(
     and empty texts have no notice; files without a path inherit nothing;
     repeated paths are judged row by row. Other columns are ignored.
     """
-    known = templates or TEMPLATES
+    known, titles = templates or TEMPLATES, None if templates else TITLES
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        matcher = Matcher(known, least)
+        matcher = Matcher(known, least, titles)
         for batch in batches:
             found = [matcher.licenses(t) for t in batch[1].to_pylist()]
             yield pa.RecordBatch.from_arrays([batch[0], pa.array(found, pa.list_(pa.string()))], ["path", "own"])

@@ -13,7 +13,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from larder.llm import quality_model, quality_rules
-from larder.llm.licenses import LEAST_COSINE, TEMPLATES, Matcher, scan_licenses
+from larder.llm.licenses import LEAST_COSINE, TEMPLATES, TITLES, Matcher, scan_licenses
 from larder.llm.main_text import Extractor, Page, consistent, extract_main_text
 from larder.llm.sample_pages import MARK, _Writer
 from larder.llm.queries import shard_documents
@@ -335,3 +335,36 @@ def test_licenses_with_like_words_are_told_apart():
     matcher = Matcher(TEMPLATES, LEAST_COSINE)
     assert {text: matcher.licenses(text) for text in texts} == texts
     assert all(matcher.licenses(notice) == [name] for name, notices in TEMPLATES.items() for notice in notices)
+
+
+@pytest.mark.parametrize("name", TITLES)
+def test_the_title_of_a_full_licence_decides(name):
+    matcher = Matcher(TEMPLATES, LEAST_COSINE, TITLES)
+    others = "\n\n".join(texts[-1] for texts in TEMPLATES.values())  # full texts name other licences
+    (title,) = TITLES[name]
+    assert matcher.licenses(f"\n   {title.upper()}\n\n{others}") == [name]
+    if " Version " in title:
+        assert matcher.licenses(f"  {title.replace(' Version', chr(10) + '  Version')}\n  -----\n\n{others}") == [name]
+
+
+def test_reserved_rights_count_only_alone():
+    matcher = Matcher(TEMPLATES, LEAST_COSINE, TITLES)
+    assert matcher.licenses("Copyright Ann.\nAll rights reserved.") == ["LicenseRef-Reserved"]
+    assert matcher.licenses("All rights reserved.\nReleased under the MIT License.") == ["MIT"]
+
+
+def test_inherited_licences_equal_walking_up_the_folders(spark):
+    r = random.Random(21)
+    notices = {"MIT": "Released under the MIT License", "Apache-2.0": "Licensed under the Apache License, Version 2.0", "LicenseRef-Unknown": "ask Ann"}
+    folders = [""] + ["/".join(r.choice("ab") for _ in range(r.randint(1, 5))) + "/" for _ in range(60)]
+    held = {f: r.choice(list(notices)) for f in set(folders) if r.random() < 0.3}
+    rows = [(f"{f}LICENSE", notices[name]) for f, name in held.items()] + [(f"{f}{i}.txt", "plain words") for i, f in enumerate(folders)]
+
+    def walk(folder):
+        while folder not in held and folder:
+            folder = folder[: folder[:-1].rfind("/") + 1]
+        return ([held[folder]], folder) if folder in held else ([], None)
+
+    got = scan_licenses(spark.createDataFrame(rows, "path string, text string"))
+    found = {x.path: (x.licenses, x.folder) for x in got.collect() if x.path.endswith(".txt")}
+    assert found == {f"{f}{i}.txt": walk(f) for i, f in enumerate(folders)}
