@@ -203,6 +203,13 @@ def apply_status_events(orders: DataFrame, events: DataFrame) -> DataFrame:
     return orders.join(latest, "order_id", "left").select(*keep, *cols)
 
 
+def with_latest_status(orders: DataFrame, events: DataFrame) -> DataFrame:
+    """``orders`` with only their status brought up to date, for jobs that need no lifecycle stamps."""
+    latest = events.groupBy("order_id").agg(F.max(F.struct("seq", canonical_status("new_status").alias("s"))).alias("_latest"))
+    status = F.when(F.col("_latest").isNotNull(), F.col("_latest.s")).otherwise(F.col("order_status"))
+    return orders.join(latest, "order_id", "left").withColumn("order_status", status).drop("_latest")
+
+
 def release_partners(events: DataFrame, orders: DataFrame, courier: DataFrame) -> DataFrame:
     """Couriers of orders with a Delivered or Cancelled event become Available; others keep their status."""
     finished = events.where(folded("new_status").isin("delivered", "cancelled")).select("order_id").distinct()

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from larder.functions.status import canonical_status, folded
 from larder.functions.text import money_text, short_time_text
 
 
@@ -183,3 +184,23 @@ def order_details(
         F.col("payment.payment_status").alias("payment_record_status"),
         F.coalesce(F.col("items"), F.expr(f"CAST(array() AS {ITEM_TYPE})")).alias("items"),
     )
+
+
+def reconcile_payments(orders: DataFrame) -> DataFrame:
+    """What every order owes against what was paid and not refunded, with what is still to be done.
+
+    ``orders`` carry their latest status. Cancelled and returned orders owe
+    nothing. Only payments that went through count; an unknown total leaves the
+    balance open.
+    """
+    undone = canonical_status("order_status").isin("Cancelled", "Returned")
+    due = F.when(undone, F.lit(0)).otherwise(F.col("total_amount")).cast("decimal(12,2)")
+    received = folded("payment.payment_status").isin("completed", "refunded", "partially refunded")
+    net = F.coalesce("payment.amount", F.lit(0)) - F.coalesce("payment.refund_amount", F.lit(0))
+    kept = F.when(received, net).otherwise(F.lit(0)).cast("decimal(13,2)")
+    balance = F.col("balance")
+    return (
+        orders.select("order_id", due.alias("amount_due"), kept.alias("amount_kept"))
+        .withColumn("balance", (F.col("amount_kept") - F.col("amount_due")).cast("decimal(14,2)"))
+        .withColumn("outcome", F.when(balance == 0, "Settled").when(balance > 0, "Refund due").when(balance < 0, "Payment due"))
+    )

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from larder.operators import lifecycle as lifecycle_ops
 from larder.operators import orders as ops
+from larder.plans import lifecycle
 from larder.sources.load import Tables
 
 SEARCH_STATUS = "Delivered"
@@ -87,6 +89,19 @@ LEFT JOIN courier c ON c.partner_id = o.delivery_partner_id
 LEFT JOIN it ON it.order_id = o.order_id
 """
 
+RECONCILE_PAYMENTS_SQL = f"""
+WITH a AS ({lifecycle.APPLY_STATUS_EVENTS_SQL}),
+s AS (
+  SELECT o.order_id,
+         CASE WHEN lower(trim(a.order_status)) IN ('cancelled', 'returned') THEN 0 ELSE o.total_amount END AS due,
+         CASE WHEN lower(trim(o.payment.payment_status)) IN ('completed', 'refunded', 'partially refunded')
+              THEN COALESCE(o.payment.amount, 0) - COALESCE(o.payment.refund_amount, 0) ELSE 0 END AS kept
+  FROM (SELECT DISTINCT * FROM order_header) o JOIN a ON a.order_id = o.order_id)
+SELECT order_id, due AS amount_due, kept AS amount_kept, kept - due AS balance,
+       CASE sign(kept - due) WHEN 0 THEN 'Settled' WHEN 1 THEN 'Refund due' WHEN -1 THEN 'Payment due' END AS outcome
+FROM s
+"""
+
 
 def _history(t: Tables) -> DataFrame:
     return ops.order_history(
@@ -130,3 +145,10 @@ def order_details(spark: SparkSession, data_dir: str) -> DataFrame:
         t.rows("product"),
         t.rows("stock_batch"),
     )
+
+
+def reconcile_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders whose payment is missing or whose refund is still due, next to the settled ones."""
+    t = Tables(spark, data_dir)
+    orders = t.rows("order_header", "order_status", "total_amount", "payment")
+    return ops.reconcile_payments(lifecycle_ops.with_latest_status(orders, t.rows("status_event", "order_id", "seq", "new_status")))
