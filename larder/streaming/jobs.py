@@ -42,9 +42,11 @@ def _none(v):
 # vectorized pandas instead of one call per key.
 ID_RANGE = 1024
 
+ARRIVAL = ["file_time", "file", "row"]  # the order in which events came, inside a micro-batch
 _STATUS_COLS = ["last_seq", "order_status"] + [c for s in STAMPS for c in (f"{s}_seq", f"{s}_us")]
-ORDER_STATE = "order_id array<long>, last_seq array<long>, order_status array<string>, " + ", ".join(
-    f"{s}_seq array<long>, {s}_us array<long>" for s in STAMPS
+ORDER_STATE = (
+    "seen_order array<long>, seen_seq array<long>, order_id array<long>, last_seq array<long>, order_status array<string>, "
+    + ", ".join(f"{s}_seq array<long>, {s}_us array<long>" for s in STAMPS)
 )
 ORDER_OUT = (
     "kind string, order_id long, event_id long, seq long, order_status string, "
@@ -70,21 +72,27 @@ def _order_status_step(key, batches: Iterator[pd.DataFrame], state: GroupState)
 
     Every field is a "value at the largest seq", so the result does not
     depend on how events are cut into micro-batches or in which order they
-    arrive. An event at or below its order's last seq cannot change the
-    status and is reported as late.
+    arrive. An event is late when one of its order with a larger seq arrived
+    before it; a repeat, known by a seq seen before, changes and reports nothing.
     """
     frames = list(batches)
     ev = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
-    # naive timestamps as microseconds, so the state holds plain integers
-    ev = ev.assign(event_us=ev["event_time"].astype("datetime64[us]").astype("int64"))
+    ev = ev.sort_values(ARRIVAL).drop_duplicates(["order_id", "seq"])
     if state.exists:
-        st = pd.DataFrame(dict(zip(["order_id", *_STATUS_COLS], state.get)))
+        seen_order, seen_seq, *values = state.get
+        seen = pd.MultiIndex.from_arrays([_longs(seen_order), _longs(seen_seq)])
+        ev = ev[~pd.MultiIndex.from_frame(ev[["order_id", "seq"]]).isin(seen)]
+        st = pd.DataFrame(dict(zip(["order_id", *_STATUS_COLS], values)))
     else:
+        seen = pd.MultiIndex.from_arrays([[], []])
         st = pd.DataFrame({c: pd.Series(dtype="object") for c in ["order_id", *_STATUS_COLS]})
+    # naive timestamps as microseconds, so the state holds plain integers
+    ev = ev.assign(event_us=ev["event_time"].astype("datetime64[us]").astype("int64"))
     st = st.set_index("order_id").astype("object")
-    prior = pd.to_numeric(ev["order_id"].map(st["last_seq"]), errors="coerce") if len(st) else None
-    is_late = (prior.notna() & (ev["seq"] <= prior)) if prior is not None else pd.Series(False, index=ev.index)
-    late, fresh = ev[is_late], ev[~is_late]
+    prior = pd.to_numeric(ev["order_id"].map(st["last_seq"]), errors="coerce")
+    largest = ev.groupby("order_id")["seq"].cummax().groupby(ev["order_id"]).shift()
+    late = ev[(ev["seq"] < prior) | (ev["seq"] < largest)]
+    fresh = ev[~(ev["seq"] < prior)]
     changed: set = set()
     if len(fresh):
         top = fresh.sort_values("seq").drop_duplicates("order_id", keep="last").set_index("order_id")
@@ -104,9 +112,10 @@ def _order_status_step(key, batches: Iterator[pd.DataFrame], state: GroupState)
         st.loc[idx, f"{stamp}_seq"] = best["seq"][better].astype("object")
         st.loc[idx, f"{stamp}_us"] = best["event_us"][better].astype("object")
         changed.update(idx)
-    if changed:
+    if len(ev):
         st = st.sort_index()
-        state.update(([int(i) for i in st.index], *_state_values(st, _STATUS_COLS, {"order_status"})))
+        seen_order, seen_seq = ([*_longs(seen.get_level_values(n)), *_longs(ev[c])] for n, c in enumerate(["order_id", "seq"]))
+        state.update((seen_order, seen_seq, [int(i) for i in st.index], *_state_values(st, _STATUS_COLS, {"order_status"})))
     rows = {
         "kind": ["late"] * len(late),
         "order_id": late["order_id"].tolist(),
@@ -136,11 +145,14 @@ def start_order_status(
 ) -> StreamingQuery:
     """Keep each order's latest status and lifecycle stamps from the status event stream.
 
-    Writes state rows (one per changed order per micro-batch) and late events
-    to ``sink``; ``order_status_table`` merges them with the starting snapshot.
+    ``events`` is read from Parquet files. Inside a micro-batch, events arrived
+    in the order of the files' times and of their rows. Writes state rows (one
+    per changed order per micro-batch) and late events to ``sink``;
+    ``order_status_table`` merges them with the starting snapshot.
     """
+    arrived = [F.col(f"_metadata.{name}").alias(column) for name, column in zip(("file_modification_time", "file_path", "row_index"), ARRIVAL)]
     ev = events.where(F.col("order_id").isNotNull()).select(
-        "event_id", "order_id", "seq", "event_time", canonical_status("new_status").alias("new_status")
+        "event_id", "order_id", "seq", "event_time", canonical_status("new_status").alias("new_status"), *arrived
     ).withColumn("id_range", F.floor(F.col("order_id") / F.lit(ID_RANGE)))
     states = (
         ev.groupBy("id_range")

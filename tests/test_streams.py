@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import glob
 import os
 import shutil
 
@@ -12,8 +14,9 @@ from larder.plans import alerts as alert_plans
 from larder.plans import inventory as inventory_plans
 from larder.plans import lifecycle as lifecycle_plans
 from larder.sources.load import Tables
+from larder.sources.schemas import schema
 from larder.streaming import alert_history, jobs, stock
-from larder.streaming.common import table_stream
+from larder.streaming.common import run_to_end, table_stream
 from tests.oracle import assert_same_rows, duck
 from larder.plans import streams as stream_plans
 
@@ -145,8 +148,6 @@ def test_two_streams_over_batches_and_restart(spark, root, tmp_path):
 
 
 def test_stream_checkout_equals_batch_checkout(spark, root, tmp_path):
-    import datetime as dt
-
     from larder.plans import checkout as checkout_plans
     from larder.streaming import checkout as sc
 
@@ -171,3 +172,31 @@ def test_stream_checkout_equals_batch_checkout(spark, root, tmp_path):
     got = sorted(tuple(r) for r in sc.results_table(spark, job).collect())
     want = sorted(tuple(r) for r in checkout_plans.checkout_orders(spark, data_dir).collect())
     assert got == want
+
+
+@pytest.mark.parametrize("files_at_once", [1, 3])
+def test_late_events_are_told_from_repeats(spark, tmp_path, files_at_once):
+    at = dt.datetime(2026, 3, 1)
+    event = lambda i, order, seq, status: (i, order, seq, status, at + dt.timedelta(minutes=seq), "app")
+    files = [
+        [event(1, 1, 1, "Confirmed"), event(2, 1, 3, "Packed"), event(3, 2, 5, "Delivered")],
+        [event(2, 1, 3, "Packed"), event(4, 1, 2, "Processing"), event(1, 1, 1, "Confirmed")],  # made-up repeats and one late event
+        [event(4, 1, 2, "Processing"), event(5, 2, 4, "Packed"), event(6, 1, 4, "Delivered")]
+        + [event(7, 3, 1, "Packed"), event(8, 9, 2, "Packed"), event(9, 9, 1, "Packed")],
+    ]
+    folder = tmp_path / "events"
+    for n, rows in enumerate(files):
+        part = str(tmp_path / f"part{n}")
+        spark.createDataFrame(rows, schema("status_event")).coalesce(1).write.parquet(part)
+        folder.mkdir(exist_ok=True)
+        (path,) = glob.glob(f"{part}/*.parquet")
+        shutil.copy(path, folder / f"{n}.parquet")
+        os.utime(folder / f"{n}.parquet", (1_700_000_000 + n, 1_700_000_000 + n))
+    sink = str(tmp_path / "sink")
+    run_to_end(jobs.start_order_status(table_stream(spark, str(folder), "status_event", files_at_once), sink, str(tmp_path / "ck")))
+    stamps = ", ".join(f"{c} timestamp_ntz" for c in jobs.STAMPS)
+    orders = spark.createDataFrame([(n, *[None] * 5) for n in (1, 2, 3)], f"order_id bigint, order_status string, {stamps}")
+    assert sorted(r.event_id for r in jobs.late_events(spark, orders, sink).collect()) == [4, 5]  # order 9 is unknown
+    got = {r.order_id: (r.order_status, r.packed_at) for r in jobs.order_status_table(spark, orders, sink).collect()}
+    minute = lambda n: at + dt.timedelta(minutes=n)
+    assert got == {1: ("Delivered", minute(3)), 2: ("Delivered", minute(4)), 3: ("Packed", minute(1))}
