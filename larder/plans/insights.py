@@ -8,10 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from larder.operators import insights as ops
 from larder.operators import lifecycle as lifecycle_ops
+from larder.operators import transfers
 from larder.plans import lifecycle
 from larder.plans.inventory import AS_OF
 from larder.sources.load import Tables
 from larder.sources.snapshots import SnapshotStore
+from larder.sources.staging import staged
 
 BASKET_AFFINITY_SQL = """
 WITH b AS (
@@ -111,6 +113,13 @@ def stock_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.stock_outlook(t.rows("stock_batch"), orders, t.rows("order_line", "order_id", "product_id", "quantity"), AS_OF, SALES_SINCE)
 
 
+def rebalance_stock(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lots to move to stores nearby that run short within a week, where they would otherwise expire unsold."""
+    t = Tables(spark, data_dir)
+    demand = staged(stock_outlook(spark, data_dir), "stock-outlook")
+    return transfers.rebalance_stock(t.rows("stock_batch"), demand, t.rows("warehouse"), AS_OF, (AS_OF - SALES_SINCE).days)
+
+
 def basket_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     return ops.basket_affinity(t.rows("order_header", "warehouse_id", "placed_at"), t.rows("order_line", "order_id", "product_id", "quantity"))
