@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from larder.functions.status import canonical_status
+from larder.sources.staging import staged
 
 PAIR = ["warehouse_id", "product_id"]
 CATEGORY = ["category_level", "parent_category_name", "category_name"]
@@ -41,7 +42,7 @@ def sales_cube(orders: DataFrame, lines: DataFrame, product: DataFrame) -> DataF
         ]
     )
     order = ["order_id", "customer_id", "warehouse_id", "month"]
-    # The rows of an order lie together after the join, so these two sums shuffle nothing.
+    # Where the join shuffles by order, these two sums need no shuffle of their own.
     per_order = (
         lines.join(product.select("product_id", *CATEGORY[1:]), "product_id")
         .join(placed, "order_id")
@@ -51,6 +52,7 @@ def sales_cube(orders: DataFrame, lines: DataFrame, product: DataFrame) -> DataF
         .groupBy(*order, *CATEGORY)
         .agg(F.sum("units").alias("units"), F.sum("revenue").alias("revenue"))
     )
+    per_order = staged(per_order, "order-categories")  # both the sums and the shoppers read it
     spans = F.array(
         *[
             F.struct(F.lit(stores).alias("all_stores"), F.lit(months).alias("all_months"))
