sales_cube: shuffle a shopper's purchases once instead of once for every total

Symptom: sales_cube shuffled 208 MB for 0.06 GB of tables, more than half of it to count distinct shoppers.
Evidence: each shopper's distinct purchases were repeated for every category level and for all stores and months, and 4.8 million such rows (111 MB) went through an exchange that only removed repeats.
Fix: only the distinct finest rows (store, month, category) are shuffled, then brought together by shopper, so that the totals are made and their repeats removed within a partition. The number of partitions follows spark.sql.shuffle.partitions.
Effect: at 1 GB of input CPU 666 -> 497 s, shuffle 2.35 -> 1.07 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.29 GB, longest task 14 -> 11 s, peak JVM execution memory of a task 1053 -> 1053 MB; at 6 GB of input CPU 4231 -> 2298 s, shuffle 14.93 -> 6.56 GB, spill 6.38 -> 0.00 GB, read 1.66 -> 1.66 GB, longest task 73 -> 31 s, peak JVM execution memory of a task 2164 -> 2164 MB; with hot keys, at 1 GB of input CPU 414 -> 553 s, shuffle 1.88 -> 0.94 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.27 GB, longest task 10 -> 13 s, peak JVM execution memory of a task 998 -> 998 MB.

@@ -74,7 +74,17 @@ def sales_cube(orders: DataFrame, lines: DataFrame, product: DataFrame) -> DataF
     sums = per_order.groupBy(*cell).agg(
         F.sum("units").alias("units"), F.sum("revenue").alias("revenue"), F.count(F.lit(1)).alias("orders")
     )
-    bought = per_order.where(F.col("customer_id").isNotNull()).select("customer_id", *cell).distinct()
+    trip = ["customer_id", "warehouse_id", "month"]
+    partitions = int(per_order.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # Only the distinct finest cells are shuffled: with a shopper's cells in one partition, so are all their totals.
+    bought = (
+        per_order.where(F.col("customer_id").isNotNull() & (F.col("category_level") == "category"))
+        .select(*trip, *CATEGORY[1:])
+        .distinct()
+        .repartition(partitions, "customer_id")
+        .select(*trip, F.inline(levels))
+        .distinct()
+    )
     shoppers = with_totals(bought).distinct().groupBy(*spanned).agg(F.count(F.lit(1)).alias("shoppers"))
     return (
         with_totals(sums)

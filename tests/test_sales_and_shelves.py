@@ -70,6 +70,51 @@ def test_forecast_of_the_coming_week_is_published(spark, root, tmp_path):
     assert days == {dt.date(2026, 7, n) for n in range(1, 8)}
 
 
+def _cube(spark):
+    # Made-up sales: shopper 1 comes back in another month and store, and to an order that was stored twice with other stores.
+    orders = [
+        (1, 1, 10, dt.datetime(2026, 1, 5), "Delivered"),
+        (2, 1, 10, dt.datetime(2026, 2, 5), None),
+        (3, 1, 20, dt.datetime(2026, 2, 6), "Placed"),
+        (3, 1, None, dt.datetime(2026, 2, 6), "Placed"),
+        (4, 2, 10, None, "Placed"),
+        (5, None, 10, dt.datetime(2026, 1, 7), "Placed"),
+        (6, 3, 10, dt.datetime(2026, 1, 7), " cancelled"),
+    ]
+    lines = [(n, order, product, 2, Decimal("1.50")) for n, (order, product) in enumerate([(1, 1), (1, 2), (1, 3), (2, 1), (3, 1), (4, 3), (5, 2), (6, 1)])]
+    products = [(1, "Food", "Milk"), (2, "Food", None), (3, None, "Milk")]
+    return sales_ops.sales_cube(
+        spark.createDataFrame(orders, "order_id bigint, customer_id bigint, warehouse_id bigint, placed_at timestamp_ntz, order_status string"),
+        spark.createDataFrame(lines, "order_item_id bigint, order_id bigint, product_id bigint, quantity int, price_at_time decimal(10,2)"),
+        spark.createDataFrame(products, "product_id bigint, parent_category_name string, category_name string"),
+    )
+
+
+def test_cube_counts_a_shopper_once_in_every_total(spark):
+    rows = _cube(spark).collect()
+    jan, feb = dt.date(2026, 1, 1), dt.date(2026, 2, 1)
+    got = defaultdict(list)
+    for r in rows:
+        got[r.warehouse_id, r.month, r.category_level, r.parent_category_name, r.category_name].append((r.units, r.orders, r.shoppers))
+    assert got[10, jan, "all", None, None] == [(8, 2, 1)]  # the order without a shopper adds none
+    assert got[10, jan, "category", "Food", None] == [(4, 2, 1)]
+    assert got[10, jan, "parent", "Food", None] == [(6, 2, 1)]
+    assert got[20, None, "all", None, None] == [(2, 1, 1)]
+    assert got[None, jan, "parent", None, None] == [(2, 1, 1)]
+    # An unknown store or month has a row of its own beside the total.
+    assert sorted(got[None, feb, "category", "Food", "Milk"]) == [(2, 1, 1), (6, 3, 1)]
+    assert sorted(got[None, None, "all", None, None]) == [(2, 1, 1), (2, 1, 1), (16, 6, 2)]
+
+
+def test_cube_shuffles_no_shopper_once_for_every_total(spark, capsys):
+    cube = _cube(spark)
+    capsys.readouterr()
+    cube.explain()
+    exchanges = [line for line in capsys.readouterr().out.splitlines() if "Exchange hashpartitioning" in line]
+    assert any("customer_id" in line for line in exchanges)
+    assert not any("customer_id" in line and "all_stores" in line for line in exchanges)
+
+
 # Made-up lots of one store and product: (id, created, expiry, initial quantity).
 def _spans(spark, lots, movements=(), lines=()):
     stock = spark.createDataFrame(
