@@ -79,14 +79,15 @@ def ordered_totals(
     """
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     s = (
-        df.withColumns({f"_ot_v_{name}": (F.col(v) if isinstance(v, str) else v).cast("bigint") for name, v in values.items()})
-        .repartitionByRange(n, F.col(key), *order)
+        df.repartitionByRange(n, F.col(key), *order)
         .sortWithinPartitions(F.col(key), *order)
         .withColumn("_ot_id", F.monotonically_increasing_id())
         .withColumn("_ot_part", F.shiftright("_ot_id", 33))
     )
     s = staged(s, "ordered")
-    totals = s.groupBy(key, "_ot_part").agg(*[F.sum(f"_ot_v_{name}").alias(f"_ot_t_{name}") for name in values])
+    # Values are taken from the rows where they are summed, so that no copies of them are shuffled.
+    added = {name: F.sum((F.col(v) if isinstance(v, str) else v).cast("bigint")) for name, v in values.items()}
+    totals = s.groupBy(key, "_ot_part").agg(*[total.alias(f"_ot_t_{name}") for name, total in added.items()])
     before = Window.partitionBy(key).orderBy("_ot_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(
         key, "_ot_part", *[F.coalesce(F.sum(f"_ot_t_{name}").over(before), F.lit(0)).alias(f"_ot_b_{name}") for name in values]
@@ -94,8 +95,8 @@ def ordered_totals(
     if per_key is not None:
         offsets = offsets.join(per_key, key)
     within = Window.partitionBy(key, "_ot_part").orderBy("_ot_id").rowsBetween(Window.unboundedPreceding, 0)
-    sums = {name: F.col(f"_ot_b_{name}") + F.coalesce(F.sum(f"_ot_v_{name}").over(within), F.lit(0)) for name in values}
-    helpers = [f"_ot_{part}_{name}" for part in "vb" for name in values]
+    sums = {name: F.col(f"_ot_b_{name}") + F.coalesce(total.over(within), F.lit(0)) for name, total in added.items()}
+    helpers = [f"_ot_b_{name}" for name in values]
     return s.join(offsets, [key, "_ot_part"]).withColumns(sums).drop("_ot_id", "_ot_part", *helpers)
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from larder.functions.sequences import ordered_totals
 from larder.operators.inventory import lot_entries
+from larder.sources.staging import staged
 
 PAIR = ["warehouse_id", "product_id"]
 MICROS_PER_MINUTE = 60_000_000
@@ -24,8 +25,7 @@ def stocked_spans(stock_batch: DataFrame, stock_movement: DataFrame, lines: Data
     changes = (
         lot_entries(stock_movement, lines)
         .where(F.col("entry_time").isNotNull() & (F.col("moved") != 0))
-        .groupBy("batch_id", "entry_time")
-        .agg(F.sum("moved").alias("moved"))
+        .select("batch_id", "entry_time", F.col("moved").cast("bigint").alias("moved"))
     )
     opening = stock_batch.select(
         "batch_id",
@@ -38,12 +38,20 @@ def stocked_spans(stock_batch: DataFrame, stock_movement: DataFrame, lines: Data
     first = F.col("entry_time").isNull()
     had_stock = ~first & (F.col("stock") - F.col("moved") > 0)
     has_stock = F.col("stock") > 0
-    # Only the few times at which a lot runs out or comes back are brought together.
-    turns = steps.where(has_stock != had_stock)
+    # Only the few times at which a lot runs out or comes back are brought together. Changes at the same time
+    # are one change: turns that they make on the way to its outcome cancel out, in whatever order they came.
+    turned = F.sum(F.when(has_stock, 1).otherwise(-1))
+    turns = (
+        steps.where(has_stock != had_stock)
+        .repartition("batch_id")
+        .groupBy("batch_id", *PAIR, "created_at", "expiry_date", "entry_time")
+        .agg(turned.alias("_turned"))
+        .where(F.col("_turned") != 0)
+    )
     until = F.lead("entry_time").over(Window.partitionBy("batch_id").orderBy(in_time))
     return (
         turns.withColumn("stocked_until", until)
-        .where(has_stock)
+        .where(F.col("_turned") > 0)
         .select("batch_id", *PAIR, "created_at", "expiry_date", F.col("entry_time").alias("stocked_from"), "stocked_until")
     )
 
@@ -111,20 +119,35 @@ def picking_audit(spans: DataFrame, stock_batch: DataFrame, lines: DataFrame) ->
     store, product and week, soonest expiry first, and each sale takes the first
     one that was there at its time. Sales never meet each other, and a list is as
     long as the lots that one store had of one product in a week.
+
+    Only sales that can be an issue look at a shelf: those made before the last
+    lot that expires sooner than the sold one was sold out or expired. Lots that
+    expire last can't be better ones and aren't listed.
     """
     week = lambda day: F.floor(F.datediff(day, F.lit(dt.date(1970, 1, 1))) / 7)
-    lots = stock_batch.select("batch_id", *PAIR, "expiry_date")
+    at, pair = F.col("_sold_at"), Window.partitionBy(*PAIR)
+    sooner = pair.orderBy(F.unix_date("expiry_date")).rangeBetween(Window.unboundedPreceding, -1)
+    off_sale = F.least("stocked_until", F.col("expiry_date").cast("timestamp_ntz"))
+    held = staged(  # both the sold lots and the shelves read it
+        stock_batch.select("batch_id", *PAIR, "expiry_date")
+        .unionByName(spans.where(F.col("expiry_date").isNotNull()).withColumn("_off_sale", off_sale), allowMissingColumns=True)
+        .withColumns({"_sooner_until": F.max("_off_sale").over(sooner), "_last_expiry": F.max("expiry_date").over(pair)}),
+        "held-lots",
+    )
+    lots = held.where(F.col("_off_sale").isNull()).select("batch_id", *PAIR, "expiry_date", "_sooner_until")
+    expired = F.coalesce(F.col("expiry_date") <= F.to_date(at), F.lit(False))
     sales = (
         lines.where((F.col("quantity") > 0) & F.col("created_at").isNotNull())
         .select("order_item_id", "batch_id", F.col("created_at").alias("_sold_at"))
         .join(lots, "batch_id")
+        .where(expired | (at <= F.col("_sooner_until")))
         .withColumn("week", week(F.to_date("_sold_at")))
     )
     sold = lines.agg(week(F.to_date(F.min("created_at"))).alias("_first"), week(F.to_date(F.max("created_at"))).alias("_last"))
     first = F.greatest(week(F.to_date(F.greatest("stocked_from", "created_at"))), "_first")
     last = F.least(week(F.to_date("stocked_until")), week(F.col("expiry_date")), "_last")
     shelf = (
-        spans.where(F.col("expiry_date").isNotNull())
+        held.where(F.col("_off_sale").isNotNull() & (F.col("expiry_date") < F.col("_last_expiry")))
         .crossJoin(F.broadcast(sold))  # one row
         .withColumns({"_first": first, "_last": last})
         .where(F.col("_first") <= F.col("_last"))
@@ -132,7 +155,6 @@ def picking_audit(spans: DataFrame, stock_batch: DataFrame, lines: DataFrame) ->
         .groupBy(*PAIR, "week")
         .agg(F.sort_array(F.collect_list(F.struct("expiry_date", "batch_id", "created_at", "stocked_from", "stocked_until"))).alias("_shelf"))
     )
-    at = F.col("_sold_at")
 
     def there(lot: Column) -> Column:
         # A sale sees the stock just before it: a change at its very time comes later.
@@ -143,7 +165,6 @@ def picking_audit(spans: DataFrame, stock_batch: DataFrame, lines: DataFrame) ->
             & F.coalesce(lot["stocked_until"] >= at, F.lit(True))
         )
 
-    expired = F.coalesce(F.col("expiry_date") <= F.to_date(at), F.lit(False))
     best = F.get(F.filter("_shelf", there), F.lit(0))
     found = sales.join(shelf, [*PAIR, "week"], "left").withColumn("_best", F.when(~expired, best))
     return found.where(expired | (F.col("_best.expiry_date") < F.col("expiry_date"))).select(

@@ -182,6 +182,29 @@ def test_picking_audit_sees_the_shelf_just_before_each_sale(spark):
     assert got == {1: ("Passed over", 2, 40), 3: ("Passed over", 2, 40), 4: ("Passed over", 3, 40), 6: ("Expired", None, None)}
 
 
+def test_changes_at_the_same_time_are_one_change(spark):
+    # Lot 1 is sold out and refilled at once, lot 2 is refilled and sold out at once, lot 3 runs out with two sales at once.
+    lots = [(1, None, dt.date(2027, 1, 1), 2), (2, None, dt.date(2027, 1, 1), 0), (3, None, dt.date(2027, 1, 1), 2)]
+    moves = [(1, _day(3), 2, "COMMITTED"), (2, _day(3), 5, "COMMITTED"), (1, _day(4), 1, "COMMITTED"), (1, _day(4), -1, "COMMITTED")]
+    lines = [(1, 2, _day(3)), (2, 5, _day(3)), (3, 1, _day(5)), (3, 1, _day(5)), (1, 2, _day(9))]
+    spans, _, _ = _spans(spark, lots, moves, lines)
+    got = sorted((r.batch_id, r.stocked_from, r.stocked_until) for r in spans.collect())
+    assert got == [(1, None, _day(9)), (3, None, _day(5))]
+
+
+def test_only_sales_with_sooner_stock_left_look_at_a_shelf(spark, capsys):
+    # Lot 3 was never in stock but was sold all the same, before and after lot 1 ran out. Lot 2 expires last.
+    lots = [(1, None, dt.date(2026, 1, 20), 1), (2, None, dt.date(2026, 3, 1), 9), (3, None, dt.date(2026, 2, 1), 0)]
+    lines = [(3, 1, _day(5)), (1, 1, _day(6)), (3, 1, _day(7)), (2, 1, _day(7)), (2, 1, _day(6))]
+    audit = ops.picking_audit(*_spans(spark, lots, (), lines))
+    assert {(r.order_item_id, r.better_batch_id, r.days_sooner) for r in audit.collect()} == {(0, 1, 12), (4, 1, 40)}
+    capsys.readouterr()
+    audit.explain("simple")
+    plan = capsys.readouterr().out.splitlines()
+    shuffled = next(n for n, line in enumerate(plan) if "Exchange hashpartitioning" in line and "week" in line)
+    assert any("Filter" in line or "Join" in line for line in plan[shuffled:] if "_sooner_until" in line)
+
+
 def test_payments_of_odd_orders(spark):
     # Made-up orders and payments.
     pay = lambda status, amount, refund=None: (status, None if amount is None else Decimal(amount), refund and Decimal(refund))
