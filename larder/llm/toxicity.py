op13: score texts by the words that have a weight

Symptom: op13 spent 580 Python CPU seconds a GB, most of them on scoring.
Evidence: for every text, the hashes of all its words and word beginnings were joined and sorted, although only about a thousand of the million features have a weight. Splitting texts into words and this joining took nearly all of the time of a text whose words were known.
Fix: texts are split at white space, pieces known to be without a weight are skipped, and only features with a weight are summed. What is known about pieces stays with the broadcast model for the next tasks of a Python process, up to a fixed number of pieces.
Effect: at 0.6 GB of input CPU 361 -> 258 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 23 -> 14 s, peak JVM execution memory of a task 1 -> 1 MB; at 6 GB of input CPU 2814 -> 1960 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 12.10 -> 12.10 GB, longest task 65 -> 42 s, peak JVM execution memory of a task 1 -> 1 MB; with hot keys, at 0.6 GB of input CPU 198 -> 160 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 11 -> 6 s, peak JVM execution memory of a task 1 -> 1 MB.

@@ -12,6 +12,7 @@ import re
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +23,7 @@ from larder.llm.quality_model import held_out
 
 FEATURES = 1 << 20
 MAX_WORDS = 300_000  # words whose features a task remembers
+MAX_PIECES, LONGEST = 500_000, 40  # pieces between spaces that a scoring process remembers, and their length in characters
 SLICE = 256  # documents scored at a time
 TRAINING_ROWS = 8_000  # labelled documents that a model is fitted on
 UPDATES = 24_000  # passes over the training rows stop after about so many updates
@@ -59,27 +61,61 @@ def _swaps(lines: tuple[str, ...]) -> dict[str, list[str]]:
     return {term: kind[at + 1 :] + kind[:at] for kind in kinds for at, term in enumerate(kind)}
 
 
+def _hashes(word: str) -> list[int]:
+    keys = [word] + [word[:n] + "-" for n in _PREFIXES if len(word) > n]
+    return [zlib.crc32(k.encode("utf-8", "surrogatepass")) % FEATURES for k in keys]
+
+
 class _WordFeatures(dict):
     def __missing__(self, word: str) -> np.ndarray:
-        keys = [word, *(f"{word[:n]}-" for n in _PREFIXES if len(word) > n)]
-        self[word] = found = np.array([zlib.crc32(k.encode("utf-8", "surrogatepass")) % FEATURES for k in keys], np.int32)
+        self[word] = found = np.array(_hashes(word), np.int32)
         return found
 
 
 class Features:
-    """Which hashed words and word beginnings a text holds, whatever their number and case."""
+    """Which hashed words and word beginnings a text holds, whatever their number and case.
 
-    def __init__(self, identity_terms: tuple[str, ...] = IDENTITY_TERMS) -> None:
+    With the ``weights`` of a model, ``of`` leaves out features whose weight is
+    0, as they can't change a score. Most words have no others, so a text is
+    split at white space, and pieces known to be without a weight are skipped.
+    """
+
+    def __init__(self, identity_terms: tuple[str, ...] = IDENTITY_TERMS, weights: np.ndarray | None = None) -> None:
         self._words = _WordFeatures()
         self._swaps = _swaps(identity_terms)
+        self._weighted = None if weights is None else frozenset(np.flatnonzero(weights).tolist())
+        self._with_weight: dict[str, tuple[int, ...]] = {}
+        self._without_weight: set[str] = set()
 
     def _index(self, words: set[str]) -> np.ndarray:
         if len(self._words) > MAX_WORDS:
             self._words.clear()
         return np.unique(np.concatenate([self._words[w] for w in words])) if words else np.zeros(0, np.int32)
 
+    def _weighted_of(self, pieces: set[str]) -> set[int]:
+        found = set()
+        for piece in pieces - self._without_weight:
+            found.update(self._with_weight.get(piece) or self._learn(piece))
+        return found
+
+    def _learn(self, piece: str) -> set[int]:
+        words = set(_WORDS.findall(piece))
+        # A piece with punctuation has the features of its words, which are mostly known.
+        found = self._weighted.intersection(_hashes(piece)) if piece in words else self._weighted_of(words)
+        if found and len(piece) <= LONGEST:
+            self._with_weight[piece] = tuple(found)
+        elif len(piece) <= LONGEST:
+            self._without_weight.add(piece)
+        return found
+
     def of(self, text: str | None) -> np.ndarray:
-        return self._index(set(_WORDS.findall((text or "").lower())))
+        lower = (text or "").lower()
+        if self._weighted is None:
+            return self._index(set(_WORDS.findall(lower)))
+        if len(self._with_weight) + len(self._without_weight) > MAX_PIECES:
+            self._with_weight.clear()
+            self._without_weight.clear()
+        return np.array(sorted(self._weighted_of(set(lower.split()))), np.int32)
 
     def counterparts(self, text: str | None) -> list[np.ndarray]:
         """The features of ``text`` with every group it names swapped for another one, once for each other group."""
@@ -96,6 +132,11 @@ class Model:
     weights: np.ndarray
     bias: float
 
+    @cached_property
+    def features(self) -> Features:
+        """The features that count for this model, with what it has learned about words from the texts so far."""
+        return Features(weights=self.weights)
+
     def score(self, index: np.ndarray) -> float:
         return float(1 / (1 + np.exp(-np.clip(self.weights[index].sum(dtype=np.float64) + self.bias, -35, 35))))
 
@@ -205,7 +246,7 @@ def score(docs: DataFrame, model: Model, text_col: str = "text", name: str = "sc
     place = rows.columns.index(text_col)
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        features = Features()
+        features = sent.value.features  # stays with the broadcast model for the next tasks of this process
         for batch in batches:
             for at in range(0, batch.num_rows, SLICE):
                 part = batch.slice(at, SLICE)

@@ -84,3 +84,20 @@ def test_odd_rows_and_missing_labels(spark):
 @pytest.mark.parametrize("text", ["", None, "123 456", "!!!"])
 def test_texts_without_words_have_no_features(text):
     assert len(toxicity.Features().of(text)) == 0
+
+
+def test_features_without_a_weight_are_skipped_and_scores_stay_the_same(monkeypatch):
+    # Made-up texts: other cases, punctuation, no spaces, a broken character, signs that are no letters, and a final sigma.
+    texts = [None, "", " \n\t", "Idiots! idiot,IDIOT", "ein_Dummkopf2wörter\x1cΟΔΟΣ", "你好，世界。" * 20, "bad\ud800word İstanbul ²½ 77", "a,b," * 30]
+    every = toxicity.Features()
+    rng = np.random.default_rng(5)
+    weights = np.zeros(toxicity.FEATURES, np.float32)
+    used = np.unique(np.concatenate([every.of(t) for t in texts]))
+    weights[rng.choice(used, len(used) // 2, replace=False)] = 0.25
+    model = toxicity.Model(weights, -1.0)
+    monkeypatch.setattr(toxicity, "MAX_PIECES", 4)  # forgotten and learned again on the way
+    for text in texts * 2:
+        index = every.of(text)
+        kept = model.features.of(text)
+        assert kept.tolist() == index[weights[index] != 0].tolist()
+        assert model.score(kept) == model.score(index)
